@@ -14,7 +14,11 @@ K = A.DEFAULT_K
 ACTIVE_K = A.DEFAULT_ACTIVE_K
 
 GROWTH_REPORT_SCHEMA = "screen_name string, gain bigint, is_active int"
-GROWTH_REPORT_ORDER = [F.desc_nulls_last("gain"), F.asc("screen_name")]
+
+
+def growth_report_order():
+    """Largest gain first (null gains last), then screen name."""
+    return [F.desc_nulls_last("gain"), F.asc("screen_name")]
 
 
 def verified_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def growth_report(spark: SparkSession, tables_dir: str, k: int = K, active_k: in
 
 def write_growth_report(report: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes the report as one headerless CSV file, largest gain first."""
-    write_single_csv(report, path, GROWTH_REPORT_ORDER, mode=mode)
+    write_single_csv(report, path, growth_report_order(), mode=mode)
 
 
 def read_growth_report(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.functions.time import parse_created_at, utc_date
 from tagflow.operators import trends as T
 from tagflow.operators.hashtags import daily_occurrences
 from tagflow.operators import approx as X
@@ -19,6 +20,13 @@ PRECEDING = T.DEFAULT_PRECEDING
 TREND_SCHEMA = "day timestamp, rolling_average double"
 
 
+def post_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(status_id, created_ts, day): every post's creation time and its UTC date."""
+    posts = posts_of(spark, tables_dir)
+    ts = parse_created_at("created_at")
+    return posts.select("status_id", ts.alias("created_ts")).withColumn("day", utc_date("created_ts"))
+
+
 def posts_mentioning(spark: SparkSession, tables_dir: str, term: str = TERM) -> DataFrame:
     return T.posts_mentioning(posts_of(spark, tables_dir), term)
 
