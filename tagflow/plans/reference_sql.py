@@ -403,3 +403,9 @@ STREAMING_POPULAR_HASHTAGS = _HASHTAGS["streaming_popular_hashtags"]
 HASHTAG_COMPONENTS = _HASHTAGS["hashtag_components"]
 HASHTAG_HOP_DISTANCE = _HASHTAGS["hashtag_hop_distance"]
 HASHTAG_TRIANGLE_COUNTS = _HASHTAGS["hashtag_triangle_counts"]
+
+# Typed post lines as the ingest jobs keep them (also the incremental load).
+INGESTED_POST_LINES = (
+    "SELECT source_file, line_no, status_id, screen_name, created_ts, text, verified, followers_count "
+    f"FROM ({POSTS_FROM_JSON_LINES})"
+)
