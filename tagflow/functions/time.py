@@ -18,24 +18,29 @@ ISO_8601 = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2
 
 SECONDS_PER_DAY = 86400
 
+# White space ignored around a value: the ASCII white-space characters.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_created_at(created_at) -> Column:
-    """ISO-8601 string to timestamp; anything else gives null."""
-    s = F.regexp_replace(_col(created_at), r"^\s+|\s+$", "")
-    date = F.regexp_extract(s, ISO_8601, 1)
-    clock = F.regexp_extract(s, ISO_8601, 2)
-    zone = F.regexp_extract(s, ISO_8601, 3)
-    normalised = F.concat(
-        date,
-        F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+    """ISO-8601 string to timestamp; anything else gives null.
+
+    One validating match, then a cast of the value with 'Z' supplied when no
+    zone is given (and midnight when no time is given), so the result does
+    not depend on the session time zone.
+    """
+    s = F.trim(_col(created_at), F.lit(WHITE_SPACE))
+    zoned = s.endswith(F.lit("Z")) | F.substring(s, -6, 1).isin("+", "-")
+    normalised = (
+        F.when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00Z")))
+        .when(zoned, s)
+        .otherwise(F.concat(s, F.lit("Z")))
     )
-    return F.when(date != "", normalised.try_cast("timestamp"))
+    return F.when(s.rlike(ISO_8601), normalised.try_cast("timestamp"))
 
 
 def _epoch_day(ts) -> Column:
