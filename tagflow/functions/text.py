@@ -23,8 +23,10 @@ SEPARATOR_CHARS = " \t\n\r\f"
 SEPARATORS = "[ \t\n\r\f]+"
 
 # Raw hashtags straight from the text: a '#' at the start of the text or right
-# after a separator, followed by the rest of its token.
-RAW_HASHTAG_PATTERN = "(?:^|[ \t\n\r\f])#([^ \t\n\r\f]*)"
+# after a separator, followed by the rest of its token. The pattern starts
+# with the literal '#' (so the matcher skips other characters cheaply) and
+# then looks back: the '#' must not follow a character other than a separator.
+RAW_HASHTAG_PATTERN = "#(?<![^ \t\n\r\f]#)([^ \t\n\r\f]*)"
 
 # Trailing punctuation removed from cleaned hashtags (Java regular expression):
 # POSIX punctuation or Unicode category P, except '_' and except characters

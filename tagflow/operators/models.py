@@ -43,8 +43,10 @@ def account_activity(posts: DataFrame) -> DataFrame:
         F.avg("_tags").alias("tags_per_post"),
         F.avg("_rt").alias("retweet_share"),
         F.avg("_link").alias("link_share"),
-        F.count_distinct("_hour").alias("active_hours"),
-        F.count_distinct("_day").alias("active_days"),
+        # Distinct hours as a 24-bit mask: exact, and a plain hash aggregate.
+        F.bit_count(F.bit_or(F.coalesce(F.expr("shiftleft(1L, _hour)"), F.lit(0)))).cast("long")
+        .alias("active_hours"),
+        F.approx_count_distinct("_day", 0.02).alias("active_days"),
     )
     return agg.select(
         "*",
@@ -110,8 +112,10 @@ def hashtag_embeddings(posts: DataFrame, min_count: int, vector_size: int = 16,
     popular = sentences.select(F.explode("tags").alias("tag")).groupBy("tag").count().where(F.col("count") >= min_count)
     if popular.isEmpty():
         return posts.sparkSession.createDataFrame([], "tag string, vector array<double>")
+    # Training runs in one task per input partition rather than in a single task.
+    parts = max(1, sentences.rdd.getNumPartitions())
     model = Word2Vec(
         vectorSize=vector_size, minCount=min_count, windowSize=window, seed=seed, maxIter=max_iter,
-        inputCol="tags", outputCol="v",
+        numPartitions=parts, inputCol="tags", outputCol="v",
     ).fit(sentences)
     return model.getVectors().select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))
