@@ -4,6 +4,7 @@ from tagflow.functions.json import (
     follower_number,
     is_json_object,
     parse_line,
+    text_and_author,
     tolerant_text_and_author,
     typed_post_fields,
     verified_flag,
@@ -32,6 +33,7 @@ __all__ = [
     "related_tags_text",
     "split_related_text",
     "strip_trailing_punctuation",
+    "text_and_author",
     "tokens",
     "tolerant_text_and_author",
     "typed_post_fields",

@@ -145,7 +145,8 @@ JSON_CASES = [
 
 def test_json_line_fields(spark):
     df = spark.createDataFrame([(l,) for l, *_ in JSON_CASES], "line string")
-    got = df.select(J.is_json_object("line").alias("obj"), *J.typed_post_fields("line")).collect()
+    parsed = df.select(J.is_json_object("line").alias("obj"), J.parse_line("line").alias("p"))
+    got = parsed.select("obj", *J.typed_post_fields("p", "obj")).collect()
     for (line, obj, verified, followers, status, text), row in zip(JSON_CASES, got):
         assert row["obj"] == obj, line
         assert row["verified"] == verified, line
@@ -158,6 +159,7 @@ def test_tolerant_text_and_author(spark):
     lines = ['{"text": "#a", "screen_name": "ann"}', '{"text": null}', '{"Text": "#x"}', '{"text": 5}',
              '[{"text": "#a"}]', '{bad', '', 'null']
     df = spark.createDataFrame([(l,) for l in lines], "line string")
-    got = [(r.text, r.screen_name) for r in df.select(*J.tolerant_text_and_author("line")).collect()]
+    parsed = df.select(J.text_and_author("line").alias("f"), J.is_json_object("line").alias("o"))
+    got = [(r.text, r.screen_name) for r in parsed.select(*J.tolerant_text_and_author("f", "o")).collect()]
     assert got == [("#a", "ann"), ("", None), ("", None), ("5", None), ("", None), ("", None), ("", None),
                    ("", None)]
