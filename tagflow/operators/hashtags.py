@@ -235,3 +235,27 @@ def trending_by_day(daily_counts: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("day").orderBy(*order)
     ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("day", "rank", "tag", "n")
+
+
+# Similarity ------------------------------------------------------------------
+
+
+def tag_post_counts(df: DataFrame, popular: DataFrame) -> DataFrame:
+    """(tag, posts): rows holding each popular cleaned tag, each row once."""
+    tags = df.select(F.explode(F.array_distinct(clean_hashtags("text"))).alias("tag"))
+    return tags.join(popular.select("tag"), "tag", "left_semi").groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def hashtag_similarity(df: DataFrame, popular: DataFrame) -> DataFrame:
+    """(tag_a, tag_b, shared, jaccard) for popular cleaned tags sharing a row.
+
+    jaccard = shared / (posts(a) + posts(b) - shared), where posts counts the
+    rows holding a tag; it is 1 for tags that always occur together.
+    """
+    shared = weighted_cooccurrence(df, popular).withColumnRenamed("posts", "shared")
+    single = tag_post_counts(df, popular)
+    a = single.select(F.col("tag").alias("tag_a"), F.col("posts").alias("pa"))
+    b = single.select(F.col("tag").alias("tag_b"), F.col("posts").alias("pb"))
+    joined = shared.join(a, "tag_a").join(b, "tag_b")
+    jaccard = F.col("shared") / (F.col("pa") + F.col("pb") - F.col("shared"))
+    return joined.select("tag_a", "tag_b", "shared", jaccard.cast("double").alias("jaccard"))

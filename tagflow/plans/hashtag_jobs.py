@@ -111,3 +111,9 @@ def trending_hashtags_by_day(spark: SparkSession, tables_dir: str, k: int = 10)
     """(day, rank, tag, n): the k most used tags of each day."""
     return H.trending_by_day(hashtag_daily_counts(spark, tables_dir), k)
 
+
+
+def hashtag_similarity(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """(tag_a, tag_b, shared, jaccard): how alike two popular tags are by the posts they share."""
+    posts = posts_of(spark, tables_dir)
+    return H.hashtag_similarity(posts, popular_hashtags(spark, tables_dir, min_count))

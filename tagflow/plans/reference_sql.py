@@ -378,6 +378,16 @@ def hashtag_sql(min_count: int = _MIN_COUNT, k: int = 500, chart_k: int = 50, so
             SELECT v.tag, CAST(count(m.tag) AS BIGINT) AS triangles
             FROM vertices v LEFT JOIN member m USING (tag) GROUP BY v.tag""",
     }
+    q["hashtag_similarity"] = f"""
+            WITH rows AS (SELECT row_number() OVER () AS rid, {_CLEAN} AS tags FROM posts),
+            occ AS (SELECT DISTINCT rid, unnest(tags) AS tag FROM rows),
+            pop AS (SELECT occ.* FROM occ JOIN ({popular}) p USING (tag)),
+            single AS (SELECT tag, count(*) AS posts FROM pop GROUP BY tag),
+            pairs AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS shared
+                      FROM pop a JOIN pop b ON a.rid = b.rid AND a.tag < b.tag GROUP BY 1, 2)
+            SELECT tag_a, tag_b, shared, CAST(shared AS DOUBLE) / (sa.posts + sb.posts - shared) AS jaccard
+            FROM pairs JOIN single sa ON sa.tag = tag_a JOIN single sb ON sb.tag = tag_b"""
+    q["hashtag_report_from_text_files"] = q["hashtag_report"]
     q["tag_counts_csv_roundtrip"] = q["popular_hashtags"]
     q["tag_report_csv_roundtrip"] = q["hashtag_report"]
     return q
@@ -403,6 +413,7 @@ STREAMING_POPULAR_HASHTAGS = _HASHTAGS["streaming_popular_hashtags"]
 HASHTAG_COMPONENTS = _HASHTAGS["hashtag_components"]
 HASHTAG_HOP_DISTANCE = _HASHTAGS["hashtag_hop_distance"]
 HASHTAG_TRIANGLE_COUNTS = _HASHTAGS["hashtag_triangle_counts"]
+HASHTAG_SIMILARITY = _HASHTAGS["hashtag_similarity"]
 
 # Typed post lines as the ingest jobs keep them (also the incremental load).
 INGESTED_POST_LINES = (

@@ -80,6 +80,7 @@ THRESHOLDED = {
     "tag_report_csv_roundtrip": L.tag_report_csv_roundtrip,
     "hashtag_components": G.hashtag_components,
     "hashtag_triangle_counts": G.hashtag_triangle_counts,
+    "hashtag_similarity": H.hashtag_similarity,
 }
 
 FOLDERS = ["sf0.01", "odd"]
