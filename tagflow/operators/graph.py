@@ -23,11 +23,18 @@ MAX_ROUNDS = 200
 
 
 class _Rounds:
-    """Keeps each round's DataFrame materialised and the lineage short."""
+    """Keeps each round's DataFrame materialised and the lineage short.
+
+    ``settle`` marks the new round for caching (or checkpoints it, every few
+    rounds); the caller's next action on it, the count of changed vertices,
+    fills the cache, and only then is the previous round released, so no
+    round is ever recomputed from the start.
+    """
 
     def __init__(self, checkpoint_every: int = CHECKPOINT_EVERY):
         self.every = checkpoint_every
         self.round = 0
+        self.current: DataFrame | None = None
         self.previous: DataFrame | None = None
 
     def settle(self, df: DataFrame) -> DataFrame:
@@ -36,11 +43,14 @@ class _Rounds:
             settled = df.checkpoint(eager=True)
         else:
             settled = df.persist(StorageLevel.MEMORY_AND_DISK)
-            settled.count()
+        self.previous, self.current = self.current, settled
+        return settled
+
+    def release_previous(self) -> None:
+        """Call after an action on the current round has materialised it."""
         if self.previous is not None:
             self.previous.unpersist()
-        self.previous = settled
-        return settled
+            self.previous = None
 
 
 def edges_of(pairs: DataFrame) -> DataFrame:
@@ -78,6 +88,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         )
         updated = rounds.settle(updated)
         changed = updated.where(F.col("label") != F.col("_old")).count()
+        rounds.release_previous()
         labels = updated.select("v", "label")
         if changed == 0:
             break
@@ -111,6 +122,7 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
         depth += 1
         reached = rounds.settle(reached.unionByName(nxt.select("v", F.lit(depth).alias("hops"))))
         frontier_size = reached.where(F.col("hops") == depth).count()
+        rounds.release_previous()
     return reached.select("v", F.col("hops").cast("int").alias("hops"))
 
 
@@ -150,6 +162,7 @@ def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         )
         updated = rounds.settle(updated)
         changed = updated.where(F.col("core") != F.col("_old")).count()
+        rounds.release_previous()
         est = updated.select("v", "core")
         if changed == 0:
             break
@@ -225,6 +238,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, toler
         )
         updated = rounds.settle(updated)
         delta = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        rounds.release_previous()
         ranks = updated.select("v", "rank")
         if delta is None or delta <= tolerance * base:
             break
@@ -258,6 +272,7 @@ def label_propagation(edges: DataFrame, vertices: DataFrame, max_rounds: int = 2
         )
         updated = rounds.settle(updated)
         changed = updated.where(F.col("label") != F.col("_old")).count()
+        rounds.release_previous()
         labels = updated.select("v", "label")
         if changed == 0:
             break
