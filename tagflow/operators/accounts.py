@@ -46,8 +46,28 @@ def posts_per_account(posts: DataFrame) -> DataFrame:
     return posts.groupBy("screen_name").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def snapshot_struct(created_ts="created_ts", followers="followers_count") -> F.Column:
+    """A follower reading as an orderable pair: by time, then count, nulls lowest."""
+    ts = F.col(created_ts) if isinstance(created_ts, str) else created_ts
+    fc = F.col(followers) if isinstance(followers, str) else followers
+    return F.struct(ts.alias("created_ts"), fc.alias("followers_count"))
+
+
+def follower_gain(end, start) -> F.Column:
+    """Last count minus first count; null when either is null, may be negative."""
+    e = F.col(end) if isinstance(end, str) else end
+    s = F.col(start) if isinstance(start, str) else start
+    return e - s
+
+
+def active_flag(posts) -> F.Column:
+    """1 when the activity lookup matched (a non-null count), else 0."""
+    c = F.col(posts) if isinstance(posts, str) else posts
+    return c.isNotNull().cast("int")
+
+
 def _reading() -> F.Column:
-    return F.struct(parse_created_at("created_at").alias("created_ts"), F.col("followers_count"))
+    return snapshot_struct(parse_created_at("created_at"), F.col("followers_count"))
 
 
 def snapshots(posts: DataFrame, key: str = "screen_name") -> DataFrame:
@@ -83,7 +103,17 @@ def follower_gains(posts: DataFrame) -> DataFrame:
     s = snapshots(posts)
     start = F.col("first.followers_count")
     end = F.col("last.followers_count")
-    return s.select("screen_name", start.alias("start_count"), end.alias("end_count"), (end - start).alias("gain"))
+    return s.select("screen_name", start.alias("start_count"), end.alias("end_count"),
+                    follower_gain(end, start).alias("gain"))
+
+
+def snapshot_join(last: DataFrame, first: DataFrame) -> DataFrame:
+    """(screen_name, end_count, start_count) from separately computed last and
+    first snapshots. ``follower_gains`` takes both in one aggregate instead;
+    this join serves snapshots that were stored apart."""
+    return last.select("screen_name", F.col("followers_count").alias("end_count")).join(
+        first.select("screen_name", F.col("followers_count").alias("start_count")), "screen_name", "inner"
+    )
 
 
 def follower_gains_by_user(posts: DataFrame) -> DataFrame:
@@ -152,9 +182,7 @@ def gainer_activity_flags(gainers: DataFrame, active: DataFrame, active_k: int =
     looked_up = gainers.select("screen_name", "gain").join(
         _bounded_broadcast(active.select("screen_name", "posts"), active_k), "screen_name", "left"
     )
-    return looked_up.select(
-        "screen_name", "gain", "posts", F.col("posts").isNotNull().cast("int").alias("is_active")
-    )
+    return looked_up.select("screen_name", "gain", "posts", active_flag("posts").alias("is_active"))
 
 
 def follower_growth_report(posts: DataFrame, k: int = DEFAULT_K, active_k: int = DEFAULT_ACTIVE_K) -> DataFrame:

@@ -80,9 +80,24 @@ def popular_hashtags(counts: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> D
     return counts.where(F.col("n") >= F.lit(min_count))
 
 
+def popular_tag_semi_join(tags: DataFrame, popular: DataFrame, on: str = "tag") -> DataFrame:
+    """Rows of ``tags`` whose ``on`` column is a popular tag.
+
+    A plain semi-join: adaptive execution broadcasts the popular set when its
+    measured size allows and otherwise shuffles both sides, splitting a
+    skewed tag's partition.
+    """
+    return tags.join(popular.select(F.col("tag").alias(on)), on, "left_semi")
+
+
+def attach_popularity(related: DataFrame, popular: DataFrame) -> DataFrame:
+    """(tag, n, related): adds each tag's count to its related list."""
+    return popular.select("tag", "n").join(related, "tag").select("tag", "n", "related")
+
+
 def popular_tag_occurrences(df: DataFrame, popular: DataFrame) -> DataFrame:
     """Raw occurrences that equal a popular tag exactly: (status_id, tag)."""
-    return raw_occurrences(df).join(popular.select("tag"), "tag", "left_semi").select("status_id", "tag")
+    return popular_tag_semi_join(raw_occurrences(df), popular).select("status_id", "tag")
 
 
 # Pairs and relations --------------------------------------------------------
@@ -104,11 +119,10 @@ def hashtag_pairs(
     Every popular tag found is paired with itself unless ``include_self`` is
     False. The result is symmetric.
     """
-    keys = popular.select("tag")
     rows = _row_tags(df, clean_edges).where(F.size("row_tags") > 0)
-    anchored = rows.select(F.explode("row_tags").alias("tag"), "row_tags").join(keys, "tag", "left_semi")
+    anchored = popular_tag_semi_join(rows.select(F.explode("row_tags").alias("tag"), "row_tags"), popular)
     pairs = anchored.select("tag", F.explode("row_tags").alias("related_tag"))
-    pairs = pairs.join(keys.withColumnRenamed("tag", "related_tag"), "related_tag", "left_semi")
+    pairs = popular_tag_semi_join(pairs, popular, on="related_tag")
     if not include_self:
         pairs = pairs.where(F.col("tag") != F.col("related_tag"))
     return pairs.select("tag", "related_tag").distinct()
@@ -143,12 +157,18 @@ def hashtag_report(
         # Every tag with an occurrence in the relation pass is paired with
         # itself, so dropping that entry keeps the tag with an empty list.
         related = related.select("tag", F.array_remove("related", F.col("tag")).alias("related"))
-    return popular.join(related, "tag").select("tag", "n", "related")
+    return attach_popularity(related, popular)
+
+
+def hashtag_degree(related) -> "F.Column":
+    """Number of related tags, the tag itself included."""
+    r = F.col(related) if isinstance(related, str) else related
+    return F.size(r).cast("long")
 
 
 def hashtag_degrees(report: DataFrame) -> DataFrame:
     """(tag, n, degree): degree is the length of the related list, the tag itself included."""
-    return report.select("tag", "n", F.size("related").cast("long").alias("degree"))
+    return report.select("tag", "n", hashtag_degree("related").alias("degree"))
 
 
 def degree_histogram(degrees: DataFrame) -> DataFrame:

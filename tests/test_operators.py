@@ -189,3 +189,20 @@ def test_latest_versions_merge_in_any_order(spark, scratch):
         Q.upsert_post_versions(table, posts_df(spark, part), batch)
     merged = {r.status_id: (r.text, r.versions) for r in Q.read_post_versions(table).collect()}
     assert merged == whole
+
+
+def test_snapshot_join_equals_the_fused_aggregate(spark):
+    posts = _accounts(spark)
+    joined = A.snapshot_join(A.last_snapshots(posts), A.first_snapshots(posts))
+    got = {r.screen_name: A_gain for r in joined.collect() for A_gain in [r.end_count - r.start_count]}
+    fused = {r.screen_name: r.gain for r in A.follower_gains(posts).collect()}
+    assert got == fused
+
+
+def test_project_columns_renames_in_order(spark):
+    from tagflow.operators.common import project_columns
+
+    df = spark.createDataFrame([("a", 3, 1)], "screen_name string, gain long, is_active int")
+    out = project_columns(df, {"screen_name": "screen_name", "gain": "Foll. Gained", "is_active": "IsActive"})
+    assert out.columns == ["screen_name", "Foll. Gained", "IsActive"]
+    assert out.first()["Foll. Gained"] == 3
