@@ -78,7 +78,7 @@ def growth_report(spark: SparkSession, tables_dir: str, k: int = K, active_k: in
     return A.follower_growth_report(posts_of(spark, tables_dir), k, active_k)
 
 
-def write_growth_report(report: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_growth_report(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes the report as one headerless CSV file, largest gain first."""
     write_single_csv(report, path, growth_report_order(), mode=mode)
 
@@ -88,23 +88,27 @@ def read_growth_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def follower_growth_report(spark: SparkSession, tables_dir: str, k: int = K, active_k: int = ACTIVE_K,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Builds the growth report, writes it as one CSV file and returns the rows read back.
 
     Without ``out_dir`` the file goes to a fresh folder under the session's
-    checkpoint root.
+    checkpoint root. Pass ``mode='overwrite'`` to replace an earlier run's file.
     """
     out = out_dir or new_run_dir(spark, "follower-growth-report")
-    write_growth_report(growth_report(spark, tables_dir, k, active_k), out)
+    write_growth_report(growth_report(spark, tables_dir, k, active_k), out, mode)
     return read_growth_report(spark, out)
 
 
 def single_file_report_write(spark: SparkSession, tables_dir: str, k: int = K, active_k: int = ACTIVE_K,
                              out_dir: str | None = None) -> DataFrame:
-    """Writes the growth report twice into the same folder as one CSV file
-    each time, so the second write replaces the first, and reads it back."""
+    """Writes the growth report twice into one folder as one CSV file each
+    time, the second write replacing the first, and reads it back.
+
+    Without ``out_dir`` the folder is a fresh one made for this run; a given
+    ``out_dir`` must not exist yet, since the second write replaces it.
+    """
     out = out_dir or new_run_dir(spark, "single-file-report")
     report = growth_report(spark, tables_dir, k, active_k)
     write_growth_report(report, out)
-    write_growth_report(report, out)
+    write_growth_report(report, out, mode="overwrite")
     return read_growth_report(spark, out)

@@ -75,14 +75,14 @@ def posts_report(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUN
 
 
 def posts_hashtag_report(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Writes the posts-table report as CSV and returns the rows read back.
 
     Without ``out_dir`` the report goes to a fresh folder under the session's
-    checkpoint root.
+    checkpoint root. Pass ``mode='overwrite'`` to replace an earlier run's report.
     """
     out = out_dir or new_run_dir(spark, "posts-hashtag-report")
-    write_tag_report(posts_report(spark, tables_dir, min_count), f"{out}/report", mode="overwrite")
+    write_tag_report(posts_report(spark, tables_dir, min_count), f"{out}/report", mode=mode)
     return read_tag_report(spark, f"{out}/report")
 
 

@@ -104,10 +104,13 @@ def report_of_lines(spark: SparkSession, tables_dir: str, min_count: int = MIN_C
 
 
 def hashtag_report(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT,
-                   out_dir: str | None = None) -> DataFrame:
-    """Runs the two-pass job on the post_lines table; returns the written report."""
+                   out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Runs the two-pass job on the post_lines table; returns the written report.
+
+    Pass ``mode='overwrite'`` to replace an earlier run's output in ``out_dir``.
+    """
     out = out_dir or new_run_dir(spark, "hashtag-report")
-    return run_hashtag_report(spark, table_path(tables_dir, "post_lines"), out, min_count, mode="overwrite")
+    return run_hashtag_report(spark, table_path(tables_dir, "post_lines"), out, min_count, mode=mode)
 
 
 def hashtag_report_clean_edges(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:

@@ -46,10 +46,13 @@ def trend(spark: SparkSession, tables_dir: str, term: str = TERM, code: str = CO
 
 
 def topic_trend(spark: SparkSession, tables_dir: str, term: str = TERM, code: str = CODE,
-                preceding: int = PRECEDING, out_dir: str | None = None) -> DataFrame:
-    """Writes the trend as one headerless CSV file in day order and returns the rows read back."""
+                preceding: int = PRECEDING, out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Writes the trend as one headerless CSV file in day order and returns the rows read back.
+
+    Pass ``mode='overwrite'`` to replace an earlier run's file in ``out_dir``.
+    """
     out = out_dir or new_run_dir(spark, "topic-trend")
-    write_single_csv(trend(spark, tables_dir, term, code, preceding), out, [F.asc_nulls_first("day")])
+    write_single_csv(trend(spark, tables_dir, term, code, preceding), out, [F.asc_nulls_first("day")], mode=mode)
     return read_csv(spark, out, TREND_SCHEMA)
 
 

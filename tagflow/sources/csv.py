@@ -65,12 +65,12 @@ def write_single_csv(
     df: DataFrame,
     path: str,
     order_by: Sequence[Column | str],
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Writes a bounded report as exactly one headerless CSV file, rows in order.
 
     The rows are gathered into one partition, so use this only for reports
-    whose size is bounded (a top-k, a day series). ``mode='overwrite'``
-    replaces what the folder held before.
+    whose size is bounded (a top-k, a day series). The caller opts into
+    ``mode='overwrite'`` to replace what the folder held before.
     """
     df.orderBy(*order_by).coalesce(1).write.mode(mode).options(**WRITE_OPTIONS).csv(path)

@@ -63,7 +63,7 @@ def test_single_file_report_replaces_earlier_output(spark, scratch):
     from tagflow.plans.account_jobs import read_growth_report, write_growth_report
 
     write_growth_report(first.repartition(4), out)
-    write_growth_report(second.repartition(4), out)
+    write_growth_report(second.repartition(4), out, mode="overwrite")
     parts = [p for p in glob.glob(f"{out}/part-*") if not p.endswith(".crc")]
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as fh:
