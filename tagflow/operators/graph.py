@@ -129,10 +129,20 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
 # Core numbers -----------------------------------------------------------------------
 
 
-def _h_index(sorted_desc: Column) -> Column:
-    """Largest h such that h values of the descending list are at least h."""
-    positions = F.sequence(F.lit(1), F.greatest(F.size(sorted_desc), F.lit(1)))
-    return F.size(F.filter(positions, lambda i: F.element_at(sorted_desc, i) >= i))
+def _h_index(values_desc: Column) -> Column:
+    """Largest h such that h values are at least h, from (value, times) structs
+    sorted by value, descending: the maximum over the list of
+    min(value, number of values at least as large)."""
+    start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("h"))
+    return F.aggregate(
+        values_desc,
+        start,
+        lambda acc, x: F.struct(
+            (acc["seen"] + x["times"]).alias("seen"),
+            F.greatest(acc["h"], F.least(x["value"].cast("long"), acc["seen"] + x["times"])).alias("h"),
+        ),
+        lambda acc: acc["h"],
+    )
 
 
 def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -140,8 +150,10 @@ def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
     Starts from each vertex's degree and repeatedly lowers it to the h-index
     of its neighbours' values; the fixed point is the core number. Each
-    vertex gathers one value per neighbour, so memory per vertex is bounded
-    by its degree.
+    vertex gathers its neighbours' values as (value, times) pairs, counted
+    map-side first. Values never exceed degrees, and a graph with E edges
+    has at most about 2 * sqrt(E) distinct degrees, so even a hub joined to
+    every other vertex holds a short list.
     """
     plain = simple_edges(edges)
     degrees = plain.groupBy("src").agg(F.count(F.lit(1)).alias("core")).withColumnRenamed("src", "v")
@@ -151,9 +163,11 @@ def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     )
     for _ in range(MAX_ROUNDS):
         gathered = (
-            plain.join(est.withColumnRenamed("v", "dst").withColumnRenamed("core", "nc"), "dst")
+            plain.join(est.withColumnRenamed("v", "dst").withColumnRenamed("core", "value"), "dst")
+            .groupBy("src", "value")
+            .agg(F.count(F.lit(1)).alias("times"))
             .groupBy("src")
-            .agg(F.sort_array(F.collect_list("nc"), asc=False).alias("ncs"))
+            .agg(F.sort_array(F.collect_list(F.struct("value", "times")), asc=False).alias("ncs"))
         )
         updated = est.join(gathered.withColumnRenamed("src", "v"), "v", "left").select(
             "v",
