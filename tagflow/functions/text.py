@@ -13,6 +13,11 @@ Two hashtag forms are used:
   neither letters, digits, space nor '_', and Unicode punctuation (category P)
   below U+10000. '_', emoji, letters, digits and currency signs other than
   '$' are kept.
+
+A mention is an '@' at the start of a token followed by one or more ASCII
+letters, digits or '_' (the characters of an account name); the name ends at
+the first other character and is compared in lower case, as account names
+are case-insensitive.
 """
 
 from pyspark.sql import Column
@@ -28,6 +33,10 @@ SEPARATORS = "[ \t\n\r\f]+"
 # then looks back: the '#' must not follow a character other than a separator.
 RAW_HASHTAG_PATTERN = "#(?<![^ \t\n\r\f]#)([^ \t\n\r\f]*)"
 
+# Mentioned account names: an '@' at the start of the text or right after a
+# separator, then the run of name characters that follows it.
+MENTION_PATTERN = "@(?<![^ \t\n\r\f]@)([A-Za-z0-9_]+)"
+
 # Trailing punctuation removed from cleaned hashtags (Java regular expression):
 # POSIX punctuation or Unicode category P, except '_' and except characters
 # above U+FFFF. \z anchors at the very end, unlike $, which would also match
@@ -77,6 +86,11 @@ def clean_hashtags(text) -> Column:
     )
 
 
+def mentions(text) -> Column:
+    """Lower-cased account names mentioned in the text, in order, repeats kept."""
+    return F.transform(F.regexp_extract_all(_text(text), F.lit(MENTION_PATTERN), 1), lambda m: F.lower(m))
+
+
 def related_tags_text(related) -> Column:
     """Joins a tag list with single spaces in code-point order."""
     return F.array_join(F.sort_array(_col(related)), " ")

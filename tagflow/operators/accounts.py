@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagflow.functions.text import mentions
 from tagflow.functions.time import parse_created_at, utc_date
 
 DEFAULT_K = 1000
@@ -46,6 +47,30 @@ def posts_per_account(posts: DataFrame) -> DataFrame:
     return posts.groupBy("screen_name").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def daily_mention_counts(posts: DataFrame) -> DataFrame:
+    """(day, account, mentions, posts): how often each account is mentioned per
+    UTC day, counting every mention and, separately, each row once.
+
+    Rows with an unreadable creation time are left out. Each row first turns
+    its mentions into one (account, times) pair per distinct account, so both
+    counts come out of a single aggregate that is combined map-side per
+    (day, account) before the shuffle: a heavily mentioned account costs one
+    partial row per task, not one row per mention.
+    """
+    dated = posts.select(utc_date(parse_created_at("created_at")).alias("day"), mentions("text").alias("_m"))
+    pairs = F.transform(
+        F.array_distinct("_m"),
+        lambda a: F.struct(a.alias("account"), F.size(F.filter("_m", lambda m: m == a)).alias("times")),
+    )
+    per_row = dated.where(F.col("day").isNotNull() & (F.size("_m") > 0)).select(
+        "day", F.explode(pairs).alias("_p")
+    )
+    return per_row.groupBy("day", F.col("_p.account").alias("account")).agg(
+        F.sum(F.col("_p.times").cast("long")).alias("mentions"),
+        F.count(F.lit(1)).alias("posts"),
+    )
+
+
 def snapshot_struct(created_ts="created_ts", followers="followers_count") -> F.Column:
     """A follower reading as an orderable pair: by time, then count, nulls lowest."""
     ts = F.col(created_ts) if isinstance(created_ts, str) else created_ts

@@ -21,6 +21,11 @@ def growth_report_order():
     return [F.desc_nulls_last("gain"), F.asc("screen_name")]
 
 
+def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, account, mentions, posts): @-mentions of each account per UTC day."""
+    return A.daily_mention_counts(posts_of(spark, tables_dir))
+
+
 def verified_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(status_id, screen_name, created_ts, followers_count) of verified rows."""
     return A.verified_post_readings(posts_of(spark, tables_dir))

@@ -76,6 +76,20 @@ SELECT day, rank, tag, n FROM (
   FROM ({HASHTAG_DAILY_COUNTS})) WHERE rank <= 10
 """
 
+# Lower-cased names after an '@' that starts a token.
+_MENTIONS = (
+    "list_transform(regexp_extract_all(text, '(?:^|[ \\t\\n\\r\\f])@([A-Za-z0-9_]+)', 1), lambda x: lower(x))"
+)
+
+MENTION_COUNTS = f"""
+SELECT day, account, sum(times) AS mentions, count(*) AS posts FROM (
+  SELECT rid, day, account, count(*) AS times FROM (
+    SELECT row_number() OVER () AS rid, CAST(created_ts AS DATE) AS day, unnest({_MENTIONS}) AS account
+    FROM {_POSTS_TS} WHERE created_ts IS NOT NULL)
+  GROUP BY rid, day, account)
+GROUP BY day, account
+"""
+
 # Raw lines --------------------------------------------------------------------
 
 JSON_LINES_TOLERANT_SCAN = f"SELECT source_file, line_no, text, screen_name FROM {_LINE_TEXT}"

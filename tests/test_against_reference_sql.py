@@ -34,6 +34,7 @@ PLAIN = {
     "json_lines_tolerant_scan": (L.json_lines_tolerant_scan, R.JSON_LINES_TOLERANT_SCAN),
     "malformed_line_quarantine": (L.malformed_line_quarantine, R.MALFORMED_LINE_QUARANTINE),
     "posts_from_json_lines": (L.posts_from_json_lines, R.POSTS_FROM_JSON_LINES),
+    "mention_counts": (A.mention_counts, R.MENTION_COUNTS),
     "verified_posts": (A.verified_posts, R.VERIFIED_POSTS),
     "posts_per_account": (A.posts_per_account, R.POSTS_PER_ACCOUNT),
     "most_active_accounts": (A.most_active_accounts, R.MOST_ACTIVE_ACCOUNTS),

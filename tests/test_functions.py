@@ -64,6 +64,46 @@ def test_hashtag_tokens_keep_tokens_starting_with_hash(spark):
     assert row["t"] == ["#", "##a", "#a#b", "#ok"]
 
 
+# (text, mentioned names)
+MENTION_CASES = [
+    ("@Ann hi @bob_2: and @ann", ["ann", "bob_2", "ann"]),
+    ("RT @Staise_fg: text", ["staise_fg"]),
+    ("x@a a@b @c@d", ["c"]),
+    ("@ @! (@a) @é", []),
+    ("\t@tab\n@nl\r@cr\f@ff", ["tab", "nl", "cr", "ff"]),
+    ("@a\u00a0@b", ["a"]),
+    ("", []),
+    (None, []),
+]
+
+
+def test_mentions(spark):
+    df = spark.createDataFrame([(t,) for t, _ in MENTION_CASES], "text string")
+    got = [r["m"] for r in df.select(X.mentions("text").alias("m")).collect()]
+    assert got == [m for _, m in MENTION_CASES]
+
+
+def test_daily_mention_counts_count_mentions_and_rows(spark):
+    from tagflow.operators.accounts import daily_mention_counts
+
+    rows = [
+        ("2020-03-01T10:00:00Z", "@a @A @b"),
+        ("2020-03-01T23:59:59Z", "@a"),
+        ("2020-03-02T00:00:00Z", "@a @a"),
+        ("not a time", "@a"),
+        (None, "@a"),
+        ("2020-03-02T01:00:00Z", None),
+        ("2020-03-02T02:00:00Z", "no names"),
+    ]
+    df = spark.createDataFrame(rows, "created_at string, text string")
+    got = sorted((str(r.day), r.account, r.mentions, r.posts) for r in daily_mention_counts(df).collect())
+    assert got == [
+        ("2020-03-01", "a", 3, 2),
+        ("2020-03-01", "b", 1, 1),
+        ("2020-03-02", "a", 2, 1),
+    ]
+
+
 def test_related_text_round_trip(spark):
     df = spark.createDataFrame([(["b", "a", "é"],), (["x"],), ([],)], "related array<string>")
     back = df.select(X.split_related_text(X.related_tags_text("related")).alias("r")).collect()
