@@ -160,23 +160,26 @@ def follower_gains_by_user(posts: DataFrame) -> DataFrame:
     )
 
 
-def daily_follower_counts(posts: DataFrame) -> DataFrame:
-    """(screen_name, day, followers_count) at the end of each UTC day an account posted.
-
-    Uses verified rows with a name and a readable time; the day's highest
-    reading decides.
+def daily_follower_counts(posts: DataFrame, key: str = "screen_name") -> DataFrame:
+    """(key, day, followers_count) at the end of each UTC day an account posted.
+
+    Uses verified rows with a non-null key and a readable time; the day's
+    highest (time, count) reading decides. The key is the screen name by
+    default; keying by ``user_id`` keeps one curve per account across renames.
+    The aggregate combines map-side, so a prolific account costs one partial
+    row per task and day.
     """
     rows = (
         verified_posts(posts)
-        .where(F.col("screen_name").isNotNull())
-        .select("screen_name", parse_created_at("created_at").alias("created_ts"), "followers_count")
+        .where(F.col(key).isNotNull())
+        .select(key, parse_created_at("created_at").alias("created_ts"), "followers_count")
         .where(F.col("created_ts").isNotNull())
     )
     last = F.max(F.struct("created_ts", "followers_count")).alias("r")
     return (
-        rows.groupBy("screen_name", utc_date("created_ts").alias("day"))
+        rows.groupBy(key, utc_date("created_ts").alias("day"))
         .agg(last)
-        .select("screen_name", "day", F.col("r.followers_count").alias("followers_count"))
+        .select(key, "day", F.col("r.followers_count").alias("followers_count"))
     )
 
 

@@ -71,6 +71,12 @@ def daily_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.daily_follower_counts(posts_of(spark, tables_dir))
 
 
+def account_follower_curves_by_user_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user_id, day, followers_count): daily follower counts keyed by the
+    stable account id, so a renamed account keeps one growth curve."""
+    return A.daily_follower_counts(posts_of(spark, tables_dir), key="user_id")
+
+
 def gainer_activity_flags(spark: SparkSession, tables_dir: str, k: int = K, active_k: int = ACTIVE_K) -> DataFrame:
     """(screen_name, gain, posts, is_active) for each top gainer."""
     gainers = top_follower_gainers(spark, tables_dir, k)

@@ -168,6 +168,12 @@ SELECT screen_name, CAST(created_ts AS DATE) AS day,
 FROM {_POSTS_TS} WHERE verified AND screen_name IS NOT NULL AND created_ts IS NOT NULL GROUP BY 1, 2
 """
 
+ACCOUNT_FOLLOWER_CURVES_BY_USER_ID = f"""
+SELECT user_id, CAST(created_ts AS DATE) AS day,
+  first(followers_count ORDER BY created_ts DESC, followers_count DESC NULLS LAST) AS followers_count
+FROM {_POSTS_TS} WHERE verified AND user_id IS NOT NULL AND created_ts IS NOT NULL GROUP BY 1, 2
+"""
+
 TOP_FOLLOWER_GAINERS = f"""
 SELECT screen_name, gain, rank FROM (
   SELECT screen_name, gain, CAST(row_number() OVER (ORDER BY gain DESC NULLS LAST, screen_name) AS INTEGER) AS rank

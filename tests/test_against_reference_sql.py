@@ -43,6 +43,7 @@ PLAIN = {
     "follower_gains": (A.follower_gains, R.FOLLOWER_GAINS),
     "follower_gains_by_user_id": (A.follower_gains_by_user_id, R.FOLLOWER_GAINS_BY_USER_ID),
     "daily_follower_counts": (A.daily_follower_counts, R.DAILY_FOLLOWER_COUNTS),
+    "account_follower_curves_by_user_id": (A.account_follower_curves_by_user_id, R.ACCOUNT_FOLLOWER_CURVES_BY_USER_ID),
     "top_follower_gainers": (A.top_follower_gainers, R.TOP_FOLLOWER_GAINERS),
     "gainer_activity_flags": (A.gainer_activity_flags, R.GAINER_ACTIVITY_FLAGS),
     "follower_growth_report": (A.follower_growth_report, R.FOLLOWER_GROWTH_REPORT),
