@@ -47,6 +47,28 @@ def posts_per_account(posts: DataFrame) -> DataFrame:
     return posts.groupBy("screen_name").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def _mentions_per_row(posts: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., account, times): one row per distinct account a post
+    mentions, with how many times it does. Posts without a mention explode to
+    nothing, so the mention pattern runs once per post."""
+    m = posts.select(*keys, mentions("text").alias("_m"))
+    pairs = F.transform(
+        F.array_distinct("_m"),
+        lambda a: F.struct(a.alias("account"), F.size(F.filter("_m", lambda x: x == a)).alias("times")),
+    )
+    return m.select(*keys, F.explode(pairs).alias("_p")).select(
+        *keys, F.col("_p.account").alias("account"), F.col("_p.times").cast("long").alias("times")
+    )
+
+
+def _mention_totals(per_row: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums per-row mention counts: every mention, and each row once."""
+    return per_row.groupBy(*keys, "account").agg(
+        F.sum("times").alias("mentions"),
+        F.count(F.lit(1)).alias("posts"),
+    )
+
+
 def daily_mention_counts(posts: DataFrame) -> DataFrame:
     """(day, account, mentions, posts): how often each account is mentioned per
     UTC day, counting every mention and, separately, each row once.
@@ -57,18 +79,26 @@ def daily_mention_counts(posts: DataFrame) -> DataFrame:
     (day, account) before the shuffle: a heavily mentioned account costs one
     partial row per task, not one row per mention.
     """
-    dated = posts.select(utc_date(parse_created_at("created_at")).alias("day"), mentions("text").alias("_m"))
-    pairs = F.transform(
-        F.array_distinct("_m"),
-        lambda a: F.struct(a.alias("account"), F.size(F.filter("_m", lambda m: m == a)).alias("times")),
+    dated = posts.select(utc_date(parse_created_at("created_at")).alias("day"), "text").where(
+        F.col("day").isNotNull()
     )
-    per_row = dated.where(F.col("day").isNotNull() & (F.size("_m") > 0)).select(
-        "day", F.explode(pairs).alias("_p")
-    )
-    return per_row.groupBy("day", F.col("_p.account").alias("account")).agg(
-        F.sum(F.col("_p.times").cast("long")).alias("mentions"),
-        F.count(F.lit(1)).alias("posts"),
+    return _mention_totals(_mentions_per_row(dated, ["day"]), ["day"])
+
+
+def mention_pairs(posts: DataFrame) -> DataFrame:
+    """(author, account, mentions, posts): how often each author mentions each
+    account, every mention counted and each post once.
+
+    Authors are screen names in lower case, the form mentions take, so the
+    result joins with itself to follow mentions both ways. Rows without a
+    screen name are left out. Pairs come only from a post's own mentions, and
+    the aggregate combines map-side, so a prolific author or a much-mentioned
+    account costs one partial row per task and partner.
+    """
+    authored = posts.where(F.col("screen_name").isNotNull()).select(
+        F.lower("screen_name").alias("author"), "text"
     )
+    return _mention_totals(_mentions_per_row(authored, ["author"]), ["author"])
 
 
 def snapshot_struct(created_ts="created_ts", followers="followers_count") -> F.Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.functions.text import clean_hashtags, hashtag_tokens, raw_hashtags, strip_trailing_punctuation
+from tagflow.functions.text import clean_hashtags, hashtag_tokens, raw_hashtags
 from tagflow.functions.text import tokens as text_tokens
 from tagflow.functions.time import parse_created_at, utc_date
 
@@ -57,12 +57,11 @@ def post_raw_hashtags(posts: DataFrame) -> DataFrame:
 def clean_occurrences(df: DataFrame, keep: tuple[str, ...] = ("status_id",)) -> DataFrame:
     """One row per cleaned hashtag occurrence: the ``keep`` columns and ``tag``.
 
-    Raw tags are exploded first, so the punctuation strip runs on a plain
-    column inside whole-stage code generation.
+    The cleaned array is exploded, so the punctuation strip runs once per
+    tag. Exploding raw tags and filtering afterwards would run it twice,
+    because the optimizer inlines the stripped tag into the filter.
     """
-    exploded = df.select(*keep, F.explode(raw_hashtags("text")).alias("raw"))
-    tag = strip_trailing_punctuation("raw")
-    return exploded.select(*keep, tag.alias("tag")).where(F.col("tag") != "")
+    return df.select(*keep, F.explode(clean_hashtags("text")).alias("tag"))
 
 
 def raw_occurrences(df: DataFrame, keep: tuple[str, ...] = ("status_id",)) -> DataFrame:
@@ -75,6 +74,22 @@ def hashtag_counts(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
 
 
+def hashtag_reach(posts: DataFrame) -> DataFrame:
+    """(tag, n, accounts): occurrences of each cleaned tag and the number of
+    distinct screen names that used it (rows without a name add to n only).
+
+    The (tag, account) pairs are de-duplicated map-side before the first
+    shuffle and the per-tag totals are combined map-side before the second,
+    so a tag in every post costs one partial row per task and account.
+    """
+    occ = clean_occurrences(posts, keep=("screen_name",))
+    per_account = occ.groupBy("tag", "screen_name").agg(F.count(F.lit(1)).alias("_c"))
+    return per_account.groupBy("tag").agg(
+        F.sum("_c").alias("n"),
+        F.count("screen_name").alias("accounts"),
+    )
+
+
 def popular_hashtags(counts: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """Tags whose count reaches the threshold (inclusive)."""
     return counts.where(F.col("n") >= F.lit(min_count))

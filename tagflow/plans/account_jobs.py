@@ -26,6 +26,11 @@ def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.daily_mention_counts(posts_of(spark, tables_dir))
 
 
+def mention_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(author, account, mentions, posts): who mentions whom, and how often."""
+    return A.mention_pairs(posts_of(spark, tables_dir))
+
+
 def verified_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(status_id, screen_name, created_ts, followers_count) of verified rows."""
     return A.verified_post_readings(posts_of(spark, tables_dir))

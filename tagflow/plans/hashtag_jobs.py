@@ -47,6 +47,11 @@ def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.hashtag_counts(H.clean_occurrences(posts_of(spark, tables_dir), keep=()))
 
 
+def hashtag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(tag, n, accounts): uses of every cleaned tag and how many accounts used it."""
+    return H.hashtag_reach(posts_of(spark, tables_dir))
+
+
 def popular_hashtags(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """(tag, n) of tags used at least min_count times."""
     return H.popular_hashtags(hashtag_counts(spark, tables_dir), min_count)

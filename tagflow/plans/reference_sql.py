@@ -90,6 +90,20 @@ SELECT day, account, sum(times) AS mentions, count(*) AS posts FROM (
 GROUP BY day, account
 """
 
+MENTION_PAIRS = f"""
+SELECT author, account, sum(times) AS mentions, count(*) AS posts FROM (
+  SELECT rid, author, account, count(*) AS times FROM (
+    SELECT row_number() OVER () AS rid, lower(screen_name) AS author, unnest({_MENTIONS}) AS account
+    FROM posts WHERE screen_name IS NOT NULL)
+  GROUP BY rid, author, account)
+GROUP BY author, account
+"""
+
+HASHTAG_REACH = f"""
+SELECT tag, count(*) AS n, count(DISTINCT screen_name) AS accounts
+FROM (SELECT screen_name, unnest({_CLEAN}) AS tag FROM posts) GROUP BY tag
+"""
+
 # Raw lines --------------------------------------------------------------------
 
 JSON_LINES_TOLERANT_SCAN = f"SELECT source_file, line_no, text, screen_name FROM {_LINE_TEXT}"

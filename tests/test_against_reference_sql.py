@@ -29,12 +29,14 @@ PLAIN = {
     "raw_hashtags": (H.raw_hashtags, R.RAW_HASHTAGS),
     "hashtag_occurrences": (H.hashtag_occurrences, R.HASHTAG_OCCURRENCES),
     "hashtag_counts": (H.hashtag_counts, R.HASHTAG_COUNTS),
+    "hashtag_reach": (H.hashtag_reach, R.HASHTAG_REACH),
     "hashtag_daily_counts": (H.hashtag_daily_counts, R.HASHTAG_DAILY_COUNTS),
     "trending_hashtags_by_day": (H.trending_hashtags_by_day, R.TRENDING_HASHTAGS_BY_DAY),
     "json_lines_tolerant_scan": (L.json_lines_tolerant_scan, R.JSON_LINES_TOLERANT_SCAN),
     "malformed_line_quarantine": (L.malformed_line_quarantine, R.MALFORMED_LINE_QUARANTINE),
     "posts_from_json_lines": (L.posts_from_json_lines, R.POSTS_FROM_JSON_LINES),
     "mention_counts": (A.mention_counts, R.MENTION_COUNTS),
+    "mention_pairs": (A.mention_pairs, R.MENTION_PAIRS),
     "verified_posts": (A.verified_posts, R.VERIFIED_POSTS),
     "posts_per_account": (A.posts_per_account, R.POSTS_PER_ACCOUNT),
     "most_active_accounts": (A.most_active_accounts, R.MOST_ACTIVE_ACCOUNTS),
