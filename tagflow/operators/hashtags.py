@@ -90,6 +90,36 @@ def hashtag_reach(posts: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_first_seen(posts: DataFrame) -> DataFrame:
+    """(tag, first_seen, status_id, screen_name): the earliest post using each
+    cleaned tag, by creation time, then the smaller status_id, then the
+    smaller name, with null ids and names last.
+
+    Rows with an unreadable creation time are left out. The earliest post is
+    the minimum of one ordering struct, combined map-side per tag, so a tag in
+    every post costs one partial row per task.
+    """
+    dated = posts.select(
+        parse_created_at("created_at").alias("created_ts"), "status_id", "screen_name", "text"
+    ).where(F.col("created_ts").isNotNull())
+    occ = clean_occurrences(dated, keep=("created_ts", "status_id", "screen_name"))
+    first = F.min(
+        F.struct(
+            "created_ts",
+            F.col("status_id").isNull().alias("_id_null"),
+            "status_id",
+            F.col("screen_name").isNull().alias("_name_null"),
+            "screen_name",
+        )
+    ).alias("_f")
+    return occ.groupBy("tag").agg(first).select(
+        "tag",
+        F.col("_f.created_ts").alias("first_seen"),
+        F.col("_f.status_id").alias("status_id"),
+        F.col("_f.screen_name").alias("screen_name"),
+    )
+
+
 def popular_hashtags(counts: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """Tags whose count reaches the threshold (inclusive)."""
     return counts.where(F.col("n") >= F.lit(min_count))

@@ -52,6 +52,11 @@ def hashtag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.hashtag_reach(posts_of(spark, tables_dir))
 
 
+def hashtag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(tag, first_seen, status_id, screen_name): the first post that used each tag."""
+    return H.hashtag_first_seen(posts_of(spark, tables_dir))
+
+
 def popular_hashtags(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """(tag, n) of tags used at least min_count times."""
     return H.popular_hashtags(hashtag_counts(spark, tables_dir), min_count)

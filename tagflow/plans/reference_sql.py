@@ -99,6 +99,14 @@ SELECT author, account, sum(times) AS mentions, count(*) AS posts FROM (
 GROUP BY author, account
 """
 
+HASHTAG_FIRST_SEEN = f"""
+SELECT tag, f.created_ts AS first_seen, f.status_id AS status_id, f.screen_name AS screen_name FROM (
+  SELECT tag, min({{'created_ts': created_ts, 'id_null': status_id IS NULL, 'status_id': status_id,
+                    'name_null': screen_name IS NULL, 'screen_name': screen_name}}) AS f
+  FROM (SELECT created_ts, status_id, screen_name, unnest({_CLEAN}) AS tag FROM {_POSTS_TS} WHERE created_ts IS NOT NULL)
+  GROUP BY tag)
+"""
+
 HASHTAG_REACH = f"""
 SELECT tag, count(*) AS n, count(DISTINCT screen_name) AS accounts
 FROM (SELECT screen_name, unnest({_CLEAN}) AS tag FROM posts) GROUP BY tag

@@ -30,6 +30,7 @@ PLAIN = {
     "hashtag_occurrences": (H.hashtag_occurrences, R.HASHTAG_OCCURRENCES),
     "hashtag_counts": (H.hashtag_counts, R.HASHTAG_COUNTS),
     "hashtag_reach": (H.hashtag_reach, R.HASHTAG_REACH),
+    "hashtag_first_seen": (H.hashtag_first_seen, R.HASHTAG_FIRST_SEEN),
     "hashtag_daily_counts": (H.hashtag_daily_counts, R.HASHTAG_DAILY_COUNTS),
     "trending_hashtags_by_day": (H.trending_hashtags_by_day, R.TRENDING_HASHTAGS_BY_DAY),
     "json_lines_tolerant_scan": (L.json_lines_tolerant_scan, R.JSON_LINES_TOLERANT_SCAN),

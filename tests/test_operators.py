@@ -76,6 +76,22 @@ def test_trending_by_day_breaks_ties_by_tag(spark):
     assert got == [(day, 1, "zz"), (day, 2, "t000"), (day, 3, "t001"), (dt.date(2023, 2, 2), 1, "x")]
 
 
+def test_first_seen_orders_by_time_then_id_then_name_nulls_last(spark):
+    early, late = "2023-02-01T10:00:00Z", "2023-02-01T11:00:00Z"
+    posts = posts_df(spark, [
+        {"status_id": 9, "screen_name": "b", "created_at": late, "text": "#a #b"},
+        {"status_id": None, "screen_name": "z", "created_at": early, "text": "#a"},
+        {"status_id": 5, "screen_name": "y", "created_at": early, "text": "#a! #c"},
+        {"status_id": 5, "screen_name": None, "created_at": early, "text": "#c"},
+        {"status_id": 5, "screen_name": "x", "created_at": early, "text": "#c"},
+        {"status_id": 1, "screen_name": "w", "created_at": "junk", "text": "#a #b #c"},
+        {"status_id": None, "screen_name": None, "created_at": late, "text": "#d"},
+    ])
+    got = {r.tag: (r.first_seen, r.status_id, r.screen_name) for r in H.hashtag_first_seen(posts).collect()}
+    e, la = dt.datetime(2023, 2, 1, 10), dt.datetime(2023, 2, 1, 11)
+    assert got == {"a": (e, 5, "y"), "b": (la, 9, "b"), "c": (e, 5, "x"), "d": (la, None, None)}
+
+
 T1 = "2023-02-01T10:00:00Z"
 T2 = "2023-02-05T10:00:00Z"
 ACCOUNT_ROWS = [
