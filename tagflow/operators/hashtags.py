@@ -284,22 +284,35 @@ def hashtag_daily_counts(posts: DataFrame) -> DataFrame:
     return daily_occurrences(posts).groupBy("day", "tag").agg(F.count(F.lit(1)).alias("n"))
 
 
-def trending_by_day(daily_counts: DataFrame, k: int = 10) -> DataFrame:
-    """(day, rank, tag, n): the k most used tags of each day, ties by tag.
+def top_per_group(counts: DataFrame, group: list[str], k: int, item: str = "tag", n: str = "n") -> DataFrame:
+    """(group..., rank, item, n): the k largest ``n`` of each group, ties by item.
 
-    The window is partitioned by day, and each day's candidates are first cut
-    to tags that are in the day's top k within their own hash bucket, so no
-    task ranks a whole day of rare tags.
+    Each group's candidates are first cut to items in the group's top k within
+    their own hash bucket, so no task ranks the whole of a big group: a group
+    holding most rows sends at most k rows per bucket to its final ranking.
     """
     from pyspark.sql import Window
 
-    order = [F.desc("n"), F.asc("tag")]
-    bucket = F.pmod(F.xxhash64("tag"), F.lit(64))
-    local = Window.partitionBy("day", bucket).orderBy(*order)
-    candidates = daily_counts.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
-    w = Window.partitionBy("day").orderBy(*order)
+    order = [F.desc(n), F.asc(item)]
+    bucket = F.pmod(F.xxhash64(item), F.lit(64))
+    local = Window.partitionBy(*group, bucket).orderBy(*order)
+    candidates = counts.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
+    w = Window.partitionBy(*group).orderBy(*order)
     ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("day", "rank", "tag", "n")
+    return ranked.select(*group, "rank", item, n)
+
+
+def trending_by_day(daily_counts: DataFrame, k: int = 10) -> DataFrame:
+    """(day, rank, tag, n): the k most used tags of each day, ties by tag."""
+    return top_per_group(daily_counts, ["day"], k)
+
+
+def account_top_tags(posts: DataFrame, k: int = 5) -> DataFrame:
+    """(screen_name, rank, tag, n): each named account's k most used cleaned
+    tags, ties by tag. Counts combine map-side per (account, tag)."""
+    occ = clean_occurrences(posts.where(F.col("screen_name").isNotNull()), keep=("screen_name",))
+    counts = occ.groupBy("screen_name", "tag").agg(F.count(F.lit(1)).alias("n"))
+    return top_per_group(counts, ["screen_name"], k)
 
 
 # Similarity ------------------------------------------------------------------

@@ -142,3 +142,20 @@ def multi_topic_trends(posts: DataFrame, watches: DataFrame, watch_count: int |
     daily = matched.groupBy("watch_id", "preceding", "day").agg(F.count_distinct("screen_name").alias("users"))
     out = variable_frame_mean(daily, "watch_id", "users", "preceding")
     return out.select("watch_id", "day", "rolling_average")
+
+
+def retweet_share_by_day(posts: DataFrame) -> DataFrame:
+    """(day, posts, retweets, retweet_share) per UTC day.
+
+    A row is a retweet when is_retweet is true, or, where the flag is
+    missing, when its text starts with "RT @". Rows with an unreadable
+    creation time are left out. One aggregate, combined map-side per day.
+    """
+    flag = F.coalesce(F.col("is_retweet"), F.col("text").startswith("RT @"), F.lit(False))
+    daily = (
+        posts.select(utc_date(parse_created_at("created_at")).alias("day"), flag.alias("_rt"))
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("posts"), F.sum(F.col("_rt").cast("long")).alias("retweets"))
+    )
+    return daily.withColumn("retweet_share", F.col("retweets") / F.col("posts"))

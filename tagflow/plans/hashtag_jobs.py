@@ -123,6 +123,11 @@ def trending_hashtags_by_day(spark: SparkSession, tables_dir: str, k: int = 10)
 
 
 
+def account_top_tags(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """(screen_name, rank, tag, n): each account's k most used tags."""
+    return H.account_top_tags(posts_of(spark, tables_dir), k)
+
+
 def hashtag_similarity(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """(tag_a, tag_b, shared, jaccard): how alike two popular tags are by the posts they share."""
     posts = posts_of(spark, tables_dir)

@@ -107,6 +107,21 @@ SELECT tag, f.created_ts AS first_seen, f.status_id AS status_id, f.screen_name
   GROUP BY tag)
 """
 
+ACCOUNT_TOP_TAGS = f"""
+SELECT screen_name, rank, tag, n FROM (
+  SELECT screen_name, tag, n, CAST(row_number() OVER (PARTITION BY screen_name ORDER BY n DESC, tag) AS INTEGER) AS rank
+  FROM (SELECT screen_name, tag, count(*) AS n
+        FROM (SELECT screen_name, unnest({_CLEAN}) AS tag FROM posts WHERE screen_name IS NOT NULL) GROUP BY 1, 2))
+WHERE rank <= 5
+"""
+
+RETWEET_SHARE_BY_DAY = f"""
+SELECT day, count(*) AS posts, sum(CAST(rt AS BIGINT)) AS retweets, sum(CAST(rt AS BIGINT)) / count(*) AS retweet_share
+FROM (SELECT CAST(created_ts AS DATE) AS day, coalesce(is_retweet, starts_with(text, 'RT @'), false) AS rt
+      FROM {_POSTS_TS} WHERE created_ts IS NOT NULL)
+GROUP BY day
+"""
+
 HASHTAG_REACH = f"""
 SELECT tag, count(*) AS n, count(DISTINCT screen_name) AS accounts
 FROM (SELECT screen_name, unnest({_CLEAN}) AS tag FROM posts) GROUP BY tag

@@ -86,3 +86,8 @@ def approx_distinct_accounts_by_country(spark: SparkSession, tables_dir: str) ->
 
 def approx_distinct_tags_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.approx_distinct_tags_per_day(daily_occurrences(posts_of(spark, tables_dir)))
+
+
+def retweet_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, posts, retweets, retweet_share): how much of each day is amplification."""
+    return T.retweet_share_by_day(posts_of(spark, tables_dir))

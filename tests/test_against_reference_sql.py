@@ -31,6 +31,7 @@ PLAIN = {
     "hashtag_counts": (H.hashtag_counts, R.HASHTAG_COUNTS),
     "hashtag_reach": (H.hashtag_reach, R.HASHTAG_REACH),
     "hashtag_first_seen": (H.hashtag_first_seen, R.HASHTAG_FIRST_SEEN),
+    "account_top_tags": (H.account_top_tags, R.ACCOUNT_TOP_TAGS),
     "hashtag_daily_counts": (H.hashtag_daily_counts, R.HASHTAG_DAILY_COUNTS),
     "trending_hashtags_by_day": (H.trending_hashtags_by_day, R.TRENDING_HASHTAGS_BY_DAY),
     "json_lines_tolerant_scan": (L.json_lines_tolerant_scan, R.JSON_LINES_TOLERANT_SCAN),
@@ -55,6 +56,7 @@ PLAIN = {
     "posts_in_country": (T.posts_in_country, R.POSTS_IN_COUNTRY),
     "daily_distinct_users": (T.daily_distinct_users, R.DAILY_DISTINCT_USERS),
     "topic_trend": (T.topic_trend, R.TOPIC_TREND),
+    "retweet_share_by_day": (T.retweet_share_by_day, R.RETWEET_SHARE_BY_DAY),
     "multi_topic_trends": (T.multi_topic_trends, R.MULTI_TOPIC_TRENDS),
     "topic_trend_by_country": (T.topic_trend_by_country, R.TOPIC_TREND_BY_COUNTRY),
     "daily_active_accounts_rolling": (T.daily_active_accounts_rolling, R.DAILY_ACTIVE_ACCOUNTS_ROLLING),

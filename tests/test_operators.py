@@ -92,6 +92,27 @@ def test_first_seen_orders_by_time_then_id_then_name_nulls_last(spark):
     assert got == {"a": (e, 5, "y"), "b": (la, 9, "b"), "c": (e, 5, "x"), "d": (la, None, None)}
 
 
+def test_retweet_share_falls_back_to_text_only_without_flag(spark):
+    day1, day2 = "2023-02-01T10:00:00Z", "2023-02-02T10:00:00Z"
+    posts = posts_df(spark, [
+        {"created_at": day1, "is_retweet": True, "text": "plain"},
+        {"created_at": day1, "is_retweet": False, "text": "RT @a: flag wins"},
+        {"created_at": day1, "is_retweet": None, "text": "RT @a: no flag"},
+        {"created_at": day1, "is_retweet": None, "text": None},
+        {"created_at": day2, "is_retweet": None, "text": "rt @a lower case"},
+        {"created_at": "junk", "is_retweet": True, "text": "RT @a"},
+    ])
+    got = sorted((str(r.day), r.posts, r.retweets, r.retweet_share) for r in T.retweet_share_by_day(posts).collect())
+    assert got == [("2023-02-01", 4, 2, 0.5), ("2023-02-02", 1, 0, 0.0)]
+
+
+def test_account_top_tags_rank_within_each_account(spark):
+    texts = [("ann", "#x #y #y"), ("ann", "#z #x"), ("ann", "#w"), ("bob", "#q"), (None, "#x #x #x")]
+    posts = posts_df(spark, [{"screen_name": n, "text": t} for n, t in texts])
+    got = sorted((r.screen_name, r.rank, r.tag, r.n) for r in H.account_top_tags(posts, k=2).collect())
+    assert got == [("ann", 1, "x", 2), ("ann", 2, "y", 2), ("bob", 1, "q", 1)]
+
+
 T1 = "2023-02-01T10:00:00Z"
 T2 = "2023-02-05T10:00:00Z"
 ACCOUNT_ROWS = [
