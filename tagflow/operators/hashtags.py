@@ -307,6 +307,25 @@ def trending_by_day(daily_counts: DataFrame, k: int = 10) -> DataFrame:
     return top_per_group(daily_counts, ["day"], k)
 
 
+def burst_days(daily_counts: DataFrame, preceding: int = 7, factor: float = 3.0, min_n: int = 10) -> DataFrame:
+    """(day, tag, n, trailing_mean, ratio): days on which a tag was used at
+    least ``min_n`` times and at least ``factor`` times its mean over up to
+    ``preceding`` earlier days on which it was used.
+
+    A tag's first day has no trailing mean and is never a burst. The window
+    is partitioned by tag over daily counts, so a partition holds one row per
+    day the tag was used, however many posts carry it.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("tag").orderBy("day").rowsBetween(-preceding, -1)
+    scored = daily_counts.withColumn("trailing_mean", F.avg("n").over(w))
+    scored = scored.withColumn("ratio", F.col("n") / F.col("trailing_mean"))
+    return scored.where(
+        (F.col("n") >= F.lit(min_n)) & (F.col("ratio") >= F.lit(factor))
+    ).select("day", "tag", "n", "trailing_mean", "ratio")
+
+
 def account_top_tags(posts: DataFrame, k: int = 5) -> DataFrame:
     """(screen_name, rank, tag, n): each named account's k most used cleaned
     tags, ties by tag. Counts combine map-side per (account, tag)."""

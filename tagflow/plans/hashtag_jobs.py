@@ -123,6 +123,12 @@ def trending_hashtags_by_day(spark: SparkSession, tables_dir: str, k: int = 10)
 
 
 
+def tag_burst_days(spark: SparkSession, tables_dir: str, preceding: int = 7, factor: float = 3.0,
+                   min_n: int = 10) -> DataFrame:
+    """(day, tag, n, trailing_mean, ratio): days a tag burst above its own recent use."""
+    return H.burst_days(hashtag_daily_counts(spark, tables_dir), preceding, factor, min_n)
+
+
 def account_top_tags(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """(screen_name, rank, tag, n): each account's k most used tags."""
     return H.account_top_tags(posts_of(spark, tables_dir), k)

@@ -107,6 +107,13 @@ SELECT tag, f.created_ts AS first_seen, f.status_id AS status_id, f.screen_name
   GROUP BY tag)
 """
 
+TAG_BURST_DAYS = f"""
+SELECT day, tag, n, trailing_mean, n / trailing_mean AS ratio FROM (
+  SELECT day, tag, n, avg(n) OVER (PARTITION BY tag ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS trailing_mean
+  FROM ({HASHTAG_DAILY_COUNTS}))
+WHERE n >= 10 AND n / trailing_mean >= 3.0
+"""
+
 ACCOUNT_TOP_TAGS = f"""
 SELECT screen_name, rank, tag, n FROM (
   SELECT screen_name, tag, n, CAST(row_number() OVER (PARTITION BY screen_name ORDER BY n DESC, tag) AS INTEGER) AS rank

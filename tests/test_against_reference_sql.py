@@ -34,6 +34,7 @@ PLAIN = {
     "account_top_tags": (H.account_top_tags, R.ACCOUNT_TOP_TAGS),
     "hashtag_daily_counts": (H.hashtag_daily_counts, R.HASHTAG_DAILY_COUNTS),
     "trending_hashtags_by_day": (H.trending_hashtags_by_day, R.TRENDING_HASHTAGS_BY_DAY),
+    "tag_burst_days": (H.tag_burst_days, R.TAG_BURST_DAYS),
     "json_lines_tolerant_scan": (L.json_lines_tolerant_scan, R.JSON_LINES_TOLERANT_SCAN),
     "malformed_line_quarantine": (L.malformed_line_quarantine, R.MALFORMED_LINE_QUARANTINE),
     "posts_from_json_lines": (L.posts_from_json_lines, R.POSTS_FROM_JSON_LINES),

@@ -106,6 +106,19 @@ def test_retweet_share_falls_back_to_text_only_without_flag(spark):
     assert got == [("2023-02-01", 4, 2, 0.5), ("2023-02-02", 1, 0, 0.0)]
 
 
+def test_burst_days_compare_with_earlier_present_days_only(spark):
+    d = [dt.date(2023, 2, i) for i in range(1, 8)]
+    rows = [
+        (d[0], "a", 50),  # first day: no trailing mean, never a burst
+        (d[1], "a", 10), (d[2], "a", 10), (d[5], "a", 91),  # mean of 50, 10, 10 is 23.33
+        (d[0], "b", 2), (d[1], "b", 9),  # ratio 4.5 but below min_n
+        (d[0], "c", 4), (d[6], "c", 12),  # exactly factor times the mean
+    ]
+    counts = spark.createDataFrame(rows, "day date, tag string, n long")
+    got = sorted((r.day, r.tag, r.n, round(r.ratio, 6)) for r in H.burst_days(counts, preceding=7, factor=3.0, min_n=10).collect())
+    assert got == [(d[5], "a", 91, round(91 / (70 / 3), 6)), (d[6], "c", 12, 3.0)]
+
+
 def test_account_top_tags_rank_within_each_account(spark):
     texts = [("ann", "#x #y #y"), ("ann", "#z #x"), ("ann", "#w"), ("bob", "#q"), (None, "#x #x #x")]
     posts = posts_df(spark, [{"screen_name": n, "text": t} for n, t in texts])
