@@ -17,8 +17,11 @@ DEFAULT_TERM = "#StormWatch"
 DEFAULT_CODE = "US"
 DEFAULT_PRECEDING = 7
 
-# A watch list larger than this is joined with a shuffle instead of a broadcast.
+# A watch list larger than this is matched by an equi-join on text grams
+# instead of being broadcast and tested against every post.
 WATCH_BROADCAST_LIMIT = 10_000
+# Longest gram used to match terms; longer grams give fewer candidates.
+MAX_TERM_GRAM = 8
 
 
 def mentions(text: Column | str, term: str) -> Column:
@@ -117,29 +120,58 @@ def variable_frame_mean(series: DataFrame, by: str, value: str, preceding: str)
     return numbered.join(frames, [by, "_pos"]).drop("_pos")
 
 
-def multi_topic_trends(posts: DataFrame, watches: DataFrame, watch_count: int | None = None) -> DataFrame:
+def _term_matches_by_grams(rows: DataFrame, w: DataFrame) -> DataFrame:
+    """Rows joined with every watch whose term occurs in their text, with no
+    cross join.
+
+    With k the length of the shortest non-empty term (at most MAX_TERM_GRAM),
+    each post emits its k-character grams with their positions, plus an empty
+    gram that empty terms match. Grams equi-join each term's first k
+    characters, and a candidate is kept when the text holds the whole term at
+    that position. Work is linear in text length however long the watch list
+    is, and a common gram's partition is split by adaptive skew handling.
+    """
+    shortest = w.where(F.length("_term") > 0).agg(F.min(F.length("_term"))).first()[0]
+    k = min(int(shortest or 1), MAX_TERM_GRAM)
+    positions = F.when(F.length("text") >= k, F.sequence(F.lit(1), F.length("text") - k + 1)).otherwise(
+        F.array().cast("array<int>")
+    )
+    grams = F.transform(positions, lambda p: F.struct(p.alias("pos"), F.substring("text", p, k).alias("gram")))
+    empty_gram = F.array(F.struct(F.lit(1).alias("pos"), F.lit("").alias("gram")))
+    keyed = rows.where(F.col("text").isNotNull()).select("*", F.explode(F.concat(empty_gram, grams)).alias("_g"))
+    terms = w.where(F.col("_term").isNotNull()).withColumn(
+        "_prefix", F.when(F.length("_term") == 0, F.lit("")).otherwise(F.substring("_term", 1, k))
+    )
+    joined = keyed.join(terms, F.col("_g.gram") == F.col("_prefix"))
+    whole = F.expr("substring(text, _g.pos, length(_term))") == F.col("_term")
+    return joined.where(whole).drop("_g", "_prefix")
+
+
+def multi_topic_trends(posts: DataFrame, watches: DataFrame, watch_count: int | None = None,
+                       broadcast_limit: int = WATCH_BROADCAST_LIMIT) -> DataFrame:
     """(watch_id, day, rolling_average) for every watch row at once.
 
-    A watch is (term, country_code or null for everywhere, preceding). The
-    watch list is small and is broadcast when ``watch_count`` (its measured
-    row count) is within bounds; every post is tested against every watch in
-    a single scan.
+    A watch is (term, country_code or null for everywhere, preceding). When
+    ``watch_count`` (the watch list's measured row count) is at most
+    ``broadcast_limit``, the list is broadcast and every post is tested
+    against every watch in a single scan. A longer or uncounted list is
+    matched by an equi-join on text grams instead, so no plan pairs every
+    post with every watch.
     """
     w = watches.select(
         "watch_id", F.col("term").alias("_term"), F.col("country_code").alias("_code"), "preceding"
     )
-    if watch_count is not None and watch_count <= WATCH_BROADCAST_LIMIT:
-        w = F.broadcast(w)
     rows = posts.select("text", "screen_name", "created_at", "country_code", "place_type")
-    cond = F.col("text").contains(F.col("_term")) & (
-        F.col("_code").isNull()
-        | (F.col("country_code") == F.col("_code"))
-        | (F.col("place_type") == F.col("_code"))
+    placed = F.col("_code").isNull() | (F.col("country_code") == F.col("_code")) | (
+        F.col("place_type") == F.col("_code")
     )
-    matched = rows.join(w, cond, "inner").select(
+    if watch_count is not None and watch_count <= broadcast_limit:
+        matched = rows.join(F.broadcast(w), F.col("text").contains(F.col("_term")) & placed, "inner")
+    else:
+        matched = _term_matches_by_grams(rows, w).where(placed)
+    daily = matched.select(
         "watch_id", "preceding", utc_day_start(parse_created_at("created_at")).alias("day"), "screen_name"
-    )
-    daily = matched.groupBy("watch_id", "preceding", "day").agg(F.count_distinct("screen_name").alias("users"))
+    ).groupBy("watch_id", "preceding", "day").agg(F.count_distinct("screen_name").alias("users"))
     out = variable_frame_mean(daily, "watch_id", "users", "preceding")
     return out.select("watch_id", "day", "rolling_average")
 

@@ -119,6 +119,25 @@ def test_burst_days_compare_with_earlier_present_days_only(spark):
     assert got == [(d[5], "a", 91, round(91 / (70 / 3), 6)), (d[6], "c", 12, 3.0)]
 
 
+def test_gram_matching_equals_substring_test(spark):
+    texts = ["#abc and #ab", "ab", "a", "", None, "xx#abcxx#abc", "éé#ab", "#AB"]
+    posts = posts_df(spark, [{"screen_name": f"u{i}", "text": t} for i, t in enumerate(texts)])
+    rows = posts.select("text", "screen_name", "created_at", "country_code", "place_type")
+    watches = spark.createDataFrame(
+        [(1, "#ab", None, 0), (2, "#abc", None, 0), (3, "", None, 0), (4, "a", None, 0), (5, None, None, 0),
+         (6, "é#", None, 0)],
+        "watch_id int, _term string, _code string, preceding int",
+    )
+    got = {(r.screen_name, r.watch_id) for r in T._term_matches_by_grams(rows, watches).collect()}
+    expected = {
+        (f"u{i}", wid)
+        for i, t in enumerate(texts)
+        for wid, term in [(1, "#ab"), (2, "#abc"), (3, ""), (4, "a"), (6, "é#")]
+        if t is not None and term in t
+    }
+    assert got == expected
+
+
 def test_account_top_tags_rank_within_each_account(spark):
     texts = [("ann", "#x #y #y"), ("ann", "#z #x"), ("ann", "#w"), ("bob", "#q"), (None, "#x #x #x")]
     posts = posts_df(spark, [{"screen_name": n, "text": t} for n, t in texts])

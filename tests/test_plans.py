@@ -64,3 +64,17 @@ def test_shard_and_trend_filters_reach_the_scan(spark):
 def test_multi_topic_watch_list_is_broadcast(spark):
     plan = plan_of(trend_jobs.multi_topic_trends(spark, data_dir("sf0.01")))
     assert "BroadcastNestedLoopJoin" in plan and "BuildRight" in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_long_watch_lists_match_by_gram_equi_join(spark, folder):
+    from tagflow.operators import trends as T
+    from tagflow.sources.tables import posts_of, topic_watch_of
+
+    posts, watches = posts_of(spark, data_dir(folder)), topic_watch_of(spark, data_dir(folder))
+    by_grams = T.multi_topic_trends(posts, watches, watch_count=watches.count(), broadcast_limit=0)
+    plan = plan_of(by_grams)
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
+    broadcast = T.multi_topic_trends(posts, watches, watch_count=watches.count())
+    key = ["watch_id", "day"]
+    assert by_grams.orderBy(key).collect() == broadcast.orderBy(key).collect()
