@@ -101,6 +101,22 @@ def mention_pairs(posts: DataFrame) -> DataFrame:
     return _mention_totals(_mentions_per_row(authored, ["author"]), ["author"])
 
 
+def hourly_posting_profile(posts: DataFrame) -> DataFrame:
+    """(screen_name, hour, posts, share): each named account's posts per UTC
+    hour of day (0-23, only hours with posts) and their share of the
+    account's posts with a readable time.
+
+    Counts combine map-side per (account, hour); the per-account total is a
+    window over at most 24 rows, however much the account writes.
+    """
+    hours = posts.where(F.col("screen_name").isNotNull()).select(
+        "screen_name", F.hour(parse_created_at("created_at")).alias("hour")
+    ).where(F.col("hour").isNotNull())
+    counts = hours.groupBy("screen_name", "hour").agg(F.count(F.lit(1)).alias("posts"))
+    total = F.sum("posts").over(Window.partitionBy("screen_name"))
+    return counts.withColumn("share", F.col("posts") / total)
+
+
 def snapshot_struct(created_ts="created_ts", followers="followers_count") -> F.Column:
     """A follower reading as an orderable pair: by time, then count, nulls lowest."""
     ts = F.col(created_ts) if isinstance(created_ts, str) else created_ts

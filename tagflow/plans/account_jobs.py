@@ -31,6 +31,11 @@ def mention_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.mention_pairs(posts_of(spark, tables_dir))
 
 
+def hourly_posting_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(screen_name, hour, posts, share): when in the UTC day each account posts."""
+    return A.hourly_posting_profile(posts_of(spark, tables_dir))
+
+
 def verified_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(status_id, screen_name, created_ts, followers_count) of verified rows."""
     return A.verified_post_readings(posts_of(spark, tables_dir))

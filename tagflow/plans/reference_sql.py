@@ -129,6 +129,12 @@ FROM (SELECT CAST(created_ts AS DATE) AS day, coalesce(is_retweet, starts_with(t
 GROUP BY day
 """
 
+HOURLY_POSTING_PROFILE = f"""
+SELECT screen_name, hour, posts, posts / sum(posts) OVER (PARTITION BY screen_name) AS share FROM (
+  SELECT screen_name, CAST(hour(created_ts) AS INTEGER) AS hour, count(*) AS posts
+  FROM {_POSTS_TS} WHERE screen_name IS NOT NULL AND created_ts IS NOT NULL GROUP BY 1, 2)
+"""
+
 HASHTAG_REACH = f"""
 SELECT tag, count(*) AS n, count(DISTINCT screen_name) AS accounts
 FROM (SELECT screen_name, unnest({_CLEAN}) AS tag FROM posts) GROUP BY tag

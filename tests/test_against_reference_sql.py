@@ -40,6 +40,7 @@ PLAIN = {
     "posts_from_json_lines": (L.posts_from_json_lines, R.POSTS_FROM_JSON_LINES),
     "mention_counts": (A.mention_counts, R.MENTION_COUNTS),
     "mention_pairs": (A.mention_pairs, R.MENTION_PAIRS),
+    "hourly_posting_profile": (A.hourly_posting_profile, R.HOURLY_POSTING_PROFILE),
     "verified_posts": (A.verified_posts, R.VERIFIED_POSTS),
     "posts_per_account": (A.posts_per_account, R.POSTS_PER_ACCOUNT),
     "most_active_accounts": (A.most_active_accounts, R.MOST_ACTIVE_ACCOUNTS),
