@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import near_copies, packing, quality_rules, similar_vectors
+from tagflow.llm import near_copies, packing, page_text, quality_rules, secret_scan, similar_vectors
 from tagflow.session import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -42,3 +42,25 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_of_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's links and group of near copies within its label."""
     return similar_vectors.near_vector_groups(_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    texts = page_text.main_texts(_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts of the general kinds, a digest of their spans, and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    spans = F.coalesce("spans", F.array().cast("array<struct<start:bigint,place:int,kind:string,end:bigint>>"))
+    base = F.filter("spans", lambda s: s["place"] < len(secret_scan.BASE_RULES))
+    written = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [
+        F.size(F.filter("spans", lambda s: s["kind"] == r.kind)).cast("long").alias(f"n_{r.kind}")
+        for r in secret_scan.BASE_RULES
+    ]
+    return (
+        docs.select("doc_id").join(secret_scan.secret_spans(docs), "doc_id", "left").withColumn("spans", spans)
+        .select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written("spans").alias("spans"))
+    )
