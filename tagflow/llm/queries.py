@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import near_copies, packing, page_text, quality_rules, secret_scan, similar_vectors
+from tagflow.llm import mixing_model, near_copies, packing, page_text, quality_rules, secret_scan, similar_vectors
 from tagflow.session import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -64,3 +64,10 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         docs.select("doc_id").join(secret_scan.secret_spans(docs), "doc_id", "left").withColumn("spans", spans)
         .select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written("spans").alias("spans"))
     )
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability, learned from nine tenths of the documents, chosen by id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return mixing_model.scored(docs, F.col("held_out"))
