@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.llm import mixing_model, near_copies, packing, page_text, quality_rules, secret_scan, similar_vectors
+from tagflow.llm import mixing_model, near_copies, packing, page_text, piece_encoding, quality_rules, secret_scan, similar_vectors
 from tagflow.session import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +72,13 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
     return mixing_model.scored(docs, F.col("held_out"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of pieces, a checksum of their ids, and whether they decode to its text."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return piece_encoding.encoded(docs, file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"),
+        F.length("decoded").cast("long").alias("n_chars"), F.xxhash64("decoded").alias("decoded_hash"),
+    )
