@@ -11,7 +11,7 @@ Days are computed from epoch seconds, so they are UTC days whatever the
 session time zone is.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_8601 = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?)?$"
@@ -61,3 +61,8 @@ def whole_seconds_between(start, end) -> Column:
     """Whole seconds from start to end, rounded down."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
     return F.floor(micros / F.lit(1_000_000)).cast("long")
+
+
+def creation_time(posts: DataFrame) -> Column:
+    """When each post was made: ``created_ts`` where it is parsed already, else from ``created_at``."""
+    return F.col("created_ts") if "created_ts" in posts.columns else parse_created_at("created_at")

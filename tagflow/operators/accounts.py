@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagflow.functions.text import mentions
-from tagflow.functions.time import parse_created_at, utc_date
+from tagflow.functions.time import creation_time, parse_created_at, utc_date
 
 DEFAULT_K = 1000
 DEFAULT_ACTIVE_K = 1000
@@ -26,10 +26,6 @@ DEFAULT_ACTIVE_K = 1000
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def with_created_ts(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("created_ts", parse_created_at("created_at"))
-
-
 def verified_posts(posts: DataFrame) -> DataFrame:
     """Rows whose author was flagged verified on that row (false and null dropped)."""
     return posts.where(F.col("verified") == F.lit(True))
@@ -110,7 +106,7 @@ def hourly_posting_profile(posts: DataFrame) -> DataFrame:
     window over at most 24 rows, however much the account writes.
     """
     hours = posts.where(F.col("screen_name").isNotNull()).select(
-        "screen_name", F.hour(parse_created_at("created_at")).alias("hour")
+        "screen_name", F.pmod(F.floor(F.unix_seconds(parse_created_at("created_at")) / 3600), F.lit(24)).cast("int").alias("hour")
     ).where(F.col("hour").isNotNull())
     counts = hours.groupBy("screen_name", "hour").agg(F.count(F.lit(1)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy("screen_name"))
@@ -137,8 +133,8 @@ def active_flag(posts) -> F.Column:
     return c.isNotNull().cast("int")
 
 
-def _reading() -> F.Column:
-    return snapshot_struct(parse_created_at("created_at"), F.col("followers_count"))
+def _reading(posts: DataFrame) -> F.Column:
+    return snapshot_struct(creation_time(posts), F.col("followers_count"))
 
 
 def snapshots(posts: DataFrame, key: str = "screen_name") -> DataFrame:
@@ -149,20 +145,20 @@ def snapshots(posts: DataFrame, key: str = "screen_name") -> DataFrame:
     rows = verified_posts(posts)
     if key == "screen_name":
         rows = rows.where(F.col("screen_name").isNotNull())
-    reading = _reading()
+    reading = _reading(posts)
     return rows.groupBy(key).agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
 
 
 def first_snapshots(posts: DataFrame) -> DataFrame:
     """(screen_name, created_ts, followers_count) of each verified account's lowest reading."""
     s = verified_posts(posts).where(F.col("screen_name").isNotNull())
-    return s.groupBy("screen_name").agg(F.min(_reading()).alias("r")).select("screen_name", "r.*")
+    return s.groupBy("screen_name").agg(F.min(_reading(posts)).alias("r")).select("screen_name", "r.*")
 
 
 def last_snapshots(posts: DataFrame) -> DataFrame:
     """(screen_name, created_ts, followers_count) of each verified account's highest reading."""
     s = verified_posts(posts).where(F.col("screen_name").isNotNull())
-    return s.groupBy("screen_name").agg(F.max(_reading()).alias("r")).select("screen_name", "r.*")
+    return s.groupBy("screen_name").agg(F.max(_reading(posts)).alias("r")).select("screen_name", "r.*")
 
 
 def follower_gains(posts: DataFrame) -> DataFrame:
@@ -193,7 +189,7 @@ def follower_gains_by_user(posts: DataFrame) -> DataFrame:
     Every verified row counts, whatever its screen name; ``handles`` is the
     number of distinct non-null screen names among those rows.
     """
-    reading = _reading()
+    reading = _reading(posts)
     agg = verified_posts(posts).groupBy("user_id").agg(
         F.min(reading).alias("first"),
         F.max(reading).alias("last"),

@@ -14,12 +14,19 @@ one number per round: how many vertices changed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.operators import components
+
 CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 200
+
+
+class NotSettled(RuntimeError):
+    """An iteration passed its safety limit before it settled."""
 
 
 class _Rounds:
@@ -71,28 +78,9 @@ def simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """(v, component): component is the smallest vertex name reachable from v.
-
-    Minimum-label propagation: every round each vertex takes the smallest
-    label among itself and its neighbours; it stops when no label changes.
-    """
-    rounds = _Rounds()
-    labels = rounds.settle(vertices.select("v", F.col("v").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        offered = edges.join(labels.withColumnRenamed("v", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("offer")
-        )
-        updated = (
-            labels.join(offered.withColumnRenamed("src", "v"), "v", "left")
-            .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
-        )
-        updated = rounds.settle(updated)
-        changed = updated.where(F.col("label") != F.col("_old")).count()
-        rounds.release_previous()
-        labels = updated.select("v", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    """(v, component): component is the smallest vertex name reachable from v."""
+    found = components.connected_components(edges)
+    return vertices.join(found, "v", "left").select("v", F.coalesce("component", "v").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -111,7 +99,7 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     reached = rounds.settle(reached.select("v", F.lit(0).alias("hops")))
     frontier_size = reached.count()
     depth = 0
-    while frontier_size > 0 and depth < MAX_ROUNDS:
+    while frontier_size > 0:
         frontier = reached.where(F.col("hops") == depth).select(F.col("v").alias("src"))
         nxt = (
             edges.join(frontier, "src")
@@ -161,7 +149,7 @@ def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     est = rounds.settle(
         vertices.join(degrees, "v", "left").select("v", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
     )
-    for _ in range(MAX_ROUNDS):
+    while True:
         gathered = (
             plain.join(est.withColumnRenamed("v", "dst").withColumnRenamed("core", "value"), "dst")
             .groupBy("src", "value")
@@ -179,8 +167,7 @@ def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         rounds.release_previous()
         est = updated.select("v", "core")
         if changed == 0:
-            break
-    return est
+            return est
 
 
 # Triangles --------------------------------------------------------------------------
@@ -219,7 +206,7 @@ def triangle_counts(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
-             max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             max_rounds: int | None = None) -> DataFrame:
     """(v, rank) solving rank(v) = (1 - d) / N + d * sum(rank(u) / deg(u)) over u linked to v.
 
     ``edges`` carry every link (src -> dst), self-links included, and each
@@ -228,7 +215,11 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, toler
     total mass, and stops when no rank moves by more than ``tolerance``
     times the teleport share (1 - d) / N, the smallest rank possible; the
     remaining error is then below about 6 * tolerance relative to any rank.
+    Errors shrink by the factor ``damping`` a round, which bounds the rounds;
+    ``max_rounds`` sets another limit. Passing it raises ``NotSettled``.
     """
+    if max_rounds is None:
+        max_rounds = 100 + int(4 * (math.log(max(1.0, 1 / tolerance)) + 50) / -math.log(damping)) if damping > 0 else 2
     n = vertices.count()
     if n == 0:
         return vertices.select("v", F.lit(0.0).alias("rank"))
@@ -255,39 +246,46 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, toler
         rounds.release_previous()
         ranks = updated.select("v", "rank")
         if delta is None or delta <= tolerance * base:
-            break
-    links.unpersist()
-    return ranks
+            links.unpersist()
+            return ranks
+    raise NotSettled(f"ranks still move by {delta} after {max_rounds} rounds")
 
 
 # Label propagation ---------------------------------------------------------------
 
 
-def label_propagation(edges: DataFrame, vertices: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """(v, community): each round every vertex takes the label most common among
-    its neighbours, ties to the smallest label; stops when stable or after
-    ``max_rounds`` rounds. A vertex without neighbours keeps its own name.
+def label_propagation(edges: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(v, community): every vertex takes the label most common among its neighbours.
+
+    Its own label counts half a neighbour's. Ties go to the label it has, then to
+    the first in a pseudo-random order of that round. Half of the
+    vertices, by a hash that changes every round, vote at a time, so that
+    neighbours do not swap labels for ever. It ends when a vote of all would
+    change nothing; passing ``max_rounds`` raises ``NotSettled``. A vertex
+    without neighbours keeps its own name.
     """
-    plain = simple_edges(edges)
+    plain = simple_edges(edges).union(vertices.select("v", "v")).distinct()
     rounds = _Rounds()
     labels = rounds.settle(vertices.select("v", F.col("v").alias("label")))
-    for _ in range(max_rounds):
+    for number in range(max_rounds):
         votes = (
             plain.join(labels.withColumnRenamed("v", "dst"), "dst")
             .groupBy("src", "label")
-            .agg(F.count(F.lit(1)).alias("votes"))
-        )
-        w = Window.partitionBy("src").orderBy(F.desc("votes"), F.asc("label"))
-        best = votes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
-            F.col("src").alias("v"), F.col("label").alias("best")
+            .agg(F.sum(F.when(F.col("src") == F.col("dst"), 0.5).otherwise(1.0)).alias("votes"))
+            .join(labels.select(F.col("v").alias("src"), F.col("label").alias("own")), "src")
         )
-        updated = labels.join(best, "v", "left").select(
-            "v", F.coalesce("best", "label").alias("label"), F.col("label").alias("_old")
+        order = F.struct((-F.col("votes")).alias("few"), (F.col("label") != F.col("own")).alias("other"), F.xxhash64("label", F.lit(number)), "label")
+        best = votes.groupBy(F.col("src").alias("v")).agg(F.min(order)["label"].alias("best"))
+        voting = F.pmod(F.xxhash64("v", F.lit(number)), F.lit(2)) == 0
+        updated = rounds.settle(
+            labels.join(best, "v").select(
+                "v", F.when(voting, F.col("best")).otherwise(F.col("label")).alias("label"),
+                (F.col("best") != F.col("label")).alias("_moves"),
+            )
         )
-        updated = rounds.settle(updated)
-        changed = updated.where(F.col("label") != F.col("_old")).count()
+        moves = updated.where("_moves").count()
         rounds.release_previous()
         labels = updated.select("v", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "community")
+        if moves == 0:
+            return labels.withColumnRenamed("label", "community")
+    raise NotSettled(f"{moves} vertices still change their label after {max_rounds} rounds")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.functions.time import parse_created_at, utc_date, utc_day_start
+from tagflow.functions.time import creation_time, parse_created_at, utc_date, utc_day_start
 
 DEFAULT_TERM = "#StormWatch"
 DEFAULT_CODE = "US"
@@ -54,7 +54,7 @@ def daily_distinct_users(posts: DataFrame, term: str = DEFAULT_TERM, code: str |
     kept = posts.where(mentions("text", term))
     if code is not None:
         kept = kept.where(placed_in(code))
-    dated = kept.select(utc_day_start(parse_created_at("created_at")).alias("day"), "screen_name")
+    dated = kept.select(utc_day_start(creation_time(posts)).alias("day"), "screen_name")
     return dated.groupBy("day").agg(F.count_distinct("screen_name").alias("users"))
 
 

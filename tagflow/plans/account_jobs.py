@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tagflow.operators import accounts as A
 from tagflow.session import new_run_dir
 from tagflow.sources.csv import read_csv, write_single_csv
-from tagflow.sources.tables import posts_of
+from tagflow.sources.lines import parse_post_lines
+from tagflow.sources.tables import line_source, posts_of
 
 K = A.DEFAULT_K
 ACTIVE_K = A.DEFAULT_ACTIVE_K
@@ -120,6 +121,20 @@ def follower_growth_report(spark: SparkSession, tables_dir: str, k: int = K, act
     return read_growth_report(spark, out)
 
 
+def follower_growth_from_json_lines(spark: SparkSession, tables_dir: str, k: int = K, active_k: int = ACTIVE_K,
+                                    out_dir: str | None = None, mode: str = "errorifexists",
+                                    source_format: str = "table") -> DataFrame:
+    """The growth report of a collector's raw JSON lines, written as one CSV file and read back.
+
+    Lines that are not one JSON object are skipped. ``source_format="text"``
+    takes ``tables_dir`` as a folder of JSON-lines text files.
+    """
+    posts = parse_post_lines(line_source(spark, tables_dir, source_format))
+    out = out_dir or new_run_dir(spark, "follower-growth-report")
+    write_growth_report(A.follower_growth_report(posts, k, active_k), out, mode)
+    return read_growth_report(spark, out)
+
+
 def single_file_report_write(spark: SparkSession, tables_dir: str, k: int = K, active_k: int = ACTIVE_K,
                              out_dir: str | None = None) -> DataFrame:
     """Writes the growth report twice into one folder as one CSV file each

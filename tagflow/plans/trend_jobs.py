@@ -11,7 +11,8 @@ from tagflow.operators.hashtags import daily_occurrences
 from tagflow.operators import approx as X
 from tagflow.session import new_run_dir
 from tagflow.sources.csv import read_csv, write_single_csv
-from tagflow.sources.tables import posts_of, topic_watch_of
+from tagflow.sources.lines import parse_post_lines
+from tagflow.sources.tables import line_source, posts_of, topic_watch_of
 
 TERM = T.DEFAULT_TERM
 CODE = T.DEFAULT_CODE
@@ -56,6 +57,20 @@ def topic_trend(spark: SparkSession, tables_dir: str, term: str = TERM, code: st
     return read_csv(spark, out, TREND_SCHEMA)
 
 
+def topic_trend_from_json_lines(spark: SparkSession, tables_dir: str, term: str = TERM, code: str = CODE,
+                                preceding: int = PRECEDING, out_dir: str | None = None, mode: str = "errorifexists",
+                                source_format: str = "table") -> DataFrame:
+    """The topic trend of a collector's raw JSON lines, written as one CSV file and read back.
+
+    Lines that are not one JSON object are skipped. ``source_format="text"``
+    takes ``tables_dir`` as a folder of JSON-lines text files.
+    """
+    posts = parse_post_lines(line_source(spark, tables_dir, source_format))
+    out = out_dir or new_run_dir(spark, "topic-trend")
+    write_single_csv(T.topic_trend(posts, term, code, preceding), out, [F.asc_nulls_first("day")], mode=mode)
+    return read_csv(spark, out, TREND_SCHEMA)
+
+
 def multi_topic_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(watch_id, day, rolling_average) for every row of the topic_watch table."""
     watches = topic_watch_of(spark, tables_dir)

@@ -60,14 +60,14 @@ LINE_JSON_SCHEMA = T.StructType(
     [
         T.StructField("status_id", T.LongType()),
         T.StructField("user_id", T.LongType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("screen_name", T.StringType()),
-        T.StructField("text", T.StringType()),
+        T.StructField("created_at", T.VariantType()),
+        T.StructField("screen_name", T.VariantType()),
+        T.StructField("text", T.VariantType()),
         T.StructField("verified", T.VariantType()),
         T.StructField("followers_count", T.VariantType()),
-        T.StructField("country_code", T.StringType()),
-        T.StructField("place_type", T.StringType()),
-        T.StructField("lang", T.StringType()),
+        T.StructField("country_code", T.VariantType()),
+        T.StructField("place_type", T.VariantType()),
+        T.StructField("lang", T.VariantType()),
     ]
 )
 

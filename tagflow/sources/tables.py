@@ -75,3 +75,12 @@ def shard_scan(posts: DataFrame, files: Sequence[str] | None = None) -> DataFram
     if files is not None:
         posts = posts.where(F.col("source_file").isin(list(files)))
     return posts.withColumn("created_ts", parse_created_at("created_at")).select(*SHARD_COLUMNS)
+
+
+def line_source(spark: SparkSession, source: str, source_format: str = "table") -> DataFrame:
+    """Raw lines from a tables folder's post_lines, or from a folder of JSON-lines text files."""
+    if source_format == "text":
+        return read_json_line_files(spark, source)
+    if source_format != "table":
+        raise ValueError(f"unknown line source format {source_format!r}")
+    return post_lines_of(spark, source)
