@@ -18,10 +18,12 @@ A text is its words, lower-cased in A-Z, each followed by a space, then an end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,10 @@ class Stream(NamedTuple):
     def some(self, which) -> Stream:
         return Stream(*(x[which] for x in self))
 
+    def key(self) -> np.ndarray:
+        """One number for each place's contexts and byte."""
+        return self.word * _U(0xD6E8FEB86659FD93) + (self.last << _U(8)) + self.byte.astype(_U)
+
     def contexts(self) -> np.ndarray:
         """The hash of every table's context."""
         orders = [mix((self.last & _U((1 << 8 * n) - 1)) + (_U(n) << _U(56))) for n in ORDERS]
@@ -108,12 +114,12 @@ def distinct(stream: Stream) -> tuple[Stream, np.ndarray, np.ndarray]:
     Places meet in a table by hash, where the last one written leads all equal
     ones; places that met an unequal leader try again with another hash.
     """
-    key = stream.word * _U(0xD6E8FEB86659FD93) + (stream.last << _U(8)) + stream.byte.astype(_U)
-    lead, left = np.empty(len(key), np.int64), np.arange(len(key))
-    table, salt = np.zeros(1 << 22, np.int64), 0x9E3779B97F4A7C15
+    key = stream.key()
+    lead, left = np.empty(len(key), np.int32), np.arange(len(key), dtype=np.int32)
+    table, salt = np.zeros(1 << 21, np.int32), 0x9E3779B97F4A7C15
     while len(left):
         own = key[left]
-        slot = ((own ^ (own >> _U(29))) * _U(salt) >> _U(42)).astype(np.int64)
+        slot = ((own ^ (own >> _U(29))) * _U(salt) >> _U(43)).astype(np.int32)
         table[slot] = left
         found = table[slot]
         same = key[found] == own
@@ -177,19 +183,47 @@ def learn_mixer(stream: Stream, counts: np.ndarray, bits: tuple[int, ...], batch
     return Mixer(weights, correct)
 
 
-def log10_probability(stream: Stream, counts: np.ndarray, bits: tuple[int, ...], mixer: Mixer, n: int) -> np.ndarray:
-    """The log10 probability of each of the stream's ``n`` texts."""
-    places, _, which = distinct(stream)
-    cost = np.zeros(len(places.byte))
-    for start in range(0, len(cost), 1 << 17):
-        part = places.some(slice(start, start + (1 << 17)))
-        for known, bit, slots in _bits(part, bits):
-            x, gate = _inputs(counts, known, slots)
-            odds = np.einsum("ti,it->i", x, mixer.weights[gate])
+class Scorer:
+    """Costs of bytes under fixed counts and weights.
+
+    A byte's cost depends on its contexts alone, so recent costs are kept in a
+    table by hash, and only contexts that are not in it are worked out.
+    """
+
+    def __init__(self, counts: np.ndarray, bits: tuple[int, ...], mixer: Mixer, kept_bits: int = 21):
+        self.counts, self.bits, self.mixer = counts, bits, mixer
+        self.shift = _U(64 - kept_bits)
+        self.key, self.cost = np.zeros(1 << kept_bits, _U), np.full(1 << kept_bits, np.nan)
+
+    def _work_out(self, places: Stream) -> np.ndarray:
+        cost = np.zeros(len(places.byte))
+        for known, bit, slots in _bits(places, self.bits):
+            x, gate = _inputs(self.counts, known, slots)
+            odds = np.einsum("ti,it->i", x, self.mixer.weights[gate])
             mixed = 1 / (1 + np.exp(-np.clip(odds, -12, 12)))
-            chance = (mixed + mixer.correct[known, _step(odds)]) / 2
-            cost[start : start + (1 << 17)] += np.log10(np.where(bit == 1, chance, 1 - chance))
-    return np.bincount(stream.text, cost[which], n)
+            chance = (mixed + self.mixer.correct[known, _step(odds)]) / 2
+            cost += np.log10(np.where(bit == 1, chance, 1 - chance))
+        return cost
+
+    def log10_probability(self, stream: Stream, n: int) -> np.ndarray:
+        """The log10 probability of each of the stream's ``n`` texts."""
+        places, _, which = distinct(stream)
+        key = places.key()
+        slot = ((key ^ (key >> _U(29))) * _U(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+        cost = np.where(self.key[slot] == key, self.cost[slot], np.nan)
+        new = np.flatnonzero(np.isnan(cost))
+        for some in np.array_split(new, len(new) // (1 << 15) + 1):
+            cost[some] = self._work_out(places.some(some))
+        self.key[slot[new]] = key[new]
+        self.cost[slot[new]] = cost[new]
+        return np.bincount(stream.text, cost[which], n)
+
+
+@lru_cache(maxsize=1)
+def _worker_scorer(counts: Broadcast, bits: tuple[int, ...], weights: bytes, correct: bytes) -> Scorer:
+    """The scorer that a worker keeps from one task to the next."""
+    mixer = Mixer(np.frombuffer(weights).reshape(GATES, TABLES), np.frombuffer(correct).reshape(256, STEPS))
+    return Scorer(counts.value, bits, mixer)
 
 
 def count_contexts(texts: pa.Array, bits: tuple[int, ...]) -> np.ndarray:
@@ -244,7 +278,7 @@ def _frequency_scores(docs: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, size=16 << 20):
+            for part in slices(batch, size=6 << 20):
                 words = words_of(part.column("text"), lower=True)
                 text = np.concatenate((words.text, np.arange(words.n)))
                 word = np.concatenate((words.hash, np.full(words.n, _WORD_END, _U)))
@@ -305,14 +339,16 @@ def scored(docs: DataFrame, held_out, bits: tuple[int, ...] = BITS, sample_docs:
 
     sample = training.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text")
     row = sample.repartition(1).sortWithinPartitions("doc_id").select("text").mapInArrow(learn, "weights binary, correct binary").first()
-    mixer = Mixer(np.frombuffer(row["weights"]).reshape(GATES, TABLES), np.frombuffer(row["correct"]).reshape(256, STEPS))
+    learned = tuple(row) if row else learn_mixer(stream_of(pa.array([], pa.string())), counts.value, bits)
+    weights, correct = map(bytes, learned)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _worker_scorer(counts, bits, weights, correct)
         for batch in batches:
             for part in slices(batch):
                 stream = stream_of(part.column("text"))
                 n = part.num_rows
-                logs = log10_probability(stream, counts.value, bits, mixer, n)
+                logs = scorer.log10_probability(stream, n)
                 per_byte = -logs * np.log2(10) / np.bincount(stream.text, minlength=n)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("held_out"), pa.array(logs), pa.array(per_byte)],

@@ -39,7 +39,7 @@ def passages(messages: DataFrame) -> DataFrame:
     changed = F.coalesce((F.col("level") != F.lag("level").over(order)).cast("int"), F.lit(0))
     lines = lines.withColumn("changed", changed).withColumn("run", F.sum("changed").over(order))
     joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("i", "line"))), lambda x: x["line"]), "\n")
-    whole = lines.groupBy("scope", "message_id", "sent", "run", "level").agg(F.trim(joined).alias("text"))
+    whole = lines.groupBy("scope", "message_id", "sent", "run", "level").agg(F.regexp_replace(joined, r"^\s+|\s+$", "").alias("text"))
     return whole.where(F.regexp_replace("text", r"\s+", "") != "")
 
 
