@@ -39,6 +39,8 @@ BITS = (16, 18, 20, 21, 22)
 LEVELS = (0.5, 2.5, 8.5, 40.5, 400.5)
 GATES = 256 * (len(LEVELS) + 1)
 PIECE = 1024
+#: Text handled at once: each of its bytes takes about a hundred while it is worked on.
+SLICE_BYTES = 1 << 20
 #: Documents from which the mixing weights are learned.
 SAMPLE_DOCS = 400
 PRIOR = 0.4
@@ -116,10 +118,10 @@ def distinct(stream: Stream) -> tuple[Stream, np.ndarray, np.ndarray]:
     """
     key = stream.key()
     lead, left = np.empty(len(key), np.int32), np.arange(len(key), dtype=np.int32)
-    table, salt = np.zeros(1 << 21, np.int32), 0x9E3779B97F4A7C15
+    table, salt = np.zeros(1 << 20, np.int32), 0x9E3779B97F4A7C15
     while len(left):
         own = key[left]
-        slot = ((own ^ (own >> _U(29))) * _U(salt) >> _U(43)).astype(np.int32)
+        slot = ((own ^ (own >> _U(29))) * _U(salt) >> _U(44)).astype(np.int32)
         table[slot] = left
         found = table[slot]
         same = key[found] == own
@@ -226,14 +228,13 @@ def _worker_scorer(counts: Broadcast, bits: tuple[int, ...], weights: bytes, cor
     return Scorer(counts.value, bits, mixer)
 
 
-def count_contexts(texts: pa.Array, bits: tuple[int, ...]) -> np.ndarray:
-    """counts[slot, bit] over the texts, as one flat array."""
+def count_contexts(texts: pa.Array, bits: tuple[int, ...], counts: np.ndarray) -> None:
+    """Adds the texts to ``counts``, the flat form of counts[slot, bit]."""
     places, times, _ = distinct(stream_of(texts))
-    found = [2 * slots + bit for _, bit, slots in _bits(places, bits)]
-    return np.concatenate([
-        np.bincount(np.concatenate([f[t] for f in found]) - 2 * begin, np.tile(times, 8), 2 << size).astype(np.uint32)
-        for t, (size, begin) in enumerate(zip(bits, np.cumsum([0, *(1 << b for b in bits[:-1])])))
-    ])
+    times = times.astype(counts.dtype)
+    for _, bit, slots in _bits(places, bits):
+        for own in slots:
+            np.add.at(counts, 2 * own + bit, times)
 
 
 def _corpus_counts(docs: DataFrame, bits: tuple[int, ...]) -> np.ndarray:
@@ -242,8 +243,8 @@ def _corpus_counts(docs: DataFrame, bits: tuple[int, ...]) -> np.ndarray:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * sum(1 << b for b in bits), np.uint32)
         for batch in batches:
-            for part in slices(batch):
-                counts += count_contexts(part.column("text"), bits)
+            for part in slices(batch, size=SLICE_BYTES):
+                count_contexts(part.column("text"), bits, counts)
         pieces = counts.astype("<u4").reshape(-1, 2 * PIECE)
         used = np.flatnonzero(pieces.any(axis=1))
         for some in np.array_split(used, len(used) // 2000 + 1):
@@ -278,7 +279,7 @@ def _frequency_scores(docs: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, size=6 << 20):
+            for part in slices(batch, size=3 << 20):
                 words = words_of(part.column("text"), lower=True)
                 text = np.concatenate((words.text, np.arange(words.n)))
                 word = np.concatenate((words.hash, np.full(words.n, _WORD_END, _U)))
@@ -345,7 +346,7 @@ def scored(docs: DataFrame, held_out, bits: tuple[int, ...] = BITS, sample_docs:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _worker_scorer(counts, bits, weights, correct)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 stream = stream_of(part.column("text"))
                 n = part.num_rows
                 logs = scorer.log10_probability(stream, n)
