@@ -1,22 +1,24 @@
 """Learned views of the corpus: account behaviour clusters, topic forecasts and tag embeddings.
 
-All three train with Spark ML on DataFrames built by the other operators, so
-feature building is distributed and only model parameters reach the driver.
+All three learn from DataFrames built by the other operators, so feature
+building is distributed and only model parameters reach the driver.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.functions.text import clean_hashtags
-from tagflow.functions.time import SECONDS_PER_DAY, parse_created_at, utc_date
+from tagflow.functions.time import SECONDS_PER_DAY, creation_time, parse_created_at, utc_date
+from tagflow.operators.hashtags import clean_occurrences, hashtag_counts, popular_hashtags, tag_post_counts, weighted_cooccurrence
 from tagflow.operators.trends import daily_distinct_users
+from tagflow.session import stored
 
 ACTIVITY_FEATURES = ["log_posts", "tags_per_post", "retweet_share", "link_share", "hour_spread", "log_posts_per_day"]
 
@@ -34,7 +36,7 @@ def account_activity(posts: DataFrame) -> DataFrame:
         F.size(clean_hashtags("text")).alias("_tags"),
         F.col("is_retweet").cast("double").alias("_rt"),
         F.coalesce(F.col("text").contains("http"), F.lit(False)).cast("double").alias("_link"),
-        F.hour(ts).alias("_hour"),
+        F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int").alias("_hour"),
         utc_date(ts).alias("_day"),
     )
     agg = rows.groupBy("user_id").agg(
@@ -59,7 +61,7 @@ def account_activity(posts: DataFrame) -> DataFrame:
 def account_activity_clusters(posts: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """(user_id, screen_name, posts, tags_per_post, retweet_share, link_share,
     active_hours, active_days, cluster): k-means over standardised behaviour
-    features, so feeds, spam and people fall into different clusters."""
+    features, so that accounts of like behaviour share one."""
     features = account_activity(posts).persist(StorageLevel.MEMORY_AND_DISK)
     assembled = VectorAssembler(inputCols=ACTIVITY_FEATURES, outputCol="raw").transform(features)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
@@ -75,47 +77,82 @@ def account_activity_clusters(posts: DataFrame, k: int = 4, seed: int = 7, max_i
 def topic_volume_forecast(posts: DataFrame, term: str, code: str | None, horizon: int = 7) -> DataFrame:
     """(day, users, fitted, is_forecast): daily distinct accounts mentioning the
     term, a least-squares fit of trend plus weekday, and ``horizon`` forecast
-    days after the last observed day (users null there)."""
+    days (users null there).
+
+    Days run from the term's first use to the last day with any post, and one
+    without the term counts 0. Fits are never below 0. A term that nobody uses
+    has no rows.
+    """
+    spark = posts.sparkSession
+    epoch_day = lambda ts: F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("long")
     daily = daily_distinct_users(posts, term, code).where(F.col("day").isNotNull())
-    epoch_day = (F.unix_seconds("day") / SECONDS_PER_DAY).cast("long")
-
-    def with_features(df: DataFrame) -> DataFrame:
-        dow = F.dayofweek(F.to_date(F.timestamp_seconds(epoch_day * SECONDS_PER_DAY)))
-        cols = [(dow == F.lit(i)).cast("double").alias(f"dow{i}") for i in range(2, 8)]
-        return df.select("*", epoch_day.cast("double").alias("t"), *cols)
-
-    observed = with_features(daily.select("day", F.col("users").cast("double").alias("users")))
-    inputs = ["t"] + [f"dow{i}" for i in range(2, 8)]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="users", predictionCol="fitted").fit(
-        assembler.transform(observed)
+    daily = stored(daily.select(epoch_day("day").alias("t"), "users"), "topic-days")
+    first = daily.agg(F.min("t")).first()[0]
+    if first is None:
+        return spark.createDataFrame([], "day timestamp, users double, fitted double, is_forecast boolean")
+    last = posts.agg(F.max(epoch_day(creation_time(posts)))).first()[0]
+    days = spark.range(first, last + horizon + 1).withColumnRenamed("id", "t").join(daily, "t", "left").select(
+        "t",
+        F.when(F.col("t") <= last, F.coalesce("users", F.lit(0))).cast("double").alias("users"),
+        (F.col("t") > last).alias("is_forecast"),
+        *[(F.pmod("t", F.lit(7)) == i).cast("double").alias(f"weekday{i}") for i in range(1, 7)],
+    )
+    assembler = VectorAssembler(inputCols=["t", *[f"weekday{i}" for i in range(1, 7)]], outputCol="features")
+    rows = assembler.transform(days)
+    model = LinearRegression(featuresCol="features", labelCol="users", predictionCol="fit").fit(rows.where(~F.col("is_forecast")))
+    return model.transform(rows).select(
+        F.timestamp_seconds(F.col("t") * SECONDS_PER_DAY).alias("day"), "users",
+        F.greatest("fit", F.lit(0.0)).alias("fitted"), "is_forecast",
     )
-    last = daily.agg(F.max("day").alias("last"))
-    future = last.select(
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"), "last"
-    ).select(F.timestamp_seconds(F.unix_seconds("last") + F.col("ahead") * SECONDS_PER_DAY).alias("day"))
-    future = with_features(future.select("day", F.lit(None).cast("double").alias("users")))
-    both = observed.withColumn("is_forecast", F.lit(False)).unionByName(future.withColumn("is_forecast", F.lit(True)))
-    scored = model.transform(assembler.transform(both))
-    return scored.select("day", "users", "fitted", "is_forecast")
-
-
-def hashtag_embeddings(posts: DataFrame, min_count: int, vector_size: int = 16, window: int = 10,
-                       seed: int = 42, max_iter: int = 1) -> DataFrame:
-    """(tag, vector): a learned vector per popular cleaned tag.
-
-    Each row's cleaned tags form one sentence; word2vec keeps the words used
-    at least ``min_count`` times, which are exactly the popular tags, so tags
-    used in the same posts end up close together.
+
+
+def _products(rows: DataFrame, left: str, right: str, size: int) -> np.ndarray:
+    """The sum over all rows of the outer product of two array columns."""
+    sums = [F.sum(F.col("x") * F.col(right)[j]) for j in range(size)]
+    found = rows.select(F.posexplode(left).alias("i", "x"), right).groupBy("i").agg(*sums).orderBy("i").collect()
+    return np.array([r[1:] for r in found])
+
+
+def _times_inverse_root(vector: str, square: np.ndarray) -> F.Column:
+    """An array column times the inverse root of a symmetric matrix, along the axes where that exists."""
+    values, axes = np.linalg.eigh((square + square.T) / 2)
+    sure = values > 1e-9 * values.max()
+    root = (axes[:, sure] / np.sqrt(values[sure])) @ axes[:, sure].T
+    return F.array(*[sum(F.col(vector)[i] * float(x) for i, x in enumerate(column)) for column in root.T])
+
+
+def hashtag_embeddings(posts: DataFrame, min_count: int, vector_size: int = 16, rounds: int = 4) -> DataFrame:
+    """(tag, vector): a vector per popular cleaned tag; tags used in the same posts lie close together.
+
+    Two tags are alike by the cosine of the sets of posts that hold them,
+    shared / sqrt(posts(a) * posts(b)), and the product of their vectors comes as
+    near to it as ``vector_size`` dimensions allow. The table of likenesses is
+    factorised by subspace iteration: each round multiplies it with the vectors
+    in one join and makes their dimensions independent again. The driver sees
+    only sums of products, vector_size squared numbers a round, and the result
+    doesn't depend on how the input is cut into files.
     """
-    sentences = posts.select(clean_hashtags("text").alias("tags")).where(F.size("tags") > 0)
-    popular = sentences.select(F.explode("tags").alias("tag")).groupBy("tag").count().where(F.col("count") >= min_count)
+    popular = stored(popular_hashtags(hashtag_counts(clean_occurrences(posts, keep=())), min_count), "popular-tags")
     if popular.isEmpty():
         return posts.sparkSession.createDataFrame([], "tag string, vector array<double>")
-    # Training runs in one task per input partition rather than in a single task.
-    parts = max(1, sentences.rdd.getNumPartitions())
-    model = Word2Vec(
-        vectorSize=vector_size, minCount=min_count, windowSize=window, seed=seed, maxIter=max_iter,
-        numPartitions=parts, inputCol="tags", outputCol="v",
-    ).fit(sentences)
-    return model.getVectors().select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))
+    single = stored(tag_post_counts(posts, popular), "tag-posts")
+    pairs = weighted_cooccurrence(posts, popular).withColumnRenamed("posts", "shared")
+    for end in ("tag_a", "tag_b"):
+        pairs = pairs.join(single.withColumnsRenamed({"tag": end, "posts": f"{end}_posts"}), end)
+    pairs = pairs.select("tag_a", "tag_b", (F.col("shared") / F.sqrt(F.col("tag_a_posts") * F.col("tag_b_posts"))).alias("alike"))
+    alike = stored(
+        pairs.union(pairs.select("tag_b", "tag_a", "alike")).union(single.select("tag", "tag", F.lit(1.0))), "tag-likeness"
+    )
+
+    def multiplied(vectors: DataFrame) -> DataFrame:
+        sums = [F.sum(F.col("alike") * F.col("vector")[i]) for i in range(vector_size)]
+        met = alike.join(vectors.withColumnRenamed("tag", "tag_b"), "tag_b")
+        return met.groupBy(F.col("tag_a").alias("tag")).agg(F.array(*sums).alias("vector"))
+
+    start = F.array(*[F.xxhash64("tag", F.lit(i)) / F.lit(2.0**63) for i in range(vector_size)])
+    vectors = single.select("tag", start.alias("vector"))
+    for _ in range(rounds):
+        found = stored(multiplied(vectors), "tag-vectors")
+        vectors = found.select("tag", _times_inverse_root("vector", _products(found, "vector", "vector", vector_size)).alias("vector"))
+    both = stored(multiplied(vectors).join(vectors.withColumnRenamed("vector", "before"), "tag"), "tag-vectors")
+    return both.select("tag", _times_inverse_root("vector", _products(both, "before", "vector", vector_size)).alias("vector"))

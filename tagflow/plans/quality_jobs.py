@@ -39,12 +39,11 @@ def shard_file_scan(spark: SparkSession, tables_dir: str, files: Sequence[str] |
 def latest_post_versions(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upserts the posts table into a versions table keyed by status_id and reads it back.
 
-    Without ``table_dir`` the table is created in a fresh folder under the
+    Running it again on the same ``table_dir`` changes nothing. Without one the table is created in a fresh folder under the
     session's checkpoint root.
     """
     table = BatchTable(spark, table_dir or new_run_dir(spark, "post-versions"))
-    batch = (table.last_batch() or 0) + 1
-    Q.upsert_post_versions(table, posts_of(spark, tables_dir), batch)
+    Q.upsert_post_versions(table, posts_of(spark, tables_dir))
     return Q.read_post_versions(table)
 
 
