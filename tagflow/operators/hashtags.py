@@ -10,8 +10,9 @@ The two-pass report works like this:
    raw tags (nothing stripped), so ``#a!`` adds to the count of ``a`` but
    relates nothing, and every tag is related to itself.
 
-Pairs are built per row from the row's own distinct tags, filtered to the
-popular set twice: no row id, no self-join. The popular set is joined as a
+Pairs are built from each row's own distinct tags. Rows with the same tags are
+one set from the start, and a set is cut to its popular tags before they are
+paired, so a long post of rare tags makes no pairs. The popular set is joined as a
 plain semi-join, and adaptive execution broadcasts it when its measured size
 allows; its size is bounded by occurrences / min_count.
 """
@@ -148,9 +149,13 @@ def popular_tag_occurrences(df: DataFrame, popular: DataFrame) -> DataFrame:
 # Pairs and relations --------------------------------------------------------
 
 
-def _row_tags(df: DataFrame, clean_edges: bool) -> DataFrame:
+def popular_tag_sets(df: DataFrame, popular: DataFrame, clean_edges: bool = True) -> DataFrame:
+    """(tags, rows): the popular tags of every distinct set of tags in a row, and how many rows have the set."""
     tags = clean_hashtags("text") if clean_edges else raw_hashtags("text")
-    return df.select(F.array_distinct(tags).alias("row_tags"))
+    sets = df.select(F.sort_array(F.array_distinct(tags)).alias("row_tags")).where(F.size("row_tags") > 0)
+    sets = sets.groupBy("row_tags").agg(F.count(F.lit(1)).alias("rows"))
+    found = popular_tag_semi_join(sets.select("row_tags", "rows", F.explode("row_tags").alias("tag")), popular)
+    return found.groupBy("row_tags", "rows").agg(F.collect_list("tag").alias("tags")).select("tags", "rows")
 
 
 def hashtag_pairs(
@@ -164,13 +169,11 @@ def hashtag_pairs(
     Every popular tag found is paired with itself unless ``include_self`` is
     False. The result is symmetric.
     """
-    rows = _row_tags(df, clean_edges).where(F.size("row_tags") > 0)
-    anchored = popular_tag_semi_join(rows.select(F.explode("row_tags").alias("tag"), "row_tags"), popular)
-    pairs = anchored.select("tag", F.explode("row_tags").alias("related_tag"))
-    pairs = popular_tag_semi_join(pairs, popular, on="related_tag")
+    sets = popular_tag_sets(df, popular, clean_edges)
+    pairs = sets.select(F.explode("tags").alias("tag"), "tags").select("tag", F.explode("tags").alias("related_tag"))
     if not include_self:
         pairs = pairs.where(F.col("tag") != F.col("related_tag"))
-    return pairs.select("tag", "related_tag").distinct()
+    return pairs.distinct()
 
 
 def related_hashtags(pairs: DataFrame) -> DataFrame:
@@ -211,9 +214,10 @@ def hashtag_degree(related) -> "F.Column":
     return F.size(r).cast("long")
 
 
-def hashtag_degrees(report: DataFrame) -> DataFrame:
-    """(tag, n, degree): degree is the length of the related list, the tag itself included."""
-    return report.select("tag", "n", hashtag_degree("related").alias("degree"))
+def hashtag_degrees(popular: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(tag, n, degree): degree is the number of distinct related tags, the tag itself included."""
+    degrees = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("degree"))
+    return popular.select("tag", "n").join(degrees, "tag").select("tag", "n", "degree")
 
 
 def degree_histogram(degrees: DataFrame) -> DataFrame:
@@ -227,14 +231,9 @@ def weighted_cooccurrence(df: DataFrame, popular: DataFrame) -> DataFrame:
     Each row contributes its distinct popular tags once; pairs are unordered
     with tag_a < tag_b in code-point order.
     """
-    keys = popular.select("tag")
-    rows = df.select(F.array_distinct(clean_hashtags("text")).alias("row_tags")).where(F.size("row_tags") > 1)
-    anchored = rows.select(F.explode("row_tags").alias("tag_a"), "row_tags").join(
-        keys.withColumnRenamed("tag", "tag_a"), "tag_a", "left_semi"
-    )
-    pairs = anchored.select("tag_a", F.explode("row_tags").alias("tag_b")).where(F.col("tag_a") < F.col("tag_b"))
-    pairs = pairs.join(keys.withColumnRenamed("tag", "tag_b"), "tag_b", "left_semi")
-    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
+    sets = popular_tag_sets(df, popular)
+    pairs = sets.select(F.explode("tags").alias("tag_a"), "tags", "rows").select("tag_a", F.explode("tags").alias("tag_b"), "rows")
+    return pairs.where(F.col("tag_a") < F.col("tag_b")).groupBy("tag_a", "tag_b").agg(F.sum("rows").alias("posts"))
 
 
 # Ranked views ----------------------------------------------------------------
@@ -258,14 +257,14 @@ def word_cloud_frequencies(report: DataFrame, k: int = 50) -> DataFrame:
     return ranked_report(report, k).select("tag", F.col("n").cast("double").alias("frequency"))
 
 
-def degree_chart(report: DataFrame, k: int = 50) -> DataFrame:
-    """(tag, n, degree, rank): the k most popular tags re-ordered by degree.
+def degree_chart(degrees: DataFrame, k: int = 50) -> DataFrame:
+    """(tag, n, degree, rank): the k most popular of (tag, n, degree) re-ordered by degree.
 
     Degrees count related tags among all popular tags, not only the k kept.
     """
     from pyspark.sql import Window
 
-    top = ranked_report(report, k).select("tag", "n", F.size("related").cast("long").alias("degree"))
+    top = ranked_report(degrees, k).select("tag", "n", "degree")
     w = Window.orderBy(F.desc("degree"), F.desc("n"), F.asc("tag"))
     return top.withColumn("rank", F.row_number().over(w))
 

@@ -98,7 +98,8 @@ def posts_hashtag_report(spark: SparkSession, tables_dir: str, min_count: int =
 
 def hashtag_degrees(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """(tag, n, degree) of popular tags in the co-occurrence graph."""
-    return H.hashtag_degrees(posts_report(spark, tables_dir, min_count))
+    popular = popular_hashtags(spark, tables_dir, min_count)
+    return H.hashtag_degrees(popular, H.hashtag_pairs(posts_of(spark, tables_dir), popular))
 
 
 def tag_degree_histogram(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:

@@ -137,7 +137,9 @@ def word_cloud_frequencies(spark: SparkSession, tables_dir: str, min_count: int
 
 def tag_degree_chart(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT, k: int = 50) -> DataFrame:
     """(tag, n, degree, rank): the k most popular tags re-ordered by degree."""
-    return H.degree_chart(report_of_lines(spark, tables_dir, min_count), k)
+    texts = _line_texts(spark, table_path(tables_dir, "post_lines"), "table")
+    popular = H.popular_hashtags(H.hashtag_counts(H.clean_occurrences(texts, keep=())), min_count)
+    return H.degree_chart(H.hashtag_degrees(popular, H.hashtag_pairs(texts, popular)), k)
 
 
 def tag_report_csv_roundtrip(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT,

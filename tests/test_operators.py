@@ -64,7 +64,8 @@ def test_degree_chart_orders_top_tags_by_degree(spark):
         [("a", 10, ["a", "b"]), ("b", 9, ["a", "b", "c", "d"]), ("c", 9, ["b", "c", "d"]), ("d", 1, ["b", "c", "d"])],
         "tag string, n long, related array<string>",
     )
-    got = [(r.tag, r.degree, r.rank) for r in H.degree_chart(report, k=3).orderBy("rank").collect()]
+    degrees = report.select("tag", "n", H.hashtag_degree("related").alias("degree"))
+    got = [(r.tag, r.degree, r.rank) for r in H.degree_chart(degrees, k=3).orderBy("rank").collect()]
     assert got == [("b", 4, 1), ("c", 3, 2), ("a", 2, 3)]
 
 
@@ -253,11 +254,44 @@ def test_latest_versions_merge_in_any_order(spark, scratch):
     ]
     whole = {r.status_id: (r.text, r.versions) for r in Q.latest_post_versions(posts_df(spark, rows)).collect()}
     assert whole == {1: ("v3", 3), 2: ("w", 2)}
+    files = [rows[2:3], rows[3:], rows[:2]]
+    files = [[row | {"source_file": f"part-{i}.json"} for row in part] for i, part in enumerate(files)]
     table = BatchTable(spark, f"{scratch}/versions")
-    for batch, part in enumerate([rows[2:3], rows[3:], rows[:2]], start=1):
-        Q.upsert_post_versions(table, posts_df(spark, part), batch)
-    merged = {r.status_id: (r.text, r.versions) for r in Q.read_post_versions(table).collect()}
-    assert merged == whole
+    read = lambda: {r.status_id: (r.text, r.versions) for r in Q.read_post_versions(table).collect()}
+    for part in files:
+        Q.upsert_post_versions(table, posts_df(spark, part))
+    assert read() == whole
+    # Loading files again, alone or together, changes nothing; nor does merging all loads into one.
+    for part in (files[0], files[2] + files[1], files[0] + files[1] + files[2], *files):
+        Q.upsert_post_versions(table, posts_df(spark, part))
+    assert read() == whole and table.read().select("batch").distinct().count() < Q.LOADS_BEFORE_MERGE
+
+
+def test_repeats_are_compared_whole_where_an_id_repeats(spark):
+    posts = posts_df(spark, [
+        {"status_id": 1, "text": "a"}, {"status_id": 1, "text": "a"}, {"status_id": 1, "text": "b"},
+        {"status_id": None, "text": None}, {"status_id": None, "text": None}, {"status_id": 2, "screen_name": None, "text": "c"},
+        {"status_id": 3, "source_file": None, "created_at": "N/A", "text": "d"},
+        {"status_id": 3, "source_file": None, "created_at": "N/A", "text": "d"},
+    ])
+    ids = {r.status_id: (r.copies, r.versions) for r in Q.repeated_status_ids(posts).collect()}
+    assert ids == {1: (3, 2), None: (2, 1), 3: (2, 1)}
+    report = {r.source_file: r for r in Q.posts_quality_report(posts).collect()}
+    first, unnamed = report["part-00000.json"], report[None]
+    assert (first.rows, first.repeated_rows, first.null_text, first.null_screen_name, first.bad_created_at) == (6, 2, 2, 1, 0)
+    assert (unnamed.rows, unnamed.repeated_rows, unnamed.bad_created_at) == (2, 1, 2)
+
+
+def test_pairs_of_popular_tags_by_distinct_sets(spark):
+    rare = " ".join(f"#rare{i}" for i in range(50))
+    posts = posts_df(spark, [{"text": t} for t in ("#a #b", "#b #a #a", f"#a #c {rare}", "#b", "#a! #b", None)])
+    popular = spark.createDataFrame([("a", 5), ("b", 4), ("c", 3)], "tag string, n long")
+    pairs = {(r.tag, r.related_tag) for r in H.hashtag_pairs(posts, popular).collect()}
+    assert pairs == {("a", "a"), ("b", "b"), ("c", "c"), ("a", "b"), ("b", "a"), ("a", "c"), ("c", "a")}
+    degrees = {r.tag: (r.n, r.degree) for r in H.hashtag_degrees(popular, H.hashtag_pairs(posts, popular)).collect()}
+    assert degrees == {"a": (5, 3), "b": (4, 2), "c": (3, 2)}
+    shared = {(r.tag_a, r.tag_b): r.posts for r in H.weighted_cooccurrence(posts, popular).collect()}
+    assert shared == {("a", "b"): 3, ("a", "c"): 1}
 
 
 def test_snapshot_join_equals_the_fused_aggregate(spark):
