@@ -9,6 +9,7 @@ of equal shape are drawn.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagflow.llm.words import raw_bytes, slices, words_of
+from tagflow.llm.words import LOWER, Words, raw_bytes, slices, words_in
 
 MAX_LENGTH = 2048
 END_ID = 1
 #: Distinct words that a worker remembers; beyond it, it starts afresh.
 REMEMBERED = 1_500_000
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[ord(c) for c in string.ascii_letters]] = True
+_MARK[[ord(c) for c in string.punctuation]] = True
 
 
 def split_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
@@ -38,12 +42,19 @@ class WordTokenizer:
 
     For tokenizers that part words at white space and drop it: there the ids
     of a text are those of its words in turn. The three steps of the tokenizer
-    run one by one, so that each works on distinct input only.
+    run one by one, so that each works on distinct input only. Where the tokenizer
+    parts letters from punctuation and ignores case, so does the memory of words:
+    "Word", "word" and "word," are then one word to learn.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        tok = self.tokenizer
+        self.parts_marks = tok.pre_tokenizer is not None and all(
+            [p for p, _ in tok.pre_tokenizer.pre_tokenize_str("ab" + c)] == ["ab", c] for c in string.punctuation
+        )
+        self.ignores_case = tok.normalizer is not None and tok.normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
         self.forget()
 
     def forget(self) -> None:
@@ -60,7 +71,8 @@ class WordTokenizer:
                 plain = [tok.normalizer.normalize_str(w) for w in words]
         else:
             plain = words
-        parts = {w: [p for p, _ in tok.pre_tokenizer.pre_tokenize_str(w)] for w in set(plain)}
+        whole = lambda w: self.parts_marks and w.isascii() and w.isalpha()
+        parts = {w: [w] if whole(w) else [p for p, _ in tok.pre_tokenizer.pre_tokenize_str(w)] for w in set(plain)}
         ids = {p: [t.id for t in tok.model.tokenize(p)] for p in {p for ps in parts.values() for p in ps}}
         return [[i for p in parts[w] for i in ids[p]] for w in plain]
 
@@ -73,10 +85,21 @@ class WordTokenizer:
         self.codes = np.insert(self.codes, place, codes)
         self.at, self.size = np.insert(self.at, place, at), np.insert(self.size, place, size)
 
+    def _words(self, data: np.ndarray, at: np.ndarray) -> tuple[Words, np.ndarray]:
+        """The units to tokenise, and the bytes in which they stand."""
+        raw = data.tobytes().lower()
+        if any(a.lower().encode() in raw for a in self.added):  # such a token is recognised in its exact form only
+            return words_in(data, at), data
+        following = np.append(data[1:], np.uint8(0))
+        if self.ignores_case:  # a letter before an accent of its own keeps its case, which may decide how they combine
+            data = np.where(following < 0x80, LOWER[data], data)
+        cuts = np.flatnonzero(_LETTER[data] & _MARK[following]) + 1 if self.parts_marks else None
+        return words_in(data, at, cuts=cuts), data
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in turn, number of ids of each text)."""
-        words = words_of(texts)
-        data, _ = raw_bytes(texts)
+        data, at = raw_bytes(texts)
+        words, data = self._words(data, at)
         codes, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.codes) > REMEMBERED:
             self.forget()

@@ -85,11 +85,16 @@ def words_of(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE) -
     """Every word of every text, in order. ``lower`` lower-cases A-Z first;
     ``breaks`` marks the bytes that part words."""
     data, at = raw_bytes(texts)
-    if lower:
-        data = LOWER[data]
+    return words_in(LOWER[data] if lower else data, at, breaks)
+
+
+def words_in(data: np.ndarray, at: np.ndarray, breaks: np.ndarray = SPACE, cuts: np.ndarray | None = None) -> Words:
+    """The words of the texts that ``raw_bytes`` gave, parted further before the bytes at ``cuts``."""
     solid = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)  # a text's first byte starts a word even after another text's last
     edge[at] = True
+    if cuts is not None:
+        edge[cuts] = True
     before = np.concatenate(([False], solid[:-1])) if len(data) else solid
     start = np.flatnonzero(solid & (~before | edge[:-1]))
     after = np.concatenate((solid[1:], [False])) if len(data) else solid
