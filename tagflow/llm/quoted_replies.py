@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.operators.components import connected_components
 from tagflow.session import stored
 
 _MARKS = r"^(?:[ \t]*>)+"
@@ -43,6 +42,27 @@ def passages(messages: DataFrame) -> DataFrame:
     return whole.where(F.regexp_replace("text", r"\s+", "") != "")
 
 
+def threads(replies: DataFrame) -> DataFrame:
+    """(message_id, conversation_id) for every message that replies or is replied to.
+
+    A message answers one earlier message, so replies form trees. In each round
+    every message looks twice as far up as before, until all see the top of
+    their tree: the rounds grow with the logarithm of the longest thread.
+    ``conversation_id`` is the smallest message_id of the tree.
+    """
+    seen = replies.select("message_id", F.col("reply_to").alias("top"), F.lit(False).alias("done"))
+    while not (climbing := seen.where("not done")).isEmpty():
+        further = seen.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("done").alias("last"))
+        moved = climbing.join(further, "top", "left").select(
+            "message_id", F.coalesce("next", "top").alias("top"), F.coalesce("last", F.lit(True)).alias("done")
+        )
+        seen = stored(seen.where("done").unionByName(moved), "threads")
+    names = stored(seen.groupBy("top").agg(F.min("message_id").alias("first")).select("top", F.least("top", "first").alias("conversation_id")), "tops")
+    return seen.join(names, "top").select("message_id", "conversation_id").unionByName(
+        names.select(F.col("top").alias("message_id"), "conversation_id")
+    )
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """(message_id, conversation_id, reply_to, sent, text) for every message.
 
@@ -65,7 +85,6 @@ def conversations(messages: DataFrame) -> DataFrame:
     met = quoted.join(stored(written, "written"), key).where(F.col("first.sent") < F.col("sent"))
     best = F.max(F.struct((-F.col("level")).alias("near"), "first.sent", F.col("first.message_id").alias("reply_to")))
     replies = stored(met.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.reply_to"), "replies")
-    linked = connected_components(replies.select(F.col("message_id").alias("src"), F.col("reply_to").alias("dst")))
     runs = F.sort_array(F.collect_list(F.struct("run", "text")))
     own = parts.where("level = 0").groupBy("message_id").agg(
         F.array_join(F.transform(runs, lambda x: x["text"]), "\n").alias("text")
@@ -73,10 +92,10 @@ def conversations(messages: DataFrame) -> DataFrame:
     return (
         messages.select("message_id", "sent")
         .join(replies, "message_id", "left")
-        .join(linked.withColumnRenamed("v", "message_id"), "message_id", "left")
+        .join(threads(replies), "message_id", "left")
         .join(own, "message_id", "left")
         .select(
-            "message_id", F.coalesce("component", "message_id").alias("conversation_id"), "reply_to", "sent",
+            "message_id", F.coalesce("conversation_id", "message_id").alias("conversation_id"), "reply_to", "sent",
             F.coalesce("text", F.lit("")).alias("text"),
         )
     )

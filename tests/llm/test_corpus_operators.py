@@ -228,6 +228,20 @@ def test_conversations_from_quotes(spark):
                    "m4": ("m4", None, "Other list"), "m5": ("m5", None, "")}
 
 
+def test_threads_lead_to_their_smallest_message(spark):
+    rng = random.Random(5)
+    ids = [f"{i:03d}" for i in rng.sample(range(300), 120)]
+    parent = {ids[i]: ids[i - 1] for i in range(1, 40)}  # one long thread, then a wood of short ones and single messages
+    parent |= {ids[i]: ids[rng.randrange(40, i)] for i in range(60, 110)}
+    top = lambda m: top(parent[m]) if m in parent else m
+    groups = collections.defaultdict(set)
+    for m in {*parent, *parent.values()}:
+        groups[top(m)].add(m)
+    replies = spark.createDataFrame(list(parent.items()), "message_id string, reply_to string")
+    got = quoted_replies.threads(replies).collect()
+    assert sorted(map(tuple, got)) == sorted((m, min(g)) for g in groups.values() for m in g)
+
+
 def test_licences_by_notice_and_by_nearest_folder(spark):
     rows = [("LICENSE", "Released under the MIT License."), ("a/x.py", "code"), ("a/b/COPYING", "This work is licensed under the GNU General Public License, version 3."),
             ("a/b/c/y.py", "code\n# Licensed under the Apache License, Version 2.0."), ("a/b/c/z.py", None), (None, "x"), ("a/w.py", "a driving licence")]
