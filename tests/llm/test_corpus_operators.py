@@ -171,6 +171,18 @@ def test_word_frequencies_and_mixing_model(spark):
     assert np.mean([r.bits_per_byte for r in held]) < 3  # eight letters at random cost three bits each
 
 
+@needs_tokenizers
+def test_word_memory_gives_the_ids_of_whole_texts():
+    definition = open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8").read()
+    plain, words = Tokenizer.from_str(definition), packing.WordTokenizer(definition)
+    accents = ["H\u0331a. h\u0331 É, é. E\u0301!", "it's IT'S a'sb x''s don't.", "a1b2,3. 4.5 .'s", "K. \u017f's ΑΣ, İ.", None, ""]
+    special = [*accents, "<|endoftext|> x<|endoftext|>y", "<|ENDOFTEXT|>."]
+    for texts in (accents, special, accents):
+        ids, size = words.encode(pa.array(texts, pa.string()))
+        parts = [x.tolist() for x in np.split(ids, np.cumsum(size)[:-1])]
+        assert parts == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 @needs_tokenizers
 def test_packing_round_trip(spark):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
