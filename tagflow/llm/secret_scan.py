@@ -38,9 +38,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: A private key from its BEGIN line to its END line. Where that is missing, the key ends with its last line of base64;
+#: only that line may be short. Line breaks may be written as escapes. Possessive groups keep long keys off Java's stack.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\\[nr]|[^A-Za-z0-9-]){1,32}+(?:Proc-Type|DEK-Info): [^\r\n\\]*+)*+"
+    r"(?:(?:\\[nr]|[^A-Za-z0-9-]){0,32}+[A-Za-z0-9+/]{40,}+={0,2}+)*+"
+    r"(?:(?:\\[nr]|[\r\n])++[ \t\"'>]*+[A-Za-z0-9+/]++={0,2}+(?=[ \t\"']*(?:[\r\n\\]|\Z)))?+)"
+)
 #: Formats with a fixed mark of their own.
 MARKED_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),

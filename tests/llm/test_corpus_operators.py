@@ -128,6 +128,18 @@ def test_secret_spans_and_mask(spark):
     assert secret_scan.trigram_query(r"ab+c?[0-9]") == []
 
 
+def test_private_keys_are_masked_with_their_body(spark):
+    # Made up for the test: no line is part of a real key.
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "Ab+/" * 16
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = [
+        f"{begin}\n{line}\n{line}\nAbc=\n{end}", f"{begin}\n{head}{line}\r\nAbc=\r\n{end}", f"{begin}\\n{line}\\nAbc=\\n{end}",
+        f"{begin}\n{line}\n{line}\nAbc=", f"{begin}\n{head}{line}\nAbc=", f"{begin} {line} {line}", begin, f"{begin}\n" + f"{line}\n" * 5000 + end,
+    ]
+    docs = docs_df(spark, [f"é before {key}\nand after it" for key in keys])
+    assert {r.text for r in secret_scan.masked(docs).collect()} == {"é before <secret>\nand after it"}
+
+
 @given(st.lists(st.sampled_from("abc"), max_size=9), st.lists(st.sampled_from("abc"), max_size=9))
 @settings(max_examples=200, deadline=None)
 def test_shared_lines_are_a_longest_common_subsequence(a, b):
