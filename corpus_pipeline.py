@@ -25,9 +25,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = near_copies.near_copy_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group of near copies, also where several rows have one doc_id."""
+    rows = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = near_copies.near_copy_groups(rows.select(F.col("_key").alias("doc_id"), "text"))
+    kept = stored(groups.where("kept").groupBy(F.col("doc_id").alias("_key")).agg(F.count(F.lit(1)).alias("_times")), "kept")
+    found = rows.join(kept, "_key")
+    # Whole rows are shuffled only where they are repeated.
+    once, repeated = found.where("_times = 1"), found.where("_times > 1").dropDuplicates(["_key"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

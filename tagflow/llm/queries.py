@@ -62,7 +62,8 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         for r in secret_scan.BASE_RULES
     ]
     return (
-        docs.select("doc_id").join(secret_scan.secret_spans(docs), "doc_id", "left").withColumn("spans", spans)
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+        .join(secret_scan.secret_spans(docs), ["doc_id", "text_hash"], "left").withColumn("spans", spans)
         .select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written("spans").alias("spans"))
     )
 

@@ -136,7 +136,10 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
 
 
 def _matches(docs: DataFrame, rules: list[tuple[int, Rule]], wanted) -> DataFrame:
-    """(doc_id, place, kind, start, end) of all matches of the rules for which ``wanted(kind)`` holds."""
+    """(doc_id, text_hash, place, kind, start, end) of all matches of the rules for which ``wanted(kind)`` holds.
+
+    Rows that repeat both a doc_id and its text give their matches once.
+    """
 
     def lengths(place: int, rule: Rule) -> Column:
         pattern = F.lit(rule.pattern)
@@ -151,25 +154,30 @@ def _matches(docs: DataFrame, rules: list[tuple[int, Rule]], wanted) -> DataFram
         found = F.when(wanted(rule.kind) & F.col("text").rlike(rule.pattern), each)
         return F.struct(F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), found.alias("cuts"))
 
-    by_rule = docs.select("doc_id", F.explode(F.array(*(lengths(i, r) for i, r in rules))).alias("r"))
-    cuts = by_rule.select("doc_id", "r.place", "r.kind", F.posexplode("r.cuts").alias("i", "cut"))
-    before = Window.partitionBy("doc_id", "place").orderBy("i")
+    key = ["doc_id", "text_hash", "place"]
+    by_rule = docs.select("doc_id", "text_hash", F.explode(F.array(*(lengths(i, r) for i, r in rules))).alias("r"))
+    matched = by_rule.select("doc_id", "text_hash", "r.place", "r.kind", "r.cuts").where("cuts is not null").dropDuplicates(key)
+    cuts = matched.select(*key, "kind", F.posexplode("cuts").alias("i", "cut"))
+    before = Window.partitionBy(*key).orderBy("i")
     end = F.sum(F.col("cut.gap") + F.coalesce("cut.size", F.lit(0))).over(before)
     return (
         cuts.withColumn("end", end).where("cut.whole")
-        .select("doc_id", "place", "kind", (F.col("end") - F.col("cut.size")).alias("start"), "end")
+        .select(*key, "kind", (F.col("end") - F.col("cut.size")).alias("start"), "end")
     )
 
 
 def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """(doc_id, spans) for every document with a secret.
+    """(doc_id, text_hash, spans) for every document with a secret.
+
+    ``text_hash`` is the text's xxhash64. A doc_id has a row for each of its
+    texts, however many rows repeat them.
 
     ``spans`` lists (start, place, kind, end) in code points, end exclusive,
     ordered by start, then by the rule's place in ``rules``. Each rule's matches
     are leftmost and do not overlap; those of two rules may. A null or empty
     text has no spans.
     """
-    texts = docs.select("doc_id", "text").where(F.length("text") > 0)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where(F.length("text") > 0)
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     indexed = [(i, r) for i, r in enumerate(rules) if queries[r.kind]]
     scanned = [(i, r) for i, r in enumerate(rules) if not queries[r.kind]]
@@ -182,7 +190,7 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     if scanned:
         found.append(_matches(texts, scanned, lambda kind: F.lit(True)))
     spans = reduce(DataFrame.unionByName, found)
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "place", "kind", "end"))).alias("spans"))
+    return spans.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "place", "kind", "end"))).alias("spans"))
 
 
 def masked(docs: DataFrame, mask: str = "<secret>", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -195,6 +203,7 @@ def masked(docs: DataFrame, mask: str = "<secret>", rules: tuple[Rule, ...] = RU
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    found = secret_spans(docs, rules).withColumnRenamed("spans", "_spans")
+    found = secret_spans(docs, rules).withColumnsRenamed({"text_hash": "_hash", "spans": "_spans"})
     clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", begin, add, rest))
-    return docs.join(found, "doc_id", "left").withColumn("text", clean).select(*docs.columns)
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    return hashed.join(found, ["doc_id", "_hash"], "left").withColumn("text", clean).select(*docs.columns)

@@ -21,6 +21,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tagflow.llm import licences, mixing_model, near_copies, packing, page_text, piece_encoding, quality_rules
 from tagflow.llm import quoted_replies, secret_scan, similar_vectors
 
@@ -140,6 +141,18 @@ def test_private_keys_are_masked_with_their_body(spark):
     assert {r.text for r in secret_scan.masked(docs).collect()} == {"é before <secret>\nand after it"}
 
 
+def test_repeated_rows_are_kept_once_and_masked_in_place(spark):
+    # Made up for the test, the tokens too.
+    first, second = random_texts(2)
+    rows = [(1, f"{first} token=abcdefgh end")] * 3 + [(1, f"token=ijklmnop {second}"), (2, f"{first} token=abcdefgh end"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = [f"{first} <secret> end", f"<secret> {second}"]
+    masked = collections.Counter((r.doc_id, r.text) for r in secret_scan.masked(docs).collect())
+    assert masked == {(1, clean[0]): 3, (1, clean[1]): 1, (2, clean[0]): 1, (3, None): 2}
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == sorted([(1, rows[0][1]), (1, rows[3][1]), (3, "")])
+
+
 @given(st.lists(st.sampled_from("abc"), max_size=9), st.lists(st.sampled_from("abc"), max_size=9))
 @settings(max_examples=200, deadline=None)
 def test_shared_lines_are_a_longest_common_subsequence(a, b):
