@@ -8,15 +8,18 @@ lowest rank. Two signatures then agree in a coordinate with a probability equal
 to the weighted Jaccard similarity, and a document costs about as many darts as
 it has words, however long the signature.
 
-Signatures are joined by bands. Within a bucket of one band every text is
-compared with one text only, the first or last by id, so that a bucket of any
-size gives no more pairs than it has texts. An exact comparison of the two
-texts decides, and connected texts form a group.
+Signatures are joined by bands. Within a bucket of one band every text is first
+compared with one text only, the first or last by id, which joins most copies
+by few pairs. An exact comparison of the two texts decides, and connected texts
+form a group. Where a bucket then still holds several groups, the signatures of
+all its texts are compared, block by block inside tasks, and pairs from two
+groups that may be alike are compared exactly as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,8 @@ from tagflow.session import stored
 SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 5
+#: Texts of one bucket that a task compares with each other or with as many others.
+BLOCK = 1024
 _U = np.uint64
 _NONE = np.iinfo(np.uint64).max
 #: P(at most i darts) in a region of unit area, as a share of the 64-bit range.
@@ -105,9 +110,10 @@ def similarity(a: pa.Array, b: pa.Array, size: int = SHINGLE) -> np.ndarray:
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """(doc_id, a, b, bands): ``a`` and ``b`` together identify the text's words,
-    letter case of A-Z aside; ``bands`` hash the signature band by band. A text
-    without words has nulls."""
+    """(doc_id, a, b, bands, sketch): ``a`` and ``b`` together identify the text's
+    words, letter case of A-Z aside; ``bands`` hash the signature band by band, and
+    ``sketch`` has a byte of every coordinate. A text without words has nulls in
+    the first three."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,27 +132,87 @@ def signed(docs: DataFrame) -> DataFrame:
                     ids.append(pa.array((running[end] - running[end - count]).view(np.int64), mask=count == 0))
                 offsets = pa.array(np.arange(words.n + 1) * BANDS, pa.int32(), mask=np.append(count == 0, False))
                 bands = pa.ListArray.from_arrays(offsets, pa.array(code.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *ids, bands], names=["doc_id", "a", "b", "bands"])
+                sketch = pa.array([row.tobytes() for row in sets.astype(np.uint8)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *ids, bands, sketch], names=["doc_id", "a", "b", "bands", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, a long, b long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, a long, b long, bands array<long>, sketch binary")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct (low, high) ids of texts that share a band, from (id, bands).
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """(bucket, first, last, size) of the buckets with several texts, from (id, bands)."""
+    rows = texts.select("id", F.explode("bands").alias("bucket"))
+    return rows.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("size")).where("size > 1")
+
+
+def candidate_pairs(texts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Distinct (low, high) ids of texts that share a band, one at most per text and bucket.
 
     Half of the buckets compare their texts with the smallest id in them, half
     with the largest, so that a text unlike one of them still meets others.
     """
     rows = texts.select("id", F.explode("bands").alias("bucket"))
-    ends = stored(
-        rows.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "buckets"
-    )
     chosen = F.when(F.col("bucket") % 2 == 0, F.col("first")).otherwise(F.col("last"))
-    met = rows.join(ends, "bucket").select("id", chosen.alias("other")).where("id != other")
+    met = rows.join(buckets, "bucket").select("id", chosen.alias("other")).where("id != other")
     return met.select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high")).distinct()
 
 
+def fewest_agreements(threshold: float, size: int = BANDS * ROWS) -> int:
+    """The coordinates in which signatures of texts ``threshold`` alike agree at least, but for one pair in a million."""
+    below = 0.0
+    for n in range(size + 1):
+        below += comb(size, n) * threshold**n * (1 - threshold) ** (size - n)
+        if below > 1e-6:
+            return n
+    return size
+
+
+def unsettled_pairs(texts: DataFrame, buckets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Distinct (low, high) ids of texts of two groups that share a band and may be ``threshold`` alike.
+
+    ``texts`` has (id, bands, sketch, component). A large bucket is dealt over
+    blocks, and every pair of blocks is compared on its own; small buckets share
+    a task.
+    """
+    least = fewest_agreements(threshold)
+    rows = texts.select("id", F.xxhash64("component").alias("component"), F.explode("bands").alias("bucket"))
+    # A bucket of two has been compared already.
+    crowded = rows.join(buckets.where("size > 2").select("bucket", "size"), "bucket")
+    mixed = stored(
+        crowded.groupBy("bucket", "size").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one < two")
+        .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), "size"),
+        "mixed-buckets",
+    )
+    tasks = (mixed.agg(F.sum("size")).first()[0] or 0) // BLOCK + 1
+    members = (
+        texts.select("id", F.xxhash64("component").alias("component"), "sketch", F.explode("bands").alias("bucket"))
+        .join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    )
+    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "id", "component", "sketch", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(tasks))).alias("task"),
+    )
+
+    def compare(tile: pa.Table) -> pa.Table:
+        order = np.argsort(tile.column("bucket").to_numpy(), kind="stable")
+        bucket, group, block, low, high = (tile.column(x).to_numpy()[order] for x in ("bucket", "component", "block", "low", "high"))
+        sketch = np.frombuffer(b"".join(tile.column("sketch").to_pylist()), np.uint8).reshape(len(order), -1)[order]
+        found = [np.empty((2, 0), np.int64)]
+        for step in range(1, len(order)):
+            i = np.flatnonzero(bucket[step:] == bucket[:-step])
+            if not len(i):
+                break
+            i = i[(group[i] != group[i + step]) & ((block[i] != block[i + step]) | (low[i] == high[i]))]
+            i = i[(sketch[i] == sketch[i + step]).sum(axis=1) >= least]
+            found.append(np.stack((i, i + step)))
+        ends = order[np.concatenate(found, axis=1)]
+        return pa.table({name: tile.column("id").take(pa.array(at)) for name, at in zip(("one", "two"), ends)})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    pairs = tiles.groupBy("task", "low", "high").applyInArrow(compare, f"one {kind}, two {kind}")
+    return pairs.select(F.least("one", "two").alias("low"), F.greatest("one", "two").alias("high")).distinct()
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The (low, high) pairs whose texts are at least ``threshold`` alike, compared exactly."""
     texts = docs.select("doc_id", "text")
@@ -175,17 +241,20 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     is in a group of its own.
     """
     ids = stored(signed(docs), "signatures")
-    texts = stored(
-        ids.where("a is not null").groupBy("a", "b").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")),
-        "texts",
-    )
-    links = similar_pairs(stored(candidate_pairs(texts), "pairs"), docs, threshold)
-    groups = connected_components(links.withColumnsRenamed({"low": "src", "high": "dst"}))
-    named = stored(
-        texts.select("a", "b", "id").join(groups.withColumnRenamed("v", "id"), "id", "left")
-        .select("a", "b", F.coalesce("component", "id").alias("group_id")),
-        "groups",
-    )
+    first = [F.min_by(x, "doc_id").alias(x) for x in ("bands", "sketch")]
+    texts = stored(ids.where("a is not null").groupBy("a", "b").agg(F.min("doc_id").alias("id"), *first), "texts")
+    buckets = stored(shared_buckets(texts), "buckets")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        groups = connected_components(links.withColumnsRenamed({"low": "src", "high": "dst"})).withColumnRenamed("v", "id")
+        return stored(texts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "groups")
+
+    links = stored(similar_pairs(stored(candidate_pairs(texts, buckets), "pairs"), docs, threshold), "links")
+    groups = grouped(links)
+    pairs = stored(unsettled_pairs(groups, buckets, threshold), "pairs")
+    if not pairs.isEmpty():
+        groups = grouped(links.unionByName(similar_pairs(pairs, docs, threshold)))
+    named = groups.select("a", "b", F.col("component").alias("group_id"))
     found = ids.select("doc_id", "a", "b").join(named, ["a", "b"], "left")
     return found.select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id")).withColumn(
         "kept", F.col("doc_id") == F.col("group_id")

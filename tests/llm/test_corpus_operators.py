@@ -110,6 +110,27 @@ def test_near_copies_match_comparing_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.group_id) for r in got) and len(got) == len(texts)
 
 
+def test_near_copies_are_found_among_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 64)
+    texts = []
+    # Four words of 304 are a text's own, one of them shared with its copy: copies are 0.82 alike, all others 0.79 at most.
+    for a in range(13):
+        for b in range(12):
+            words = [f"word{i}" for i in range(304)]
+            for k in range(4):
+                words[5 * (13 * k + (a + b * k) % 13) + 5] = f"own{a}x{b if k else b // 2}x{k}"
+            texts.append(" ".join(words))
+    random.Random(1).shuffle(texts)
+    runs = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j]):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(docs_df(spark, texts)).collect()}
+    assert len(set(group)) == 78 and got == dict(enumerate(group))
+
+
 def test_secret_spans_and_mask(spark):
     key = "0123456789abcdef01234567"
     texts = [None, "", f"é😀 token = {key} x", "token=token:abcdefgh", "API_KEY: 'short' passwd=longenough", f"AKIA{'A' * 16} {key[:-1]}",
