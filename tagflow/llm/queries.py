@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.llm import mixing_model, near_copies, packing, page_text, piece_encoding, quality_rules, secret_scan, similar_vectors
-from tagflow.session import table_path
+from tagflow.llm import token_files
+from tagflow.session import new_run_dir, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -83,3 +85,11 @@ def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"),
         F.length("decoded").cast("long").alias("n_chars"), F.xxhash64("decoded").alias("decoded_hash"),
     )
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Every document's place in the corpus's token files, its number of ids and their checksum, read back from the files."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    out = out_dir or new_run_dir(spark, "token-files")
+    token_files.write(_table(spark, tables_dir, "documents"), out, file)
+    return token_files.read(spark, out).select("doc_id", "start", "n_tokens", token_files.ids_crc32().alias("ids_crc32"))
