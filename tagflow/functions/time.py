@@ -66,3 +66,9 @@ def whole_seconds_between(start, end) -> Column:
 def creation_time(posts: DataFrame) -> Column:
     """When each post was made: ``created_ts`` where it is parsed already, else from ``created_at``."""
     return F.col("created_ts") if "created_ts" in posts.columns else parse_created_at("created_at")
+
+
+def parse_moment(created_at) -> Column:
+    """Like ``parse_created_at``, but null for a date without a time of day."""
+    s = F.trim(_col(created_at), F.lit(WHITE_SPACE))
+    return F.when(F.length(s) > 10, parse_created_at(created_at))

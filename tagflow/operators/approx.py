@@ -12,14 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.functions.time import parse_created_at, utc_day_start
+from tagflow.functions.time import parse_created_at, utc_date, utc_day_start
 from tagflow.operators.trends import DEFAULT_CODE, DEFAULT_PRECEDING, DEFAULT_TERM, mentions, placed_in, rolling_mean
+from tagflow.session import stored
 
 # Relative standard deviation of the distinct-count sketches (about 16 KB each).
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the value count.
 QUANTILE_ACCURACY = 10_000
 
+# Slots of the sketch of frequent tags.
+TRACKED_TAGS = 1 << 15
+# Daily account sketches have 2 to this power registers: 16 KB at most, 0.7 % standard error.
+SKETCH_BITS = 14
+
 DEFAULT_PROBABILITIES = (0.5, 0.9, 0.99, 0.999)
 DEFAULT_GAIN_PROBABILITIES = (0.01, 0.1, 0.5, 0.9, 0.99)
 
@@ -55,17 +61,52 @@ def approx_distinct_tags_per_day(daily_occurrences: DataFrame, rsd: float = DIST
     return daily_occurrences.groupBy("day").agg(approx_distinct("tag", rsd).alias("tags"))
 
 
-def approx_top_hashtags(occurrences: DataFrame, k: int = 100) -> DataFrame:
-    """(tag, n) for the k most used tags.
+def approx_top_hashtags(occurrences: DataFrame, k: int = 100, tracked: int = TRACKED_TAGS) -> DataFrame:
+    """(tag, n) for the k most used tags, ties by tag.
 
-    Counting is a two-phase hash aggregate: each task folds its occurrences
-    into one partial count per tag before the shuffle, so memory per task is
-    bounded by the tags it sees and spills beyond that; the top k is then
-    cut with a bounded per-task heap. Counts are exact, which is within any
-    error allowance.
+    A sketch of at most ``tracked`` tags a task finds the frequent ones, and only
+    those are counted, so neither memory nor shuffles grow with the number of
+    different tags. A sketch of m slots holds every tag used more than 7 / m of the time.
+    Where the k-th tag found is rarer than that, too many tags are about equally
+    frequent for a sketch to tell them apart, and all are counted.
     """
-    counts = occurrences.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.desc("n"), F.asc("tag")).limit(k).select("tag", F.col("n").cast("double").alias("n"))
+    sketch = F.call_function("approx_top_k", F.col("tag"), F.lit(tracked), F.lit(tracked))
+    found = occurrences.agg(sketch.alias("items"), F.count(F.lit(1)).alias("uses"))
+    found = stored(found.select(F.explode("items.item").alias("tag"), "uses"), "frequent-tags")
+    # At most as many rows as the sketch has.
+    counts = occurrences.join(F.broadcast(found), "tag").groupBy("tag").agg(F.count(F.lit(1)).alias("n"), F.first("uses").alias("uses"))
+    top = counts.orderBy(F.desc("n"), F.asc("tag")).limit(k)
+    rarest = top.agg(F.min("n").alias("n"), F.first("uses").alias("uses"), F.count(F.lit(1)).alias("rows")).first()
+    if rarest["rows"] < k or rarest["n"] * tracked < 7 * rarest["uses"]:
+        top = occurrences.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("tag")).limit(k)
+    return top.select("tag", F.col("n").cast("double").alias("n"))
+
+
+# Distinct accounts over spans of days ----------------------------------------------
+
+
+def daily_account_sketches(posts: DataFrame) -> DataFrame:
+    """(day, sketch): the accounts that posted on each UTC day, as a sketch of bounded size.
+
+    Rows without a name or a readable time are left out.
+    """
+    rows = posts.select(utc_date(parse_created_at("created_at")).alias("day"), "screen_name").where("day is not null and screen_name is not null")
+    return rows.groupBy("day").agg(F.hll_sketch_agg("screen_name", F.lit(SKETCH_BITS)).alias("sketch"))
+
+
+def calendar_spans(days: DataFrame) -> DataFrame:
+    """(span_start, span_end) of every week from Monday to Sunday and every month that holds one of the days."""
+    week, month = F.trunc("day", "week"), F.trunc("day", "month")
+    span = lambda first, last: F.struct(first.alias("span_start"), last.alias("span_end"))
+    spans = F.array(span(week, F.date_add(week, 6)), span(month, F.last_day("day")))
+    return days.select(F.inline(spans)).distinct()
+
+
+def distinct_accounts_by_span(sketches: DataFrame, spans: DataFrame) -> DataFrame:
+    """(span_start, span_end, accounts): estimated distinct accounts of each span, from the daily sketches alone."""
+    days = spans.distinct().withColumn("day", F.explode(F.sequence("span_start", "span_end")))
+    merged = days.join(sketches, "day", "left").groupBy("span_start", "span_end").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("span_start", "span_end", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("accounts"))
 
 
 def approx_quantiles(values: DataFrame, col: str, probabilities: Sequence[float], out: str,

@@ -236,6 +236,20 @@ def weighted_cooccurrence(df: DataFrame, popular: DataFrame) -> DataFrame:
     return pairs.where(F.col("tag_a") < F.col("tag_b")).groupBy("tag_a", "tag_b").agg(F.sum("rows").alias("posts"))
 
 
+def daily_hashtag_pairs(posts: DataFrame, popular: DataFrame) -> DataFrame:
+    """(day, tag_a, tag_b, posts): each UTC day's rows that hold both of two different popular cleaned tags.
+
+    Rows of unreadable time pair nothing. A day's rows with the same tags are
+    one set from the start.
+    """
+    dated = posts.select(utc_date(parse_created_at("created_at")).alias("day"), F.sort_array(F.array_distinct(clean_hashtags("text"))).alias("row_tags"))
+    sets = dated.where("day is not null and size(row_tags) > 1").groupBy("day", "row_tags").agg(F.count(F.lit(1)).alias("rows"))
+    found = popular_tag_semi_join(sets.withColumn("tag", F.explode("row_tags")), popular)
+    sets = found.groupBy("day", "row_tags", "rows").agg(F.collect_list("tag").alias("tags")).where(F.size("tags") > 1)
+    pairs = sets.select("day", F.explode("tags").alias("tag_a"), "tags", "rows").select("day", "tag_a", F.explode("tags").alias("tag_b"), "rows")
+    return pairs.where(F.col("tag_a") < F.col("tag_b")).groupBy("day", "tag_a", "tag_b").agg(F.sum("rows").alias("posts"))
+
+
 # Ranked views ----------------------------------------------------------------
 
 

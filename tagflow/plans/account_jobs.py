@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.operators import accounts as A
+from tagflow.operators import approx, influence, replies, timelines
 from tagflow.session import new_run_dir
 from tagflow.sources.csv import read_csv, write_single_csv
 from tagflow.sources.lines import parse_post_lines
@@ -136,15 +140,67 @@ def follower_growth_from_json_lines(spark: SparkSession, tables_dir: str, k: int
 
 
 def single_file_report_write(spark: SparkSession, tables_dir: str, k: int = K, active_k: int = ACTIVE_K,
-                             out_dir: str | None = None) -> DataFrame:
-    """Writes the growth report twice into one folder as one CSV file each
-    time, the second write replacing the first, and reads it back.
+                             out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Writes the growth report as exactly one CSV file and reads it back.
 
-    Without ``out_dir`` the folder is a fresh one made for this run; a given
-    ``out_dir`` must not exist yet, since the second write replaces it.
+    Pass ``mode='overwrite'`` to replace whatever ``out_dir`` held before.
+    Without ``out_dir`` the folder is a fresh one made for this run, which is
+    written twice: the second output alone is left.
     """
-    out = out_dir or new_run_dir(spark, "single-file-report")
     report = growth_report(spark, tables_dir, k, active_k)
-    write_growth_report(report, out)
-    write_growth_report(report, out, mode="overwrite")
-    return read_growth_report(spark, out)
+    if out_dir is None:
+        out_dir, mode = new_run_dir(spark, "single-file-report"), "overwrite"
+        write_growth_report(report, out_dir)
+    write_growth_report(report, out_dir, mode)
+    return read_growth_report(spark, out_dir)
+
+
+def account_reply_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(screen_name, day, replies): replies that each account's posts drew."""
+    return replies.account_reply_counts(posts_of(spark, tables_dir))
+
+
+def conversation_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(root_status_id, posts, accounts, depth) of each conversation."""
+    return replies.conversation_threads(posts_of(spark, tables_dir))
+
+
+def posting_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = timelines.SESSION_GAP_SECONDS) -> DataFrame:
+    """(screen_name, session_start, session_end, posts): runs of posts without a longer pause."""
+    return timelines.posting_sessions(posts_of(spark, tables_dir), gap_seconds)
+
+
+def followers_at_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post with the last follower count known for its author before it."""
+    return timelines.followers_before(posts_of(spark, tables_dir))
+
+
+def coordinated_accounts(spark: SparkSession, tables_dir: str, window_seconds: int = timelines.MEETING_SECONDS,
+                         min_meetings: int = timelines.MIN_MEETINGS) -> DataFrame:
+    """(account_a, account_b, meetings, tags): pairs that keep using a hashtag at the same time."""
+    return timelines.coordinated_accounts(posts_of(spark, tables_dir), window_seconds, min_meetings)
+
+
+def account_influence_rank(spark: SparkSession, tables_dir: str, damping: float = influence.DAMPING) -> DataFrame:
+    """(screen_name, rank): who is reposted by accounts that are reposted themselves."""
+    return influence.account_influence_rank(posts_of(spark, tables_dir), damping)
+
+
+def mention_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(screen_name, circle, size): accounts that reach one another by following mentions."""
+    return influence.mention_circles(posts_of(spark, tables_dir))
+
+
+def distinct_accounts_by_span(spark: SparkSession, tables_dir: str, spans: Sequence[tuple[date, date]] | None = None,
+                              summaries_dir: str | None = None) -> DataFrame:
+    """(span_start, span_end, accounts): estimated distinct accounts of spans of days, both ends included.
+
+    One small summary a day is written first, to the new folder
+    ``summaries_dir`` if given; spans are answered from those alone. By default they are all calendar
+    weeks and months with a post.
+    """
+    out = summaries_dir or new_run_dir(spark, "daily-accounts")
+    approx.daily_account_sketches(posts_of(spark, tables_dir)).write.parquet(out)
+    sketches = spark.read.parquet(out)
+    asked = approx.calendar_spans(sketches) if spans is None else spark.createDataFrame(list(spans), "span_start date, span_end date")
+    return approx.distinct_accounts_by_span(sketches, asked)

@@ -113,6 +113,11 @@ def weighted_hashtag_cooccurrence(spark: SparkSession, tables_dir: str, min_coun
     return H.weighted_cooccurrence(posts, popular_hashtags(spark, tables_dir, min_count))
 
 
+def daily_hashtag_pairs(spark: SparkSession, tables_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """(day, tag_a, tag_b, posts): rows of each UTC day sharing two different popular cleaned tags."""
+    return H.daily_hashtag_pairs(posts_of(spark, tables_dir), popular_hashtags(spark, tables_dir, min_count))
+
+
 def hashtag_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(day, tag, n): cleaned occurrences per UTC date."""
     return H.hashtag_daily_counts(posts_of(spark, tables_dir))

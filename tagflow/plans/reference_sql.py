@@ -401,6 +401,14 @@ def hashtag_sql(min_count: int = _MIN_COUNT, k: int = 500, chart_k: int = 50, so
         "posts_hashtag_report": posts_report,
         "hashtag_degrees": degrees,
         "tag_degree_histogram": f"SELECT degree, count(*) AS tags FROM ({degrees}) GROUP BY degree",
+        "daily_hashtag_pairs": f"""
+            WITH held AS (
+              SELECT DISTINCT rid, day, tag FROM (
+                SELECT row_number() OVER () AS rid, CAST(created_ts AS DATE) AS day, unnest({_CLEAN}) AS tag
+                FROM {_POSTS_TS} WHERE created_ts IS NOT NULL)
+              WHERE tag IN (SELECT tag FROM ({popular})))
+            SELECT a.day, a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+            FROM held a JOIN held b ON a.rid = b.rid AND a.tag < b.tag GROUP BY 1, 2, 3""",
         "weighted_hashtag_cooccurrence": f"""
             WITH rows AS (SELECT row_number() OVER () AS rid, {_CLEAN} AS tags FROM posts),
             occ AS (SELECT DISTINCT rid, unnest(tags) AS tag FROM rows),
@@ -473,6 +481,7 @@ POSTS_HASHTAG_REPORT = _HASHTAGS["posts_hashtag_report"]
 HASHTAG_DEGREES = _HASHTAGS["hashtag_degrees"]
 TAG_DEGREE_HISTOGRAM = _HASHTAGS["tag_degree_histogram"]
 WEIGHTED_HASHTAG_COOCCURRENCE = _HASHTAGS["weighted_hashtag_cooccurrence"]
+DAILY_HASHTAG_PAIRS = _HASHTAGS["daily_hashtag_pairs"]
 HASHTAG_REPORT = _HASHTAGS["hashtag_report"]
 HASHTAG_REPORT_CLEAN_EDGES = _HASHTAGS["hashtag_report_clean_edges"]
 HASHTAG_REPORT_WITHOUT_SELF = _HASHTAGS["hashtag_report_without_self"]
@@ -490,3 +499,79 @@ INGESTED_POST_LINES = (
     "SELECT source_file, line_no, status_id, screen_name, created_ts, text, verified, followers_count "
     f"FROM ({POSTS_FROM_JSON_LINES})"
 )
+
+# Replies, timelines and directed graphs of accounts ---------------------------------
+
+# A creation time with a time of day.
+_MOMENT = f"(CASE WHEN length({_S}) > 10 THEN {_CREATED_TS} END)"
+
+ACCOUNT_REPLY_COUNTS = f"""
+SELECT p.screen_name, CAST(r.created_ts AS DATE) AS day, count(DISTINCT r.status_id) AS replies
+FROM {_POSTS_TS} r JOIN posts p ON r.reply_to_status_id = p.status_id
+WHERE p.screen_name IS NOT NULL AND r.created_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+# Walks down from the roots, so replies in a circle are never reached.
+CONVERSATION_THREADS = """
+WITH RECURSIVE parents AS (
+  SELECT status_id AS id, min(reply_to_status_id) AS parent FROM posts WHERE reply_to_status_id IS NOT NULL GROUP BY 1),
+walk AS (
+  SELECT DISTINCT parent AS id, parent AS root, 0 AS steps FROM parents WHERE parent NOT IN (SELECT id FROM parents)
+  UNION ALL SELECT p.id, w.root, w.steps + 1 FROM parents p JOIN walk w ON p.parent = w.id)
+SELECT root AS root_status_id, count(DISTINCT posts.status_id) AS posts, count(DISTINCT posts.screen_name) AS accounts,
+  CAST(max(steps) AS INTEGER) AS depth
+FROM walk LEFT JOIN posts ON posts.status_id = walk.id GROUP BY root
+"""
+
+POSTING_SESSIONS = f"""
+WITH timed AS (SELECT screen_name, status_id, {_MOMENT} AS ts FROM posts WHERE screen_name IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY screen_name ORDER BY ts) > INTERVAL 30 MINUTE, true) AS starts
+  FROM timed WHERE ts IS NOT NULL),
+numbered AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY screen_name ORDER BY ts) AS session FROM marked)
+SELECT screen_name, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT status_id) AS posts
+FROM numbered GROUP BY screen_name, session
+"""
+
+FOLLOWERS_AT_POST = f"""
+WITH rows AS (SELECT status_id, screen_name, created_ts, followers_count FROM {_POSTS_TS}),
+readings AS (
+  SELECT screen_name, created_ts, max(followers_count) AS followers FROM rows
+  WHERE screen_name IS NOT NULL AND created_ts IS NOT NULL AND followers_count IS NOT NULL GROUP BY 1, 2),
+latest AS (
+  SELECT r.screen_name, r.created_ts, max(e.created_ts) AS read_at FROM (SELECT DISTINCT screen_name, created_ts FROM rows) r
+  JOIN readings e ON e.screen_name = r.screen_name AND e.created_ts < r.created_ts GROUP BY 1, 2)
+SELECT status_id, rows.screen_name, rows.created_ts, latest.read_at, readings.followers AS followers_before
+FROM rows LEFT JOIN latest ON latest.screen_name = rows.screen_name AND latest.created_ts = rows.created_ts
+LEFT JOIN readings ON readings.screen_name = latest.screen_name AND readings.created_ts = latest.read_at
+"""
+
+COORDINATED_ACCOUNTS = f"""
+WITH uses AS (SELECT DISTINCT screen_name, ts, unnest(tags) AS tag FROM (
+  SELECT screen_name, {_MOMENT} AS ts, {_CLEAN} AS tags FROM posts WHERE screen_name IS NOT NULL) WHERE ts IS NOT NULL),
+met AS (
+  SELECT DISTINCT least(a.screen_name, b.screen_name) AS account_a, greatest(a.screen_name, b.screen_name) AS account_b,
+    a.tag, CAST(a.ts AS DATE) AS day
+  FROM uses a JOIN uses b ON a.tag = b.tag AND b.ts >= a.ts AND b.ts <= a.ts + INTERVAL 60 SECOND AND a.screen_name <> b.screen_name)
+SELECT account_a, account_b, count(*) AS meetings, count(DISTINCT tag) AS tags FROM met GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+REPLY_DELAYS = f"""
+WITH rows AS (
+  SELECT status_id, reply_to_status_id, ts FROM (SELECT *, {_MOMENT} AS ts FROM posts)
+  WHERE ts <= ingested_at AND ingested_at <= ts + INTERVAL 21 DAY)
+SELECT DISTINCT r.status_id AS reply_id, p.status_id AS post_id, r.ts AS replied_at, p.ts AS posted_at,
+  CAST(floor(epoch_us(r.ts - p.ts) / 1000000) AS BIGINT) AS delay_seconds
+FROM rows r JOIN rows p ON r.reply_to_status_id = p.status_id AND r.ts >= p.ts AND r.ts <= p.ts + INTERVAL 7 DAY
+"""
+
+# Pairs of accounts that reach each other, from all that reach one another.
+MENTION_CIRCLES = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT src, dst FROM (
+    SELECT screen_name AS src, unnest(regexp_extract_all(' ' || text, '(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 1)) AS dst FROM posts)
+  WHERE src <> dst),
+reach AS (SELECT src, dst FROM links UNION SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src),
+shared AS (SELECT a.src, a.dst FROM reach a JOIN reach b ON a.src = b.dst AND a.dst = b.src)
+SELECT src AS screen_name, min(dst) AS circle, count(*) AS size FROM shared GROUP BY src HAVING count(*) > 1
+"""

@@ -73,4 +73,4 @@ def write_single_csv(
     whose size is bounded (a top-k, a day series). The caller opts into
     ``mode='overwrite'`` to replace what the folder held before.
     """
-    df.orderBy(*order_by).coalesce(1).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    df.repartition(1).sortWithinPartitions(*order_by).write.mode(mode).options(**WRITE_OPTIONS).csv(path)

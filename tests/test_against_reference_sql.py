@@ -16,6 +16,7 @@ from tagflow.plans import line_jobs as L
 from tagflow.plans import quality_jobs as Q
 from tagflow.plans import reference_sql as R
 from tagflow.plans import trend_jobs as T
+from tagflow.streaming import jobs as S
 
 from conftest import assert_same_rows, data_dir, duckdb_views
 
@@ -54,6 +55,13 @@ PLAIN = {
     "gainer_activity_flags": (A.gainer_activity_flags, R.GAINER_ACTIVITY_FLAGS),
     "follower_growth_report": (A.follower_growth_report, R.FOLLOWER_GROWTH_REPORT),
     "single_file_report_write": (A.single_file_report_write, R.FOLLOWER_GROWTH_REPORT),
+    "account_reply_counts": (A.account_reply_counts, R.ACCOUNT_REPLY_COUNTS),
+    "conversation_threads": (A.conversation_threads, R.CONVERSATION_THREADS),
+    "posting_sessions": (A.posting_sessions, R.POSTING_SESSIONS),
+    "followers_at_post": (A.followers_at_post, R.FOLLOWERS_AT_POST),
+    "coordinated_accounts": (A.coordinated_accounts, R.COORDINATED_ACCOUNTS),
+    "mention_circles": (A.mention_circles, R.MENTION_CIRCLES),
+    "reply_delays": (S.streaming_reply_delays, R.REPLY_DELAYS),
     "posts_mentioning": (T.posts_mentioning, R.POSTS_MENTIONING),
     "posts_in_country": (T.posts_in_country, R.POSTS_IN_COUNTRY),
     "daily_distinct_users": (T.daily_distinct_users, R.DAILY_DISTINCT_USERS),
@@ -79,6 +87,7 @@ THRESHOLDED = {
     "hashtag_degrees": H.hashtag_degrees,
     "tag_degree_histogram": H.tag_degree_histogram,
     "weighted_hashtag_cooccurrence": H.weighted_hashtag_cooccurrence,
+    "daily_hashtag_pairs": H.daily_hashtag_pairs,
     "hashtag_report": L.hashtag_report,
     "hashtag_report_clean_edges": L.hashtag_report_clean_edges,
     "hashtag_report_without_self": L.hashtag_report_without_self,
@@ -131,7 +140,5 @@ def test_hop_distance(spark, folder):
 def test_streaming_popular_hashtags_matches_batch(spark, folder):
     label, path, con = folder
     min_count = MIN[label]
-    from tagflow.streaming import jobs as S
-
     sql = R.hashtag_sql(min_count=min_count)["streaming_popular_hashtags"]
     assert_same_rows(S.streaming_popular_hashtags(spark, path, min_count=min_count), con.execute(sql).fetchall())
