@@ -11,30 +11,31 @@ it has words, however long the signature.
 Signatures are joined by bands. Within a bucket of one band every text is first
 compared with one text only, the first or last by id, which joins most copies
 by few pairs. An exact comparison of the two texts decides, and connected texts
-form a group. Where a bucket then still holds several groups, the signatures of
-all its texts are compared, block by block inside tasks, and pairs from two
-groups that may be alike are compared exactly as well.
+form a group. Where a bucket then still holds several groups, all its texts of
+different groups are compared exactly, block by block inside tasks. A task joins
+groups as it finds links, so it gives back fewer links than it has texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.llm.words import Words, mix, slices, windows, words_of
+from tagflow.llm.words import SLICE_BYTES, Words, mix, slices, windows, words_of
 from tagflow.operators.components import connected_components
 from tagflow.session import stored
 
 SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 5
-#: Texts of one bucket that a task compares with each other or with as many others.
-BLOCK = 1024
+#: Shingles of one bucket's texts that a task compares with each other or with as many others.
+BLOCK = 1 << 19
+#: Bytes of text that cost as much memory as the darts of a text without words.
+DARTS_BYTES = 6000
 _U = np.uint64
 _NONE = np.iinfo(np.uint64).max
 #: P(at most i darts) in a region of unit area, as a share of the 64-bit range.
@@ -110,17 +111,17 @@ def similarity(a: pa.Array, b: pa.Array, size: int = SHINGLE) -> np.ndarray:
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """(doc_id, a, b, bands, sketch): ``a`` and ``b`` together identify the text's
+    """(doc_id, a, b, bands, shingles): ``a`` and ``b`` together identify the text's
     words, letter case of A-Z aside; ``bands`` hash the signature band by band, and
-    ``sketch`` has a byte of every coordinate. A text without words has nulls in
-    the first three."""
+    ``shingles`` counts the runs of words. A text without words has nulls in the first three."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES // 2, each=DARTS_BYTES):
                 words = words_of(part.column("text"), lower=True)
                 count = words.counts()
-                sets = signatures(words.n, *weighed(*shingles(words)))
+                text, run_code = shingles(words)
+                sets = signatures(words.n, *weighed(text, run_code))
                 code = np.full((words.n, BANDS), np.arange(1, BANDS + 1), _U)
                 for i in range(ROWS):
                     code = mix(code + sets[:, i::ROWS])
@@ -132,11 +133,11 @@ def signed(docs: DataFrame) -> DataFrame:
                     ids.append(pa.array((running[end] - running[end - count]).view(np.int64), mask=count == 0))
                 offsets = pa.array(np.arange(words.n + 1) * BANDS, pa.int32(), mask=np.append(count == 0, False))
                 bands = pa.ListArray.from_arrays(offsets, pa.array(code.ravel().view(np.int64)))
-                sketch = pa.array([row.tobytes() for row in sets.astype(np.uint8)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *ids, bands, sketch], names=["doc_id", "a", "b", "bands", "sketch"])
+                runs = pa.array(np.bincount(text, minlength=words.n))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *ids, bands, runs], names=["doc_id", "a", "b", "bands", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, a long, b long, bands array<long>, sketch binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, a long, b long, bands array<long>, shingles long")
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
@@ -157,60 +158,115 @@ def candidate_pairs(texts: DataFrame, buckets: DataFrame) -> DataFrame:
     return met.select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high")).distinct()
 
 
-def fewest_agreements(threshold: float, size: int = BANDS * ROWS) -> int:
-    """The coordinates in which signatures of texts ``threshold`` alike agree at least, but for one pair in a million."""
-    below = 0.0
-    for n in range(size + 1):
-        below += comb(size, n) * threshold**n * (1 - threshold) ** (size - n)
-        if below > 1e-6:
-            return n
-    return size
+def elements(docs: DataFrame) -> DataFrame:
+    """(doc_id, elements): the shingles of each text as distinct integers, a repeated one with its number.
+
+    The similarity of two texts is then that of two plain sets.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = words_of(part.column("text"), lower=True)
+                text, code = shingles(words)
+                order = np.lexsort((code, text))
+                text, code = text[order], code[order]
+                new = np.append(True, (text[1:] != text[:-1]) | (code[1:] != code[:-1]))[: len(text)]
+                place = np.arange(len(text))
+                number = place - np.maximum.accumulate(np.where(new, place, 0))
+                ends = np.append(0, np.cumsum(np.bincount(text, minlength=words.n)))
+                found = mix(code + number.astype(_U) * _U(0x9E3779B97F4A7C15))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.view(np.int64)))],
+                    names=["doc_id", "elements"],
+                )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, elements array<long>")
 
 
-def unsettled_pairs(texts: DataFrame, buckets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct (low, high) ids of texts of two groups that share a band and may be ``threshold`` alike.
+def joining_links(scope: np.ndarray, group: np.ndarray, size: np.ndarray, code: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links between sets of one ``scope`` that are at least ``threshold`` alike and join two groups.
 
-    ``texts`` has (id, bands, sketch, component). A large bucket is dealt over
-    blocks, and every pair of blocks is compared on its own; small buckets share
-    a task.
+    ``size`` counts each set's elements, which follow each other in ``code``. Each
+    set meets the sets that share an element with it. Those of a scope's largest
+    group are met by the others only.
+    """
+    of_group, times = np.unique(mix(scope.view(_U) ^ mix(group.view(_U))), return_inverse=True, return_counts=True)[1:]
+    order = np.lexsort((of_group, -times[of_group], scope))
+    largest = order[np.append(True, scope[order[1:]] != scope[order[:-1]])[: len(order)]]
+    others = np.flatnonzero(~np.isin(of_group, of_group[largest]))
+    owner = np.repeat(np.arange(len(size)), size)
+    key = mix(code.view(_U) ^ mix(scope[owner].view(_U)))
+    order = np.argsort(key, kind="stable")
+    key, holder = key[order], owner[order]
+    new = np.append(True, key[1:] != key[:-1])[: len(key)]
+    first = np.flatnonzero(new)
+    run = np.empty(len(key), np.int64)
+    run[order] = np.cumsum(new) - 1  # which run of equal elements each element is in
+    stop = np.append(first[1:], len(key))
+    group, begin, links = group.copy(), np.append(0, np.cumsum(size)), []
+    for i in others.tolist():
+        own = run[begin[i] : begin[i + 1]]
+        count = stop[own] - first[own]
+        own, count = own[count > 1], count[count > 1]
+        if not len(own):
+            continue
+        at = np.arange(count.sum()) + np.repeat(first[own] - (np.cumsum(count) - count), count)
+        both = np.bincount(holder[at], minlength=len(size))
+        near = np.flatnonzero(both >= threshold * (size[i] + size - both))
+        for j in near[(group[near] != group[i]) & (both[near] > 0)].tolist():
+            if group[j] != group[i]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def unsettled_links(texts: DataFrame, buckets: DataFrame, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """(low, high) ids of texts at least ``threshold`` alike that share a band and join two groups.
+
+    ``texts`` has (id, bands, shingles, component). In each bucket that holds several
+    groups, a group of many shingles is dealt over blocks of its own and the small groups
+    over blocks of theirs; every pair of blocks that may hold two groups is compared by itself.
     """
-    least = fewest_agreements(threshold)
-    rows = texts.select("id", F.xxhash64("component").alias("component"), F.explode("bands").alias("bucket"))
+    rows = texts.select("id", "component", F.col("shingles").alias("size"), F.explode("bands").alias("bucket"))
     # A bucket of two has been compared already.
-    crowded = rows.join(buckets.where("size > 2").select("bucket", "size"), "bucket")
-    mixed = stored(
-        crowded.groupBy("bucket", "size").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one < two")
-        .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), "size"),
-        "mixed-buckets",
-    )
-    tasks = (mixed.agg(F.sum("size")).first()[0] or 0) // BLOCK + 1
-    members = (
-        texts.select("id", F.xxhash64("component").alias("component"), "sketch", F.explode("bands").alias("bucket"))
-        .join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    )
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "component", "sketch", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(tasks))).alias("task"),
-    )
+    crowded = rows.join(buckets.where("size > 2").select("bucket"), "bucket")
+    parts = crowded.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
+    whole = Window.partitionBy("bucket")
+    large = F.col("size") > BLOCK
+    parts = parts.withColumns({"groups": F.count(F.lit(1)).over(whole), "small": F.sum(F.when(~large, F.col("size")).otherwise(0)).over(whole)})
+    parts = stored(parts.where("groups > 1").select(
+        "bucket", "component", F.when(large, F.col("component")).alias("alone"),
+        F.ceil(F.when(large, F.col("size")).otherwise(F.col("small")) / BLOCK).cast("int").alias("blocks"), "size",
+    ), "mixed-buckets")
+    label = F.struct("alone", F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int").alias("block"))
+    members = stored(crowded.select("id", "bucket", "component").join(parts.drop("size"), ["bucket", "component"]).select(
+        "id", "bucket", F.xxhash64("component").alias("group"), label.alias("label")
+    ), "members")
+    labels = members.select("bucket", "label").distinct()
+    pairs = labels.join(labels.withColumnRenamed("label", "other"), "bucket").where("label <= other")
+    pairs = pairs.where(F.coalesce(F.col("label.alone") != F.col("other.alone"), F.lit(True)))
+    tasks = (parts.agg(F.sum("size")).first()[0] or 0) // BLOCK + 1
+    # Small buckets share a task.
+    alone = F.count(F.lit(1)).over(whole) > 1
+    pairs = pairs.withColumn("task", F.when(alone, F.xxhash64("bucket", "label", "other")).otherwise(F.pmod("bucket", F.lit(tasks))))
+    sides = pairs.select("bucket", "task", F.explode(F.array_distinct(F.array("label", "other"))).alias("label"))
+    ids = members.select(F.col("id").alias("doc_id")).distinct()
+    found = stored(elements(docs.join(ids, "doc_id", "left_semi")), "elements").withColumnRenamed("doc_id", "id")
+    tiles = members.join(sides, ["bucket", "label"]).select("id", "bucket", "group", "task").join(found, "id")
 
     def compare(tile: pa.Table) -> pa.Table:
-        order = np.argsort(tile.column("bucket").to_numpy(), kind="stable")
-        bucket, group, block, low, high = (tile.column(x).to_numpy()[order] for x in ("bucket", "component", "block", "low", "high"))
-        sketch = np.frombuffer(b"".join(tile.column("sketch").to_pylist()), np.uint8).reshape(len(order), -1)[order]
-        found = [np.empty((2, 0), np.int64)]
-        for step in range(1, len(order)):
-            i = np.flatnonzero(bucket[step:] == bucket[:-step])
-            if not len(i):
-                break
-            i = i[(group[i] != group[i + step]) & ((block[i] != block[i + step]) | (low[i] == high[i]))]
-            i = i[(sketch[i] == sketch[i + step]).sum(axis=1) >= least]
-            found.append(np.stack((i, i + step)))
-        ends = order[np.concatenate(found, axis=1)]
-        return pa.table({name: tile.column("id").take(pa.array(at)) for name, at in zip(("one", "two"), ends)})
+        sets = tile.column("elements").combine_chunks()
+        size, code = np.diff(sets.offsets.to_numpy()).astype(np.int64), sets.flatten().to_numpy()
+        # A task may hold several buckets; a link found in one joins the groups in all.
+        links = joining_links(tile.column("bucket").to_numpy(), tile.column("group").to_numpy(), size, code, threshold)
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({name: tile.column("id").take(pa.array(ends[:, k])) for k, name in enumerate(("one", "two"))})
 
     kind = texts.schema["id"].dataType.simpleString()
-    pairs = tiles.groupBy("task", "low", "high").applyInArrow(compare, f"one {kind}, two {kind}")
-    return pairs.select(F.least("one", "two").alias("low"), F.greatest("one", "two").alias("high")).distinct()
+    links = tiles.groupBy("task").applyInArrow(compare, f"one {kind}, two {kind}")
+    return links.select(F.least("one", "two").alias("low"), F.greatest("one", "two").alias("high")).distinct()
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -241,7 +297,7 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     is in a group of its own.
     """
     ids = stored(signed(docs), "signatures")
-    first = [F.min_by(x, "doc_id").alias(x) for x in ("bands", "sketch")]
+    first = [F.min_by(x, "doc_id").alias(x) for x in ("bands", "shingles")]
     texts = stored(ids.where("a is not null").groupBy("a", "b").agg(F.min("doc_id").alias("id"), *first), "texts")
     buckets = stored(shared_buckets(texts), "buckets")
 
@@ -251,9 +307,9 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
     links = stored(similar_pairs(stored(candidate_pairs(texts, buckets), "pairs"), docs, threshold), "links")
     groups = grouped(links)
-    pairs = stored(unsettled_pairs(groups, buckets, threshold), "pairs")
-    if not pairs.isEmpty():
-        groups = grouped(links.unionByName(similar_pairs(pairs, docs, threshold)))
+    more = stored(unsettled_links(groups, buckets, docs, threshold), "links")
+    if not more.isEmpty():
+        groups = grouped(links.unionByName(more))
     named = groups.select("a", "b", F.col("component").alias("group_id"))
     found = ids.select("doc_id", "a", "b").join(named, ["a", "b"], "left")
     return found.select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id")).withColumn(

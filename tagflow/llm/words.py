@@ -69,11 +69,12 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
-def slices(batch: pa.RecordBatch, columns: tuple[str, ...] = ("text",), size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, columns: tuple[str, ...] = ("text",), size: int = SLICE_BYTES, each: int = 0) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows of about ``size`` bytes of text, so that a batch of
     long texts needs no more memory at once than one of short texts. A longer
-    text comes alone and whole."""
-    at = sum(raw_bytes(batch.column(c))[1] for c in columns)
+    text comes alone and whole. Work that costs memory for every row, however
+    short, counts ``each`` bytes for it."""
+    at = sum(raw_bytes(batch.column(c))[1] for c in columns) + each * np.arange(batch.num_rows + 1)
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(at, at[start] + size, "right")) - 1)

@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tagflow.llm import licences, mixing_model, near_copies, packing, page_text, piece_encoding, quality_rules
 from tagflow.llm import quoted_replies, secret_scan, similar_vectors
+from tagflow.llm.words import slices
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of tokenizers")
@@ -111,7 +112,7 @@ def test_near_copies_match_comparing_all_pairs(spark):
 
 
 def test_near_copies_are_found_among_texts_of_one_template(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "BLOCK", 64)
+    monkeypatch.setattr(near_copies, "BLOCK", 64 * 300)
     texts = []
     # Four words of 304 are a text's own, one of them shared with its copy: copies are 0.82 alike, all others 0.79 at most.
     for a in range(13):
@@ -131,6 +132,29 @@ def test_near_copies_are_found_among_texts_of_one_template(spark, monkeypatch):
     assert len(set(group)) == 78 and got == dict(enumerate(group))
 
 
+def test_texts_just_too_different_pass_on_no_pairs(spark):
+    texts = []
+    for i in range(400):  # any two differ in 2 * 16 of 300 runs and more: 0.79 alike
+        words = [f"word{k}" for k in range(300)]
+        for k in range(7):
+            words[10 + 40 * k] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    docs = docs_df(spark, texts)
+    ids = near_copies.signed(docs).withColumnRenamed("doc_id", "id")
+    buckets = near_copies.shared_buckets(ids)
+    assert buckets.agg({"size": "max"}).first()[0] > 100
+    assert near_copies.unsettled_links(ids.withColumn("component", F.col("id")), buckets, docs).count() == 0
+    # With a lower threshold they are one group, and each of a few tasks joins it by fewer links than it has texts.
+    links = near_copies.unsettled_links(ids.withColumn("component", F.col("id")), buckets, docs, 0.7).count()
+    assert 399 <= links <= 4 * 399
+
+
+def test_slices_bound_rows_as_well_as_bytes():
+    batch = pa.RecordBatch.from_pydict({"text": ["short"] * 10_000})
+    assert max(s.num_rows for s in slices(batch, each=near_copies.DARTS_BYTES)) < 1000
+    assert sum(s.num_rows for s in slices(batch, each=near_copies.DARTS_BYTES)) == 10_000
+
+
 def test_secret_spans_and_mask(spark):
     key = "0123456789abcdef01234567"
     texts = [None, "", f"é😀 token = {key} x", "token=token:abcdefgh", "API_KEY: 'short' passwd=longenough", f"AKIA{'A' * 16} {key[:-1]}",
