@@ -103,7 +103,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
 
         tokenizer, part, before = _worker_tokenizer(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, size=1 << 20):
                 ids, size = tokenizer.encode(rows.column("text"))
                 ids = np.insert(ids, np.cumsum(size), end_id).astype(np.int32)
                 ends = np.append(0, np.cumsum(size + 1))
