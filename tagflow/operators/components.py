@@ -1,11 +1,11 @@
 """Connected components of a graph of any size, from its edges.
 
-Each round contracts the graph: every vertex joins the neighbour that comes
-first in some order, and the edges between the merged groups form the next
-round's smaller graph. Every other round takes a new pseudo-random order, so
+Each round contracts the graph: every vertex joins the one that comes first in
+some order among those at most two edges away, and the edges between the merged
+groups form the next round's smaller graph. A star closes at once, whichever of
+its vertices comes first. Every other round takes a new pseudo-random order, so
 rounds grow with the logarithm of the graph's size, not with its longest path;
-the rounds between take the vertices' own order, which closes a star around
-its smallest vertex at once. Every round is written as a table
+the rounds between take the vertices' own order. Every round is written as a table
 in the shared job folder, so a lost executor costs at most one round and a
 vertex with very many edges is split by adaptive execution.
 """
@@ -33,13 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not left.isEmpty():
         both = left.union(left.select("dst", "src"))
-        if len(merges) % 2 == 0:
-            to = both.groupBy("src").agg(F.min("dst").alias("dst")).withColumn("to", F.least("src", "dst"))
-        else:
-            own, other = (F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst"))
-            first = both.groupBy("src").agg(F.min(other).alias("order"), F.min_by("dst", other).alias("dst"))
-            to = first.withColumn("to", F.when(own <= F.col("order"), F.col("src")).otherwise(F.col("dst")))
-        merge = stored(to.select(F.col("src").alias("v"), "to"), "merge")
+        salt = F.lit(len(merges))
+        order = lambda end: F.struct((F.xxhash64(end, salt) if len(merges) % 2 else F.lit(0)).alias("order"), F.col(end).alias("to"))
+        near = both.groupBy("src").agg(F.min(order("dst")).alias("first")).select(F.col("src").alias("dst"), F.least("first", order("src")).alias("first"))
+        merge = stored(both.join(near, "dst").groupBy(F.col("src").alias("v")).agg(F.min("first")["to"].alias("to")), "merge")
         ends = left
         for end in ("src", "dst"):
             ends = ends.join(merge.withColumnRenamed("v", end), end).drop(end).withColumnRenamed("to", end)
