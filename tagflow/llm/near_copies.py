@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.llm.words import SLICE_BYTES, Words, mix, slices, windows, words_of
@@ -233,24 +233,26 @@ def unsettled_links(texts: DataFrame, buckets: DataFrame, docs: DataFrame, thres
     # A bucket of two has been compared already.
     crowded = rows.join(buckets.where("size > 2").select("bucket"), "bucket")
     parts = crowded.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
-    whole = Window.partitionBy("bucket")
-    large = F.col("size") > BLOCK
-    parts = parts.withColumns({"groups": F.count(F.lit(1)).over(whole), "small": F.sum(F.when(~large, F.col("size")).otherwise(0)).over(whole)})
-    parts = stored(parts.where("groups > 1").select(
-        "bucket", "component", F.when(large, F.col("component")).alias("alone"),
-        F.ceil(F.when(large, F.col("size")).otherwise(F.col("small")) / BLOCK).cast("int").alias("blocks"), "size",
+    large, blocks = F.col("size") > BLOCK, lambda size: F.ceil(size / BLOCK).cast("int")
+    small = F.sum(F.when(~large, F.col("size")).otherwise(0))
+    sums = parts.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("groups"), small.alias("small"), (F.sum(F.when(large, blocks(F.col("size"))).otherwise(0)) + blocks(small) > 1).alias("several")
+    ).where("groups > 1")
+    parts = stored(parts.join(sums, "bucket").select(
+        "bucket", "component", F.when(large, F.col("component")).alias("alone"), blocks(F.when(large, F.col("size")).otherwise(F.col("small"))).alias("blocks"),
+        "several", "size",
     ), "mixed-buckets")
     label = F.struct("alone", F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int").alias("block"))
     members = stored(crowded.select("id", "bucket", "component").join(parts.drop("size"), ["bucket", "component"]).select(
-        "id", "bucket", F.xxhash64("component").alias("group"), label.alias("label")
+        "id", "bucket", F.xxhash64("component").alias("group"), label.alias("label"), "several"
     ), "members")
-    labels = members.select("bucket", "label").distinct()
-    pairs = labels.join(labels.withColumnRenamed("label", "other"), "bucket").where("label <= other")
+    labels = members.select("bucket", "label", "several").distinct()
+    pairs = labels.join(labels.select("bucket", F.col("label").alias("other")), "bucket").where("label <= other")
     pairs = pairs.where(F.coalesce(F.col("label.alone") != F.col("other.alone"), F.lit(True)))
     tasks = (parts.agg(F.sum("size")).first()[0] or 0) // BLOCK + 1
     # Small buckets share a task.
-    alone = F.count(F.lit(1)).over(whole) > 1
-    pairs = pairs.withColumn("task", F.when(alone, F.xxhash64("bucket", "label", "other")).otherwise(F.pmod("bucket", F.lit(tasks))))
+    task = F.when(F.col("several"), F.xxhash64("bucket", "label", "other")).otherwise(F.pmod("bucket", F.lit(tasks)))
+    pairs = pairs.withColumn("task", task)
     sides = pairs.select("bucket", "task", F.explode(F.array_distinct(F.array("label", "other"))).alias("label"))
     ids = members.select(F.col("id").alias("doc_id")).distinct()
     found = stored(elements(docs.join(ids, "doc_id", "left_semi")), "elements").withColumnRenamed("doc_id", "id")
@@ -301,15 +303,18 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     texts = stored(ids.where("a is not null").groupBy("a", "b").agg(F.min("doc_id").alias("id"), *first), "texts")
     buckets = stored(shared_buckets(texts), "buckets")
 
-    def grouped(links: DataFrame) -> DataFrame:
-        groups = connected_components(links.withColumnsRenamed({"low": "src", "high": "dst"})).withColumnRenamed("v", "id")
-        return stored(texts.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "groups")
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """``groups`` with those that ``links`` join named after the smallest id."""
+        names = groups.select("id", "component")
+        ends = links.join(names.toDF("low", "src"), "low").join(names.toDF("high", "dst"), "high").select("src", "dst")
+        new = connected_components(ends).toDF("component", "smallest")
+        return stored(groups.join(new, "component", "left").withColumn("component", F.coalesce("smallest", "component")).drop("smallest"), "groups")
 
-    links = stored(similar_pairs(stored(candidate_pairs(texts, buckets), "pairs"), docs, threshold), "links")
-    groups = grouped(links)
+    pairs = stored(candidate_pairs(texts, buckets), "pairs")
+    groups = joined(texts.withColumn("component", F.col("id")), similar_pairs(pairs, docs, threshold))
     more = stored(unsettled_links(groups, buckets, docs, threshold), "links")
     if not more.isEmpty():
-        groups = grouped(links.unionByName(more))
+        groups = joined(groups, more)
     named = groups.select("a", "b", F.col("component").alias("group_id"))
     found = ids.select("doc_id", "a", "b").join(named, ["a", "b"], "left")
     return found.select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id")).withColumn(
