@@ -92,4 +92,4 @@ def token_file_contents(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
     out = out_dir or new_run_dir(spark, "token-files")
     token_files.write(_table(spark, tables_dir, "documents"), out, file)
-    return token_files.read(spark, out).select("doc_id", "start", "n_tokens", token_files.ids_crc32().alias("ids_crc32"))
+    return token_files.read(spark, out).select("doc_id", "start", "n_tokens", token_files.ids_crc32("ids").alias("ids_crc32"))

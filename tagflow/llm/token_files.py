@@ -11,16 +11,16 @@ it, and one that selects counts alone never reads a token.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import LongType
 
 from tagflow.llm.packing import WordTokenizer
 from tagflow.llm.words import SPACE, Words, raw_bytes, slices, words_in
@@ -35,6 +35,11 @@ _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 
 
+# How byte-level tokenizers write bytes as characters: visible ones of Latin-1 as themselves, the others from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_WRITTEN = {b: 0x100 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+
+
 def white_space(data: np.ndarray) -> np.ndarray:
     """Which bytes of a UTF-8 text belong to white space, Unicode's included."""
     found = SPACE[data]
@@ -64,6 +69,18 @@ class ByteTokenizer(WordTokenizer):
         super().__init__(definition)
         self.added = []
 
+    def _tokenise(self, words: list[str]) -> list[list[int]]:
+        cut, tokens = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        found = []
+        for word in words:
+            letters = word[1:] if word[0] == " " else word
+            if letters.isalpha() and max(letters) < "\u0250":  # plain words need no cutting
+                parts = [word.encode().decode("latin-1").translate(_WRITTEN)]
+            else:
+                parts = [part for part, _ in cut(word)]
+            found.append([t.id for part in parts for t in tokens(part)])
+        return found
+
     def _words(self, data: np.ndarray, at: np.ndarray) -> tuple[Words, np.ndarray]:
         space = white_space(data)
         lead = (data & 0xC0) != 0x80  # the first byte of a character
@@ -138,11 +155,9 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(offsets, "part").select("doc_id", (F.col("_offset") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
-@F.pandas_udf(BinaryType())
-def _little_endian(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda x: np.asarray(x, "<u4").tobytes())
-
-
-def ids_crc32(ids: str = "ids"):
-    """The checksum of a list of token ids as little-endian unsigned 32-bit integers."""
-    return F.crc32(_little_endian(ids))
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """The checksum of each list of token ids as little-endian unsigned 32-bit integers."""
+    at = ids.offsets.to_numpy()
+    values = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<u4"))
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())], pa.int64())

@@ -54,7 +54,7 @@ def test_files_hold_documents_in_order(spark, scratch):
         assert r.start == place and r.n_tokens == len(r.ids)
         assert r.ids in texts_of[r.doc_id]
         place += r.n_tokens
-    crc = token_files.read(spark, path).select("ids", token_files.ids_crc32().alias("c")).collect()
+    crc = token_files.read(spark, path).select("ids", token_files.ids_crc32("ids").alias("c")).collect()
     assert all(r.c == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in crc)
 
 
