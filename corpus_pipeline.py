@@ -20,7 +20,8 @@ from tagflow.session import stored, table_path
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    kept = quality_rules.judged(docs, labels).where("kept").select("doc_id")
+    # Written first, so that its size is known before the texts are moved to meet it.
+    kept = stored(quality_rules.judged(docs, labels).where("kept").select("doc_id"), "good")
     return docs.join(kept, "doc_id", "left_semi")
 
 
