@@ -81,9 +81,13 @@ def topic_volume_forecast(posts: DataFrame, term: str, code: str | None, horizon
 
     Days run from the term's first use to the last day with any post, and one
     without the term counts 0. Fits are never below 0. A term that nobody uses
-    has no rows.
+    has no rows. Posts dated more than a day after they were collected are left
+    out, since one of them would add all the days up to its date.
     """
     spark = posts.sparkSession
+    if "ingested_at" in posts.columns:
+        ahead = F.unix_seconds(creation_time(posts)) - F.unix_seconds("ingested_at")
+        posts = posts.where(F.coalesce(ahead <= SECONDS_PER_DAY, F.lit(True)))
     epoch_day = lambda ts: F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("long")
     daily = daily_distinct_users(posts, term, code).where(F.col("day").isNotNull())
     daily = stored(daily.select(epoch_day("day").alias("t"), "users"), "topic-days")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
@@ -28,7 +30,8 @@ def test_tags_that_share_most_posts_are_closest(spark):
 def test_forecast_counts_absent_days_as_zero(spark):
     day = "2023-02-{:02}T23:30:00Z".format
     rows = [{"text": "#storm", "screen_name": f"u{i}", "created_at": day(d)} for d in (1, 2, 3, 5) for i in range(10 - d)]
-    posts = posts_df(spark, [*rows, {"text": "other", "created_at": day(20)}, {"text": "#storm", "created_at": "N/A"}])
+    rows += [{"text": "other", "created_at": day(20)}, {"text": "#storm", "created_at": "N/A"}, {"text": "#storm", "created_at": "2099-01-01T00:00:00Z"}]
+    posts = posts_df(spark, [{**r, "ingested_at": dt.datetime(2023, 2, 21)} for r in rows])
     got = M.topic_volume_forecast(posts, "#storm", None, horizon=5).orderBy("day").collect()
     assert [r.users for r in got] == [9, 8, 7, 0, 5] + [0] * 15 + [None] * 5
     assert [r.is_forecast for r in got] == [False] * 20 + [True] * 5 and all(r.fitted >= 0 for r in got)
