@@ -104,34 +104,53 @@ def _spread(values: DataFrame, links: DataFrame, combine: Callable[[str], Column
             return values
 
 
+def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(v, name) with a number for every vertex, busiest first, and the links between numbers.
+
+    Numbers compare and combine faster than names. A vertex is as busy as the
+    smaller of its numbers of links in and out.
+    """
+    ends = links.select(F.col("src").alias("name"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        links.select("dst", F.lit(0), F.lit(1))
+    )
+    busy = ends.groupBy("name").agg(F.least(F.sum("out"), F.sum("into")).alias("busy"))
+    order = [F.col("busy").desc(), F.col("name")]
+    ranked = busy.repartitionByRange(*order).sortWithinPartitions(*order)
+    names = stored(ranked.select(F.monotonically_increasing_id().alias("v"), "name"), "vertices")
+    for end in ("src", "dst"):
+        links = links.join(names.select(F.col("v").alias(f"{end}_v"), F.col("name").alias(end)), end)
+    return names, stored(links.select(F.col("src_v").alias("src"), F.col("dst_v").alias("dst")), "links")
+
+
 def circles(links: DataFrame) -> DataFrame:
     """(v, circle) of vertices of a directed graph (src, dst): all that share a circle with another one, and some alone in theirs.
 
     Two vertices share a circle when each reaches the other. ``circle`` is the
-    smallest of its vertices. Every vertex takes the smallest name that reaches it; those
-    that reach the vertex of that name in turn are its circle. Circles
-    found are taken out, as are links between vertices of different names, which no
+    smallest of its vertices. Every vertex takes the busiest one that reaches it; those
+    that reach that one in turn are its circle, so the first look finds the large circle that most
+    such graphs have. Circles
+    found are taken out, as are links between vertices that took different ones, which no
     circle crosses, and the rest goes on.
     """
     checkpoint_root(links.sparkSession)
+    names, left = _numbered(stored(_trimmed(_trimmed(links)), "links"))
     found: DataFrame | None = None
-    left = stored(_trimmed(_trimmed(links)), "links")
     while not left.isEmpty():
-        names = left.select(F.col("src").alias("v")).union(left.select("dst")).distinct()
-        first = _spread(names.select("v", F.col("v").alias("value")), left, F.min)
-        ends = lambda end: first.select(F.col("v").alias(end), F.col("value").alias(f"{end}_name"))
-        inside = stored(left.join(ends("src"), "src").join(ends("dst"), "dst").where("src_name = dst_name"), "links")
+        vertices = left.select(F.col("src").alias("v")).union(left.select("dst")).distinct()
+        first = _spread(vertices.select("v", F.col("v").alias("value")), left, F.min)
+        ends = lambda end: first.select(F.col("v").alias(end), F.col("value").alias(f"{end}_first"))
+        inside = stored(left.join(ends("src"), "src").join(ends("dst"), "dst").where("src_first = dst_first"), "links")
         back = inside.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         reached = _spread(first.select("v", (F.col("v") == F.col("value")).cast("int").alias("value")), back, F.max)
-        own = first.withColumnRenamed("value", "circle").join(reached.where("value = 1").select("v"), "v", "left_semi")
-        own = stored(own, "circles")
+        own = stored(first.join(reached.where("value = 1").select("v"), "v", "left_semi"), "circles")
         found = own if found is None else found.unionByName(own)
         gone = own.select("v")
         rest = inside.select("src", "dst").join(gone.withColumnRenamed("v", "src"), "src", "left_anti")
-        left = stored(_trimmed(rest.join(gone.withColumnRenamed("v", "dst"), "dst", "left_anti")), "links")
+        left = stored(_trimmed(_trimmed(rest.join(gone.withColumnRenamed("v", "dst"), "dst", "left_anti"))), "links")
     if found is None:
         return links.select(F.col("src").alias("v"), F.col("dst").alias("circle")).where(F.lit(False))
-    return found
+    named = stored(found.join(names, "v").select("value", F.col("name").alias("v")), "circles")
+    return named.join(named.groupBy("value").agg(F.min("v").alias("circle")), "value").select("v", "circle")
 
 
 def mention_circles(posts: DataFrame) -> DataFrame:
