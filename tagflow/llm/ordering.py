@@ -1,4 +1,4 @@
-"""Places of rows within ordered groups, for groups larger than one task can hold."""
+"""Places of rows within ordered groups and looks back along them, for groups larger than one task can hold."""
 
 from __future__ import annotations
 
@@ -27,3 +27,23 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     found = placed.join(runs, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_run")))
     index = F.col("_at") - F.col("_first") + F.col("_before")
     return found.select(*rows.columns, index.alias("index"), "size")
+
+
+def last_before(rows: DataFrame, group: str, order: list[str], value: str) -> DataFrame:
+    """``rows`` with ``last``, the nearest ``value`` that is not null among the earlier rows of the same group.
+
+    Rows are cut into ranges, so a group may span many tasks. Only a range's first and
+    last groups can go on in another one; the small table of what those pass on
+    has at most two rows a range.
+    """
+    placed = stored(rows.repartitionByRange(group, *order).withColumn("_run", F.spark_partition_id()), "placed")
+    earlier = Window.partitionBy(group, "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    near = placed.withColumn("_near", F.last(value, ignorenulls=True).over(earlier))
+    edges = placed.groupBy("_run").agg(F.array(F.min(group), F.max(group)).alias("_ends")).select(F.explode("_ends").alias(group)).distinct()
+    ends = (
+        placed.join(F.broadcast(edges), group).groupBy(group, "_run")
+        .agg(F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value")))).alias("_end"))
+    )
+    passed = F.last("_end._value", ignorenulls=True).over(Window.partitionBy(group).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1))
+    passed = stored(ends.select(group, "_run", passed.alias("_far")).where("_far is not null"), "passed")
+    return near.join(F.broadcast(passed), [group, "_run"], "left").select(*rows.columns, F.coalesce("_near", "_far").alias("last"))

@@ -1,12 +1,12 @@
 """Conversations from messages that quote what they answer.
 
 A line's quote level is its number of leading ``>`` marks. Lines of one level in
-a row form a passage, which is normalised and hashed. Quoted passages are joined
-to the messages that first wrote them, so each message finds what it replies to,
-and linked messages form a conversation in which quotes are no longer needed.
+a row form a passage, whose paragraphs and lines are normalised and hashed. Each
+quoted one is joined to the last message before that wrote it, so each message finds what it replies
+to, and linked messages form a conversation in which quotes are no longer needed.
 
-Everything here is DataFrame functions. A passage has one first writer, so the
-join gives one row for each quoted passage however often it was quoted or said.
+Everything here is DataFrame functions. A quoted paragraph or line has one last writer, so
+it gives one row however often it was quoted or said.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagflow.llm.ordering import last_before
 from tagflow.session import stored
 
 _MARKS = r"^(?:[ \t]*>)+"
@@ -63,28 +64,44 @@ def threads(replies: DataFrame) -> DataFrame:
     )
 
 
+def _answered(parts: DataFrame) -> DataFrame:
+    """(message_id, reply_to) of every message with a quote whose writer is found, from its passages."""
+    plain = lambda text: F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
+    units = lambda pattern, whole: F.transform(
+        F.split("text", pattern), lambda x: F.struct(F.lit(whole).alias("whole"), plain(x).alias("words"))
+    )
+    said = parts.where("scope is not null and sent is not null").select(
+        "scope", "message_id", "sent", "level", F.explode(F.concat(units(r"\n\s*\n", True), units(r"\n", False))).alias("unit")
+    ).where("unit.words != ''")
+    code = F.sha2(F.concat_ws("\n", F.col("scope").cast("string"), F.col("unit.whole").cast("string"), "unit.words"), 256)
+    # At one time, quotes come first, so that they meet only what was written earlier.
+    said = said.select(
+        code.alias("code"), "sent", (F.col("level") == 0).alias("own"), "message_id", "level",
+        F.col("unit.whole").alias("whole"), F.length("unit.words").alias("chars"),
+        F.when(F.col("level") == 0, F.struct("sent", "message_id")).alias("writer"),
+    ).distinct()
+    met = last_before(said, "code", ["sent", "own", "message_id", "level"], "writer").where("level > 0 and last is not null")
+    votes = met.groupBy("message_id", "level", "whole", "last").agg(F.sum("chars").alias("chars"))
+    best = F.max(F.struct((-F.col("level")).alias("near"), "whole", "chars", "last"))
+    return votes.groupBy("message_id").agg(best.alias("best")).select("message_id", F.col("best.last.message_id").alias("reply_to"))
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """(message_id, conversation_id, reply_to, sent, text) for every message.
 
     ``messages`` has message_id, sent (any ordered type), text and scope: the list,
     channel or subject within which replies quote each other. ``reply_to`` is
-    the message whose words are quoted at the lowest level that is found; of
-    several, the latest. ``conversation_id`` is the smallest message_id linked
+    the message whose words are quoted at the lowest level that is found. Whole paragraphs
+    decide before single lines, and the last message before the quote that wrote them is meant; where those are several,
+    the one with most characters quoted, then the latest. Without a scope or a time, a message
+    answers nobody. ``conversation_id`` is the smallest message_id linked
     over replies, and ordering a conversation by ``sent`` puts every message after
     the one it answers. ``text`` has no quotes. A null or empty text gives an
     empty one; rows that repeat a message_id count once.
     """
     messages = messages.select("scope", "message_id", "sent", "text").dropDuplicates(["message_id"])
     parts = stored(passages(messages), "passages")
-    hashed = parts.withColumn("paragraph", F.explode(F.split("text", r"\n\s*\n"))).withColumn(
-        "code", F.sha2(F.lower(F.trim(F.regexp_replace("paragraph", r"\s+", " "))), 256)
-    )
-    key = ["scope", "code"]
-    written = hashed.where("level = 0").groupBy(*key).agg(F.min(F.struct("sent", "message_id")).alias("first"))
-    quoted = hashed.where("level > 0").select(*key, "message_id", "sent", "level").distinct()
-    met = quoted.join(stored(written, "written"), key).where(F.col("first.sent") < F.col("sent"))
-    best = F.max(F.struct((-F.col("level")).alias("near"), "first.sent", F.col("first.message_id").alias("reply_to")))
-    replies = stored(met.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.reply_to"), "replies")
+    replies = stored(_answered(parts), "replies")
     runs = F.sort_array(F.collect_list(F.struct("run", "text")))
     own = parts.where("level = 0").groupBy("message_id").agg(
         F.array_join(F.transform(runs, lambda x: x["text"]), "\n").alias("text")

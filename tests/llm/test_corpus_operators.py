@@ -310,6 +310,67 @@ def test_conversations_from_quotes(spark):
                    "m4": ("m4", None, "Other list"), "m5": ("m5", None, "")}
 
 
+def replied_to(rows):
+    """The message that each one answers, found by comparing it with every earlier message."""
+    tidy = lambda text: " ".join(text.lower().split())
+    said = {}
+    for _, m, _, text in rows:
+        runs = []
+        for line in text.split("\n"):
+            marks = re.match(r"(?:[ \t]*>)*", line)[0]
+            level = marks.count(">")
+            if not runs or runs[-1][0] != level:
+                runs.append((level, []))
+            runs[-1][1].append(re.sub("^ ", "", line[len(marks):]) if marks else line)
+        said[m] = {(level, whole, tidy(unit)) for level, lines in runs for whole, pattern in ((True, r"\n\s*\n"), (False, r"\n"))
+                   for unit in re.split(pattern, "\n".join(lines).strip()) if unit.strip()}
+    found = {}
+    for scope, m, sent, _ in rows:
+        votes = collections.Counter()
+        for level, whole, words in said[m]:
+            writers = [(t, w) for s, w, t, _ in rows if s == scope and t < sent and (0, whole, words) in said[w]]
+            if level and writers:
+                votes[-level, whole, max(writers)] += len(words)
+        if votes:
+            (near, whole, _), _ = max(votes.items(), key=lambda v: v[0][:2])
+            found[m] = max((n, writer) for (a, b, writer), n in votes.items() if (a, b) == (near, whole))[1][1]
+    return found
+
+
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_quotes_lead_to_the_last_message_that_wrote_them(spark, partitions):
+    # Made-up messages of few phrases, so that most are said again and again.
+    rng = random.Random(partitions)
+    phrases = ["Yes", "Thanks", "On Monday", "See the plan\nIt is long", "No\n\nNever", "Who comes"]
+    rows = []
+    for i in range(150):
+        earlier = [r for r in rows[-30:] if r[3]]
+        text = "\n".join(rng.sample(phrases, rng.choice([1, 1, 2])))
+        if earlier and rng.random() < 0.7:
+            quoted = rng.choice(earlier)[3].split("\n")
+            text = "\n".join("> " + line for line in quoted[: rng.choice([1, 9])]) + "\n" + text
+        rows.append((rng.choice("sssst"), f"m{i:03d}", i // 2, text))
+    df = spark.createDataFrame(rows, "scope string, message_id string, sent int, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # ranges must part groups
+    try:
+        got = {r.message_id: r.reply_to for r in quoted_replies.conversations(df).collect() if r.reply_to}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) > 50 and got == replied_to(rows)
+
+
+def test_quotes_of_repeated_words_and_of_single_lines(spark):
+    rows = [("s", "a", 1, "Tea?"), ("s", "b", 2, "> Tea?\nYes"), ("s", "c", 3, "Cake?\nOr bread?"), ("s", "d", 4, "> Or bread?\nYes"),
+            ("s", "e", 5, "> Yes\nFine"), (None, "f", 6, "> Yes\nNo scope"), ("s", "g", None, "> Yes\nNo time")]
+    df = spark.createDataFrame(rows, "scope string, message_id string, sent int, text string")
+    got = {r.message_id: (r.reply_to, r.conversation_id) for r in quoted_replies.conversations(df).collect()}
+    assert got == {"a": (None, "a"), "b": ("a", "a"), "c": (None, "c"), "d": ("c", "c"), "e": ("d", "c"), "f": (None, "f"), "g": (None, "g")}
+    assert quoted_replies.conversations(df.limit(0)).count() == 0
+
+
 def test_threads_lead_to_their_smallest_message(spark):
     rng = random.Random(5)
     ids = [f"{i:03d}" for i in rng.sample(range(300), 120)]
