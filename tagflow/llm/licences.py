@@ -2,8 +2,8 @@
 
 A notice is compared with the wording of known licences by the cosine of their
 TF-IDF vectors, in which words that every licence uses weigh little and a name or
-a version much. In an ordinary file every line that speaks of a licence is a
-notice of its own; a licence file is one as a whole. A file without a notice has
+a version much. Every line and every paragraph that speaks of a licence is a
+notice of its own; a licence file is also one as a whole. A file without a notice has
 the licence of the nearest directory above it that holds a licence file.
 
 Everything here is DataFrame functions; the only thing broadcast is the short
@@ -19,55 +19,49 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.llm.licence_wordings import WORDINGS
+
 THRESHOLD = 0.6
-#: The usual short notice of each licence, under its SPDX name.
-WORDINGS = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-}
 _WORD = r"[a-z0-9][a-z0-9.+-]*[a-z0-9]|[a-z0-9]"
-_NOTICE = r"(?i)licen[cs]e"
-_LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([-.]\w+)?$"
+_NOTICE = r"(?i)licen[cs]e|\bcc0\b"
+#: A line without letters or digits, comment marks aside, parts paragraphs.
+_GAP = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+_LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicen[cs]e)([-.][\w.-]+)?$"
+
 
+def _weights(wordings: dict[str, list[str]]) -> tuple[list[tuple[str, int, str, float]], dict[str, float], float]:
+    """(licence, wording, word, weight of length-1 vectors), each known word's IDF, and that of an unknown word.
 
-def _weights(wordings: dict[str, str]) -> tuple[list[tuple[str, str, float]], dict[str, float], float]:
-    """(licence, word, weight of length-1 vectors), each known word's IDF, and that of an unknown word."""
-    counts = {name: Counter(re.findall(_WORD, text.lower())) for name, text in wordings.items()}
-    held = Counter(w for c in counts.values() for w in c)
-    idf = {w: math.log((1 + len(counts)) / n) for w, n in held.items()}
+    A word is as common as the number of licences that use it in any wording.
+    """
+    counts = {(name, i): Counter(re.findall(_WORD, text.lower())) for name, texts in wordings.items() for i, text in enumerate(texts)}
+    held = Counter(w for w, _ in {(w, name) for (name, _), own in counts.items() for w in own})
+    idf = {w: math.log((1 + len(wordings)) / n) for w, n in held.items()}
     rows = []
-    for name, own in counts.items():
+    for (name, i), own in counts.items():
         norm = math.sqrt(sum((n * idf[w]) ** 2 for w, n in own.items()))
-        rows += [(name, w, n * idf[w] / norm) for w, n in own.items()]
-    return rows, idf, math.log(1 + len(counts))
+        rows += [(name, i, w, n * idf[w] / norm) for w, n in own.items()]
+    return rows, idf, math.log(1 + len(wordings))
 
 
-def notices(files: DataFrame, wordings: dict[str, str] = WORDINGS, threshold: float = THRESHOLD) -> DataFrame:
+def notices(files: DataFrame, wordings: dict[str, list[str]] = WORDINGS, threshold: float = THRESHOLD) -> DataFrame:
     """(path, licence, similarity): the best known wording in each file that has one.
 
     Of equally similar licences, the first by name.
     """
     spark = files.sparkSession
     rows, idf, unknown = _weights(wordings)
-    known = F.broadcast(spark.createDataFrame(rows, "licence string, word string, weight double"))
+    known = F.broadcast(spark.createDataFrame(rows, "licence string, wording int, word string, weight double"))
     rare = F.broadcast(spark.createDataFrame(list(idf.items()), "word string, idf double"))
-    units = F.when(F.col("path").rlike(_LICENCE_FILE), F.array("text")).otherwise(F.split("text", "\n"))
-    spoken = F.filter(units, lambda line: line.rlike(_NOTICE))
-    lines = files.where(F.col("text").rlike(_NOTICE)).select("path", F.posexplode(spoken).alias("i", "line"))
-    words = lines.select("path", "i", F.explode(F.regexp_extract_all(F.lower("line"), F.lit(f"({_WORD})"), F.lit(1))).alias("word"))
+    is_licence = F.col("path").rlike(_LICENCE_FILE)
+    spoken = F.filter(F.array_union(F.split("text", "\n"), F.split("text", _GAP)), lambda part: part.rlike(_NOTICE))
+    units = F.when(is_licence, F.array_union(F.array("text"), spoken)).otherwise(spoken)
+    parts = files.where(F.col("text").rlike(_NOTICE) | (is_licence & F.col("text").isNotNull())).select("path", F.posexplode(units).alias("i", "part"))
+    words = parts.select("path", "i", F.explode(F.regexp_extract_all(F.lower("part"), F.lit(f"({_WORD})"), F.lit(1))).alias("word"))
     terms = words.groupBy("path", "i", "word").agg(F.count(F.lit(1)).alias("n")).join(rare, "word", "left")
     terms = terms.withColumn("w", F.col("n") * F.coalesce("idf", F.lit(unknown)))
     norm = terms.groupBy("path", "i").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    dot = terms.join(known, "word").groupBy("path", "i", "licence").agg(F.sum(F.col("w") * F.col("weight")).alias("dot"))
+    dot = terms.join(known, "word").groupBy("path", "i", "licence", "wording").agg(F.sum(F.col("w") * F.col("weight")).alias("dot"))
     alike = dot.join(norm, ["path", "i"]).select("path", "licence", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"))
     best = F.min(F.struct((-F.col("similarity")).alias("order"), "licence")).alias("best")
     return (

@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from itertools import combinations
 
 import numpy as np
@@ -24,6 +25,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tagflow.llm import licences, mixing_model, near_copies, packing, page_text, piece_encoding, quality_rules
 from tagflow.llm import quoted_replies, secret_scan, similar_vectors
+from tagflow.llm.licence_wordings import NOTICES, TEXTS, TITLES, WORDINGS
 from tagflow.llm.words import slices
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -394,6 +396,48 @@ def test_licences_by_notice_and_by_nearest_folder(spark):
                    "a/b/c/z.py": ("GPL-3.0", "a/b"), None: (None, None), "a/w.py": ("MIT", "")}
 
 
+def licence_by_cosine(path, text):
+    """The best wording of a file, from vectors over all words of all wordings and the text."""
+    tokens = lambda t: collections.Counter(re.findall(r"[a-z0-9][a-z0-9.+-]*[a-z0-9]|[a-z0-9]", t.lower()))
+    used = {name: set().union(*map(tokens, texts)) for name, texts in WORDINGS.items()}
+    idf = lambda w: math.log((1 + len(used)) / max(1, sum(w in own for own in used.values())))
+    vector = lambda t: {w: n * idf(w) for w, n in tokens(t).items()}
+    length = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    parts = [p for p in {*text.split("\n"), *re.split(r"\n(?:[\W_]*\n)+", text)} if re.search(r"licen[cs]e|\bcc0\b", p, re.I)]
+    if re.search("LICENSE$", path):
+        parts.append(text)
+    found = []
+    for a in map(vector, parts):
+        for name, texts in WORDINGS.items():
+            for b in map(vector, texts):
+                if any(w in b for w in a):
+                    found.append((-round(sum(x * b.get(w, 0) for w, x in a.items()) / length(a) / length(b), 6), name))
+    best = min(found, default=(0, None))
+    return (best[1], -best[0]) if -best[0] >= 0.6 else (None, None)
+
+
+def test_licence_texts_headers_and_identifiers(spark):
+    # Made-up holders and files; the wording is wrapped and commented as people do.
+    wrapped = lambda text, mark="": "\n".join(mark + line for line in textwrap.wrap(text, 70))
+    rows, wanted = [], {}
+    for name, text in TEXTS.items():
+        rows.append((f"{name}/LICENSE", f"Copyright (c) 2019-2024 Jo Example\n\n{wrapped(text)}\n"))
+    for name, (title, *_) in TITLES.items():
+        rows.append((f"{name}/long/LICENSE", f"{wrapped(title)}\n\n1. Definitions\n\nA work is anything that a contributor wrote.\n"))
+    for name, texts in NOTICES.items():
+        rows += [(f"{name}/{i}.py", f"#!/bin/sh\n#\n{wrapped(text, '# ')}\n#\ncode = 1\n") for i, text in enumerate(texts)]
+    rows += [(f"{name}/id.py", f"// SPDX-License-Identifier: {name}\nint x;") for name in WORDINGS]
+    wanted = {path: path.split("/")[0] for path, _ in rows}
+    rows += [("x.py", "a driving license and its fees"), ("y.py", "SPDX-License-Identifier: Unheard-1.0"), ("z/LICENSE", ""), ("w.py", None)]
+    df = spark.createDataFrame(rows, "path string, text string")
+    got = {r.path: (r.licence, r.similarity) for r in licences.notices(df).collect()}
+    assert {path: name for path, (name, _) in got.items()} == wanted
+    for path, text in rows[::3]:
+        name, similarity = licence_by_cosine(path, text or "")
+        assert got.get(path, (None, None)) == (name, pytest.approx(similarity, abs=1e-5) if name else None)
+    assert licences.licensed(df.limit(0)).count() == 0
+
+
 def test_empty_tables(spark):
     docs = docs_df(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")
