@@ -36,25 +36,26 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """The axes of the unit vectors, strongest first, as columns.
+def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The axes of the unit vectors of each length, strongest first, as columns.
 
     Only sums of products leave the tasks: dimension squared numbers each.
     """
 
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            if len(batch):
-                x = unit(np.stack(batch["embedding"].to_numpy()))
-                total = total + x.T @ x
-        if not np.isscalar(total):
-            yield pd.DataFrame({"i": np.arange(total.size), "x": total.ravel()})
+            for size, part in batch.groupby("size")["embedding"]:
+                x = unit(np.stack(part.to_numpy()))
+                totals[size] = totals.get(size, 0) + x.T @ x
+        for size, total in totals.items():
+            yield pd.DataFrame({"size": size, "i": np.arange(total.size), "x": total.ravel()})
 
-    sums = vectors.select("embedding").mapInPandas(products, "i long, x double").groupBy("i").agg(F.sum("x").alias("x"))
-    x = sums.orderBy("i").toPandas()["x"].to_numpy()
-    size = int(round(len(x) ** 0.5))
-    return np.linalg.eigh(x.reshape(size, size))[1][:, ::-1]
+    sums = vectors.select("size", "embedding").mapInPandas(products, "size int, i long, x double").groupBy("size", "i").agg(F.sum("x").alias("x"))
+    return {
+        size: np.linalg.eigh(x.to_numpy().reshape(size, size))[1][:, ::-1]
+        for size, x in sums.orderBy("size", "i").toPandas().groupby("size")["x"]
+    }
 
 
 def linked(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +100,7 @@ def near_vector_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> Data
     least ``threshold``; ``component_id`` is the smallest vec_id reachable over
     such links, and the vector with that id is kept. A vector that is null, empty,
     zero or holds a null, infinite or undefined component links with nothing, and
-    so does one without a label. All others of a label have one dimension.
+    so does one without a label. Vectors of different lengths are never compared.
     """
     usable = (
         F.col("label").isNotNull()
@@ -111,13 +112,14 @@ def near_vector_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> Data
     good = rows.where(usable)
     # Equal vectors are one from here on, counted as often as they occur.
     distinct = stored(
-        good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("times")), "vectors"
+        good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("times"))
+        .withColumn("size", F.size("embedding")), "vectors"
     )
     if distinct.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     axes = principal_axes(distinct)
-    sizes = distinct.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = distinct.join(sizes, "label").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    sizes = distinct.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    dealt = distinct.join(sizes, ["label", "size"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
@@ -127,7 +129,7 @@ def near_vector_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> Data
         times, ids = tile["times"].to_numpy(), tile["id"].to_numpy()
         first = np.flatnonzero(tile["block"] == tile["low"])
         second = np.flatnonzero(tile["block"] == tile["high"])
-        i, j = linked(x[first], x[second], axes, threshold)
+        i, j = linked(x[first], x[second], axes[x.shape[1]], threshold)
         i, j = first[i], second[j]
         if tile["low"].iat[0] == tile["high"].iat[0]:
             i, j = i[i < j], j[i < j]
@@ -137,8 +139,8 @@ def near_vector_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> Data
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
     links = stored(
-        tiles.select("label", "low", "high", "block", "id", "times", "embedding")
-        .groupBy("label", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}, links long"),
+        tiles.select("label", "size", "low", "high", "block", "id", "times", "embedding")
+        .groupBy("label", "size", "low", "high").applyInPandas(compare, f"src {kind}, dst {kind}, links long"),
         "links",
     )
     groups = connected_components(links).withColumnRenamed("v", "id")

@@ -303,6 +303,13 @@ def test_similar_vectors_match_comparing_all_pairs(spark):
     assert links and got == {i: (links[i], group[i]) for i, *_ in rows}
 
 
+def test_vectors_of_different_lengths_are_not_compared(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [1.0, 0.0, 0.0], 0), (4, [0.9, 0.0, 0.1], 0), (5, [1.0, 0.0, 0.0], 1), (6, [2.0], 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors.near_vector_groups(df).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+
+
 def test_conversations_from_quotes(spark):
     rows = [("s", "m1", 1, "Shall we meet?\nOn Monday?"), ("s", "m2", 2, "Ann wrote:\n> Shall we meet?\n> On  Monday?\n\nYes"),
             ("s", "m3", 3, ">> shall we meet?\n>> On Monday?\n> Yes\nGood"), ("t", "m4", 2, "> Yes\nOther list"), ("s", "m5", 5, None)]
