@@ -10,6 +10,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,18 +59,28 @@ def account_activity(posts: DataFrame) -> DataFrame:
     ).fillna(0.0, subset=["tags_per_post", "retweet_share", "link_share"])
 
 
-def account_activity_clusters(posts: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
+def account_activity_clusters(posts: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30,
+                              far: float = 6.0, habit: int = 10) -> DataFrame:
     """(user_id, screen_name, posts, tags_per_post, retweet_share, link_share,
     active_hours, active_days, cluster): k-means over standardised behaviour
-    features, so that accounts of like behaviour share one."""
+    features, so that accounts of like behaviour share one.
+
+    An account of at least ``habit`` posts that is more than ``far`` standard deviations from the mean in any
+    feature, such as a feed or a spammer, is kept out of the k clusters, which a few of
+    those would otherwise bend. Its cluster is k plus the place in
+    ACTIVITY_FEATURES, from 0, of the feature in which it is furthest out.
+    """
     features = account_activity(posts).persist(StorageLevel.MEMORY_AND_DISK)
     assembled = VectorAssembler(inputCols=ACTIVITY_FEATURES, outputCol="raw").transform(features)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
-    scaled = scaler.transform(assembled)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(scaled)
+    scaled = scaler.transform(assembled).withColumn("out", F.transform(vector_to_array("features"), F.abs))
+    furthest = F.array_max("out")
+    apart = (furthest > far) & (F.col("posts") >= habit)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="nearest").fit(scaled.where(~apart))
+    cluster = F.when(apart, k + F.array_position("out", furthest) - 1).otherwise(F.col("nearest"))
     out = model.transform(scaled).select(
         "user_id", "screen_name", "posts", "tags_per_post", "retweet_share", "link_share",
-        "active_hours", "active_days", F.col("cluster").cast("int"),
+        "active_hours", "active_days", cluster.cast("int").alias("cluster"),
     )
     return out
 

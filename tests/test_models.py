@@ -27,6 +27,18 @@ def test_tags_that_share_most_posts_are_closest(spark):
     assert M.hashtag_embeddings(posts, min_count=99).count() == 0
 
 
+def test_spam_and_feeds_do_not_share_a_cluster_with_people(spark):
+    # Made-up accounts: 120 people, half of whom only post links, one that writes many tags and one that posts all day.
+    rows = [{"user_id": u, "text": "http://x" if u % 2 else "hello #a", "created_at": f"2020-01-{d:02d}T{u % 24:02d}:00:00Z"}
+            for u in range(120) for d in range(1, 3 + u % 5)]
+    rows += [{"user_id": 500, "text": "#a #b #c #d #e #f #g #h #i #j #k", "created_at": f"2020-01-{d:02d}T05:00:00Z"} for d in range(1, 13)]
+    rows += [{"user_id": 600, "text": "news", "created_at": f"2020-01-{1 + i % 9:02d}T{i % 24:02d}:00:00Z"} for i in range(900)]
+    got = {r.user_id: r.cluster for r in M.account_activity_clusters(posts_df(spark, rows), k=2).collect()}
+    links, talk = {got[u] for u in range(1, 120, 2)}, {got[u] for u in range(0, 120, 2)}
+    assert len(got) == 122 and len(links) == len(talk) == 1 and links != talk and links | talk == {0, 1}
+    assert got[500] == 2 + M.ACTIVITY_FEATURES.index("tags_per_post") and got[600] > 2 and got[600] != got[500]
+
+
 def test_forecast_counts_absent_days_as_zero(spark):
     day = "2023-02-{:02}T23:30:00Z".format
     rows = [{"text": "#storm", "screen_name": f"u{i}", "created_at": day(d)} for d in (1, 2, 3, 5) for i in range(10 - d)]
