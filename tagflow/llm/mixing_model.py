@@ -47,7 +47,6 @@ PRIOR = 0.4
 STEPS = 24
 _PAD = max(ORDERS)
 _END, _SPACE = 0x0A, 0x20
-_WORD_END = 0
 
 
 class Stream(NamedTuple):
@@ -268,51 +267,50 @@ def _corpus_counts(docs: DataFrame, bits: tuple[int, ...]) -> np.ndarray:
     return counts.reshape(-1, 2)
 
 
-def _frequency_scores(docs: DataFrame) -> DataFrame:
-    """(doc_id, held_out, n_tokens, n_known, own_words, log_counts) for every document.
+def _word_sums(docs: DataFrame) -> DataFrame:
+    """(row, words, known, own_words, log_counts), summed over all documents with one ``row`` key.
 
     A task lists each word once with the documents that hold it, so a word in
-    every text costs one row per task. ``own_words`` credits each distinct
+    every text costs one row per slice. ``own_words`` credits each distinct
     training word to one document, for the size of the vocabulary.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, size=3 << 20):
                 words = words_of(part.column("text"), lower=True)
-                text = np.concatenate((words.text, np.arange(words.n)))
-                word = np.concatenate((words.hash, np.full(words.n, _WORD_END, _U)))
-                _, at, times = np.unique(mix(word ^ mix(text.astype(_U) + _U(1))), return_index=True, return_counts=True)
-                order = np.argsort(word[at], kind="stable")
-                text, word, times = text[at][order], word[at][order], times[order]
+                _, at, times = np.unique(mix(words.hash ^ mix(words.text.astype(_U) + _U(1))), return_index=True, return_counts=True)
+                order = np.argsort(words.hash[at], kind="stable")
+                text, word, times = words.text[at][order], words.hash[at][order], times[order]
+                if not len(word):
+                    continue
                 start = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
                 trained = np.add.reduceat(np.where(part.column("held_out").to_numpy(False)[text], 0, times), start)
                 offsets = pa.array(np.append(start, len(word)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(word[start].view(np.int64)), pa.array(trained, pa.int64()),
-                     pa.ListArray.from_arrays(offsets, part.column("doc_id").take(pa.array(text))),
+                     pa.ListArray.from_arrays(offsets, part.column("row").take(pa.array(text))),
                      pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32()))],
-                    names=["word", "trained", "docs", "times"],
+                    names=["word", "trained", "rows", "times"],
                 )
 
-    listed = docs.select("doc_id", "held_out", "text").mapInArrow(
-        index, f"word long, trained long, docs array<{kind}>, times array<int>"
+    listed = docs.select("row", "held_out", "text").mapInArrow(
+        index, "word long, trained long, rows array<long>, times array<int>"
     )
-    same = Window.partitionBy("word").orderBy(F.element_at("docs", 1))
+    same = Window.partitionBy("word").orderBy(F.element_at("rows", 1))
     everywhere = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = listed.select(
-        F.sum("trained").over(everywhere).alias("c"), (F.row_number().over(same) == 1).alias("first"), "docs", "times"
+        F.sum("trained").over(everywhere).alias("c"), (F.row_number().over(same) == 1).alias("first"), "rows", "times"
     )
     each = counted.select(
-        F.log10(F.col("c") + 0.1).alias("log_count"), (F.col("c") > 0).alias("known"), "first",
-        F.posexplode(F.arrays_zip("docs", "times")).alias("i", "use"),
+        F.log10(F.col("c") + 0.1).alias("log_count"), (F.col("c") > 0).alias("is_known"), "first",
+        F.posexplode(F.arrays_zip("rows", "times")).alias("i", "use"),
     )
     times = F.col("use.times").cast("long")
-    return each.groupBy(F.col("use.docs").alias("doc_id")).agg(
-        F.sum(times).alias("n_tokens"),
-        F.sum(F.when(F.col("known"), times).otherwise(0)).alias("n_known"),
-        F.count_if(F.col("known") & F.col("first") & (F.col("i") == 0)).alias("own_words"),
+    return each.groupBy(F.col("use.rows").alias("row")).agg(
+        F.sum(times).alias("words"),
+        F.sum(F.when(F.col("is_known"), times).otherwise(0)).alias("known"),
+        F.count_if(F.col("is_known") & F.col("first") & (F.col("i") == 0)).alias("own_words"),
         F.sum(times * F.col("log_count")).alias("log_counts"),
     )
 
@@ -325,6 +323,7 @@ def scored(docs: DataFrame, held_out, bits: tuple[int, ...] = BITS, sample_docs:
     frequencies of the training words, ``score`` that by the mixing model, and
     ``bits_per_byte`` the latter over the bytes of the normalised text. A null
     or empty text is an end alone. Without training texts every count is zero.
+    Every row counts and is scored by itself, also where several have one ``doc_id``.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -342,6 +341,7 @@ def scored(docs: DataFrame, held_out, bits: tuple[int, ...] = BITS, sample_docs:
     row = sample.repartition(1).sortWithinPartitions("doc_id").select("text").mapInArrow(learn, "weights binary, correct binary").first()
     learned = tuple(row) if row else learn_mixer(stream_of(pa.array([], pa.string())), counts.value, bits)
     weights, correct = map(bytes, learned)
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text", "held_out"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _worker_scorer(counts, bits, weights, correct)
@@ -351,20 +351,33 @@ def scored(docs: DataFrame, held_out, bits: tuple[int, ...] = BITS, sample_docs:
                 n = part.num_rows
                 logs = scorer.log10_probability(stream, n)
                 per_byte = -logs * np.log2(10) / np.bincount(stream.text, minlength=n)
+                tokens = np.bincount(stream.text, (stream.byte == _SPACE) | (stream.byte == _END), n).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.array(logs), pa.array(per_byte)],
-                    names=["doc_id", "held_out", "score", "bits_per_byte"],
+                    [part.column("row"), part.column("doc_id"), part.column("held_out"), pa.array(tokens), pa.array(logs), pa.array(per_byte)],
+                    names=["row", "doc_id", "held_out", "n_tokens", "score", "bits_per_byte"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scores = docs.mapInArrow(score, f"doc_id {kind}, held_out boolean, score double, bits_per_byte double")
-    both = stored(scores.join(_frequency_scores(docs), "doc_id"), "scores")
+    scores = docs.mapInArrow(score, f"row long, doc_id {kind}, held_out boolean, n_tokens long, score double, bits_per_byte double")
+    # Equal rows share a key and the sums of all of them: each takes its part.
+    part = F.coalesce((F.col("n_tokens") - 1) / F.col("words"), F.lit(0.0))
+    both = stored(
+        scores.join(_word_sums(docs), "row", "left").select(
+            "doc_id", "held_out", "n_tokens", "score", "bits_per_byte",
+            *(F.coalesce(F.col(c) * part, F.lit(0.0)).alias(c) for c in ("known", "own_words", "log_counts")),
+        ),
+        "scores",
+    )
     total = both.agg(
         F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.lit(0)).alias("n"),
-        F.coalesce(F.sum("own_words"), F.lit(0)).alias("v"),
+        F.count_if(~F.col("held_out")).alias("ends"),
+        F.coalesce(F.round(F.sum("own_words")), F.lit(0.0)).alias("v"),
     ).first()
-    all_words = float(np.log10(total["n"] + 0.1 * (total["v"] + 1)))
+    # The end is a token of every text, so its count is that of the training texts.
+    end, vocabulary = float(np.log10(total["ends"] + 0.1)), total["v"] + (total["ends"] > 0)
+    all_words = float(np.log10(total["n"] + 0.1 * (vocabulary + 1)))
     return both.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * F.lit(all_words)).alias("base_score"), "score", "bits_per_byte",
+        "doc_id", "held_out", "n_tokens", (F.round("known").cast("long") + int(total["ends"] > 0)).alias("n_known"),
+        F.lit(total["n"]).cast("long").alias("train_tokens"),
+        (F.col("log_counts") + F.lit(end) - F.col("n_tokens") * F.lit(all_words)).alias("base_score"), "score", "bits_per_byte",
     )

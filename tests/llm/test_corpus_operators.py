@@ -243,6 +243,20 @@ def test_word_frequencies_and_mixing_model(spark):
     assert np.mean([r.bits_per_byte for r in held]) < 3  # eight letters at random cost three bits each
 
 
+def test_rows_with_one_id_are_scored_apart(spark):
+    rows = [(1, "a b b", False), (1, "a b b", False), (1, "a c", False), (1, "a c", True), (2, "", False), (None, "d a", True), (3, None, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
+    got = mixing_model.scored(docs, F.col("held_out"), bits=(12, 12, 12, 12, 12)).collect()
+    tokens = [(t or "").split() + [None] for _, t, _ in rows]
+    counts = collections.Counter(w for own, (_, _, held) in zip(tokens, rows) if not held for w in own)
+    n, v = sum(counts.values()), len(counts)
+    want = collections.Counter(
+        (i, held, len(own), sum(counts[w] > 0 for w in own), n, round(sum(math.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in own), 9))
+        for own, (i, _, held) in zip(tokens, rows)
+    )
+    assert collections.Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 9)) for r in got) == want
+
+
 @needs_tokenizers
 def test_word_memory_gives_the_ids_of_whole_texts():
     definition = open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8").read()
