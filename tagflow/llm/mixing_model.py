@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.llm.words import LOWER, _powers, mix, raw_bytes, slices, words_of
+from tagflow.llm.words import LOWER, _powers, in_text, mix, raw_bytes, slices, words_of
 from tagflow.session import stored
 
 _U = np.uint64
@@ -279,7 +279,7 @@ def _word_sums(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, size=3 << 20):
                 words = words_of(part.column("text"), lower=True)
-                _, at, times = np.unique(mix(words.hash ^ mix(words.text.astype(_U) + _U(1))), return_index=True, return_counts=True)
+                _, at, times = np.unique(in_text(words.text, words.hash), return_index=True, return_counts=True)
                 order = np.argsort(words.hash[at], kind="stable")
                 text, word, times = words.text[at][order], words.hash[at][order], times[order]
                 if not len(word):

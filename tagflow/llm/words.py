@@ -120,9 +120,15 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return first, mix(code[first])
 
 
+def in_text(text: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """One code for each text and coded item. Texts are numbered far from the codes of
+    short words, or "a" in one text could meet "|" in another."""
+    return mix(code ^ mix(text.astype(np.uint64) + np.uint64(0xD6E8FEB86659FD93)))
+
+
 def repeated(text: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(occurs elsewhere in its text, occurs earlier in its text) for each coded item."""
-    key = mix(code ^ mix(text.astype(np.uint64) + np.uint64(1)))
+    key = in_text(text, code)
     order = np.argsort(key, kind="stable")
     same = key[order[1:]] == key[order[:-1]]
     again = np.zeros(len(key), bool)

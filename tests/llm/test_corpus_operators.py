@@ -257,6 +257,14 @@ def test_rows_with_one_id_are_scored_apart(spark):
     assert collections.Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 9)) for r in got) == want
 
 
+def test_short_words_of_different_texts_are_told_apart(spark):
+    texts = [chr(i) * (33 <= i < 127) for i in range(130)]
+    texts[97], texts[124] = "| | |", "a"
+    docs = docs_df(spark, texts).coalesce(1).withColumn("row", F.col("doc_id")).withColumn("held_out", F.lit(False))
+    got = {r.row: r.words for r in mixing_model._word_sums(docs).collect()}
+    assert got == {i: len(t.split()) for i, t in enumerate(texts) if t.split()}
+
+
 @needs_tokenizers
 def test_word_memory_gives_the_ids_of_whole_texts():
     definition = open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8").read()
