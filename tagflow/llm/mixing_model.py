@@ -1,22 +1,25 @@
 """Scoring texts by a compression-style language model, and by word frequencies.
 
-The model predicts a text bit by bit. Several predictors look at different
-contexts (the last one to four bytes, the word so far), each hashed with the
-bits already known of the current byte into a table of counts. Logistic mixing
-combines them: their predictions are weighed in the log-odds domain by weights
-that two gates select, the bits of the current byte and how often the word so far
-has been seen, and a last table corrects the mix where it has been wrong before. The cost of all bits is the text's probability.
-
-Counts come from every training text: each task fills tables of fixed size, and
-the tables are added up piece by piece on the cluster. Only the weights and the
-correction, a few thousand numbers, are learned online from a bounded sample.
-The tables' size is fixed, which bounds what is broadcast to score all texts.
+The model predicts a text by yes-or-no decisions, a few for a common byte and more
+for a rare one. Several predictors look at different contexts (the last one to
+four bytes, the word so far), each hashed with the decisions already known of the
+current byte into a table of counts. Logistic mixing combines them: their
+predictions are weighed in the log-odds domain by weights that two gates select,
+the place in the tree of decisions and how often the word so far has been seen,
+and a last table corrects the mix where it has been wrong before. The cost of all
+decisions is the text's probability.
+
+Everything is learned from every training text: each task fills tables of counts
+of fixed size and learns weights and corrections from the same texts on the way.
+Counts are added up and weights averaged piece by piece on the cluster. The
+tables' size is fixed, which bounds what is broadcast to score all texts.
 
 A text is its words, lower-cased in A-Z, each followed by a space, then an end.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -37,16 +40,44 @@ TABLES = len(ORDERS) + 1
 BITS = (16, 18, 20, 21, 22)
 #: Sightings of the word so far that part one gate from the next.
 LEVELS = (0.5, 2.5, 8.5, 40.5, 400.5)
-GATES = 256 * (len(LEVELS) + 1)
+NODES = 255
+GATES = NODES * (len(LEVELS) + 1)
 PIECE = 1024
 #: Text handled at once: each of its bytes takes about a hundred while it is worked on.
 SLICE_BYTES = 1 << 20
-#: Documents from which the mixing weights are learned.
-SAMPLE_DOCS = 400
+#: Distinct places after which the weights move.
+BATCH = 1 << 14
+#: Distinct places that a task gathers before it counts them.
+GATHERED = 1 << 20
+RATE = 0.3
 PRIOR = 0.4
 STEPS = 24
 _PAD = max(ORDERS)
 _END, _SPACE = 0x0A, 0x20
+#: Bytes by how common they are in running text. The order sets the speed, not what can be scored.
+_COMMON = b" eatinoshrdlucmgfpwybv,.k\nxjqz"
+
+
+def _decisions() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(node, answer, how many) of the decisions that lead to each byte, by a Huffman tree."""
+    rank = {b: i for i, b in enumerate(_COMMON)}
+    heap = [(2 ** (-rank[b] / 5) if b in rank else 0.004, b, [b]) for b in range(256)]
+    heapq.heapify(heap)
+    paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
+    for node in range(NODES):
+        pair = [heapq.heappop(heap), heapq.heappop(heap)]
+        for answer, (_, _, below) in enumerate(pair):
+            for b in below:
+                paths[b].append((node, answer))
+        heapq.heappush(heap, (pair[0][0] + pair[1][0], 256 + node, pair[0][2] + pair[1][2]))
+    size = np.array([len(p) for p in paths])
+    steps = np.zeros((2, size.max(), 256), np.int64)
+    for b, path in enumerate(paths):
+        steps[:, : len(path), b] = np.array(path[::-1]).T
+    return steps[0], steps[1], size
+
+
+_NODE, _ANSWER, _SIZE = _decisions()
 
 
 class Stream(NamedTuple):
@@ -71,8 +102,13 @@ class Stream(NamedTuple):
         return np.array([*orders, mix(self.word + _U(99))])
 
 
+    def by_size(self) -> np.ndarray:
+        """The order in which ``_steps`` takes places: those with most decisions first."""
+        return np.argsort(-_SIZE[self.byte].astype(np.int8), kind="stable")
+
+
 class Mixer(NamedTuple):
-    """``weights`` by gate and table; ``correct`` by known bits and step of the mixed log-odds."""
+    """``weights`` by gate and table; ``correct`` by node and step of the mixed log-odds."""
 
     weights: np.ndarray
     correct: np.ndarray
@@ -131,57 +167,93 @@ def distinct(stream: Stream) -> tuple[Stream, np.ndarray, np.ndarray]:
     return stream.some(leads), np.bincount(which), which
 
 
-def _bits(stream: Stream, bits: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of a byte's bits: the bits known before it, the bit, and its slot for every context."""
+def _steps(stream: Stream, bits: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each decision in turn: its node, its answer, and its slot for every context.
+
+    The places come in the order of ``by_size``; each round covers those at the
+    front that have a decision left.
+    """
     contexts = stream.contexts()
-    known = np.ones(len(stream.byte), np.int64)
+    left = np.bincount(_SIZE[stream.byte], minlength=len(_NODE) + 1)[::-1].cumsum()[::-1]
     shift = np.array([[64 - b] for b in bits], _U)
     begin = np.cumsum([0, *(1 << b for b in bits[:-1])])[:, None]
-    for i in range(7, -1, -1):
-        bit = (stream.byte >> i & 1).astype(np.int64)
-        slots = ((contexts + known.astype(_U) * _U(0xD6E8FEB86659FD93)) * _U(0x9E3779B97F4A7C15)) >> shift
-        yield known, bit, slots.astype(np.int64) + begin
-        known = 2 * known + bit
+    for i, n in enumerate(left[1:].tolist()):
+        if n:
+            node = _NODE[i][stream.byte[:n]]
+            slots = ((contexts[:, :n] + (node + 1).astype(_U) * _U(0xD6E8FEB86659FD93)) * _U(0x9E3779B97F4A7C15)) >> shift
+            yield node, _ANSWER[i][stream.byte[:n]], slots.astype(np.int64) + begin
 
 
-def _inputs(counts: np.ndarray, known: np.ndarray, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(each context's log-odds that the next bit is 1, the gate); ``own`` is a bit to leave out of the counts."""
-    seen = counts[slots].astype(np.float32)
+def _inputs(counts: np.ndarray, node: np.ndarray, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(each context's log-odds that the answer is 1, the gate); ``own`` is an answer to leave out of the counts."""
+    both = np.take(counts.view(_U).ravel(), slots)  # a slot's two counts are read as one number
+    no, yes = (both & _U(0xFFFFFFFF)).astype(np.float32), (both >> _U(32)).astype(np.float32)
     if own is not None:
-        seen[:, np.arange(len(own)), own] -= 1
-        np.maximum(seen, 0, out=seen)
-    gate = known * (len(LEVELS) + 1) + np.digitize(seen[-1].sum(axis=1), LEVELS)
-    seen += np.float32(PRIOR)
-    return np.log(seen[..., 1] / seen[..., 0]), gate
+        yes -= own.astype(np.float32)
+        no -= (1 - own).astype(np.float32)
+    seen, gate = no[-1] + yes[-1], node * (len(LEVELS) + 1)
+    for level in LEVELS:
+        gate += seen > level
+    yes += np.float32(PRIOR)
+    no += np.float32(PRIOR)
+    yes /= no
+    return np.log(yes, out=yes), gate
+
+
+def _mixed(x: np.ndarray, weights: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    """The weighted sum of the log-odds ``x``; ``weights`` has a row for each table."""
+    odds = np.take(weights[0], gate) * x[0]
+    for own, w in zip(x[1:], weights[1:]):
+        odds += np.take(w, gate) * own
+    return odds
 
 
 def _step(odds: np.ndarray) -> np.ndarray:
     return np.clip((odds + 12) * (STEPS / 24), 0, STEPS - 1).astype(np.int64)
 
 
-def learn_mixer(stream: Stream, counts: np.ndarray, bits: tuple[int, ...], batch: int = 2048, rate: float = 1.2) -> Mixer:
-    """Weights learned online, batch after batch in reading order, from texts that are in ``counts``.
+class Learner:
+    """Learns a mixer online, batch after batch of distinct places.
 
-    Each occurrence is left out of the counts that predict it, so that the
-    weights suit texts the counts have not seen.
+    ``sums`` holds numbers that may be added up over many learners; ``mixer``
+    makes one mixer of them. A gate's weights count by the evidence behind them.
     """
-    weights = np.full((GATES, TABLES), 1.0 / TABLES)
-    tally = np.zeros((256, STEPS, 2))
-    for start in range(0, len(stream.byte), batch):
-        part = stream.some(slice(start, start + batch))
-        for known, bit, slots in _bits(part, bits):
-            x, gate = _inputs(counts, known, slots, bit)
-            odds = np.einsum("ti,it->i", x, weights[gate])
-            miss = bit - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-            slope, power = np.zeros_like(weights), np.ones(GATES)
-            np.add.at(slope, gate, (miss * x).T)
-            np.add.at(power, gate, (x * x).sum(axis=0))
-            weights += rate * slope / power[:, None]
-            np.add.at(tally, (known, _step(odds), bit), 1)
-    middle = (np.arange(STEPS) + 0.5) * 24 / STEPS - 12
-    expected = 1 / (1 + np.exp(-middle))
-    correct = (tally[..., 1] + 20 * expected) / (tally.sum(axis=2) + 20)
-    return Mixer(weights, correct)
+
+    SHAPES = ((TABLES, GATES), (1, GATES), (NODES, STEPS, 2))
+
+    def __init__(self):
+        self.weights = np.full((TABLES, GATES), 1.0 / TABLES)
+        self.evidence, self.tally = np.zeros((1, GATES)), np.zeros((NODES, STEPS, 2))
+
+    def learn(self, places: Stream, times: np.ndarray, counts: np.ndarray, bits: tuple[int, ...]) -> None:
+        """Learns from places that are in ``counts``. Each is left out of the counts that
+        predict it, so that the weights suit texts the counts have not seen."""
+        for start in range(0, len(places.byte), BATCH):
+            part = places.some(slice(start, start + BATCH))
+            order = part.by_size()
+            often = times[start : start + BATCH][order].astype(np.float32)
+            for node, answer, slots in _steps(part.some(order), bits):
+                x, gate = _inputs(counts, node, slots, answer)
+                odds, n = _mixed(x, self.weights.astype(np.float32), gate), often[: len(node)]
+                chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+                miss = (answer.astype(np.float32) - chance) * n
+                slope = np.array([np.bincount(gate, miss * own, GATES) for own in x])
+                power = np.bincount(gate, n * chance * (1 - chance) * np.einsum("ti,ti->i", x, x), GATES)
+                self.weights += RATE * slope / (power + 1)
+                self.evidence += power
+                self.tally += np.bincount((node * STEPS + _step(odds)) * 2 + answer, n, self.tally.size).reshape(self.tally.shape)
+
+    def sums(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for x in (self.weights * self.evidence, self.evidence, self.tally)])
+
+    @classmethod
+    def mixer(cls, sums: np.ndarray) -> Mixer:
+        parts = np.split(sums, np.cumsum([np.prod(x) for x in cls.SHAPES])[:-1])
+        weights, evidence, tally = (x.reshape(shape) for x, shape in zip(parts, cls.SHAPES))
+        weights = np.where(evidence > 0, weights / np.where(evidence > 0, evidence, 1), 1.0 / TABLES)
+        middle = (np.arange(STEPS) + 0.5) * 24 / STEPS - 12
+        expected = 1 / (1 + np.exp(-middle))
+        return Mixer(weights, (tally[..., 1] + 20 * expected) / (tally.sum(axis=2) + 20))
 
 
 class Scorer:
@@ -197,14 +269,16 @@ class Scorer:
         self.key, self.cost = np.zeros(1 << kept_bits, _U), np.full(1 << kept_bits, np.nan)
 
     def _work_out(self, places: Stream) -> np.ndarray:
-        cost = np.zeros(len(places.byte))
-        for known, bit, slots in _bits(places, self.bits):
-            x, gate = _inputs(self.counts, known, slots)
-            odds = np.einsum("ti,it->i", x, self.mixer.weights[gate])
+        order, cost = places.by_size(), np.zeros(len(places.byte))
+        for node, answer, slots in _steps(places.some(order), self.bits):
+            x, gate = _inputs(self.counts, node, slots)
+            odds = _mixed(x, self.mixer.weights, gate)
             mixed = 1 / (1 + np.exp(-np.clip(odds, -12, 12)))
-            chance = (mixed + self.mixer.correct[known, _step(odds)]) / 2
-            cost += np.log10(np.where(bit == 1, chance, 1 - chance))
-        return cost
+            chance = (mixed + self.mixer.correct[node, _step(odds)]) / 2
+            cost[: len(node)] += np.log10(np.where(answer == 1, chance, 1 - chance))
+        out = np.empty_like(cost)
+        out[order] = cost
+        return out
 
     def log10_probability(self, stream: Stream, n: int) -> np.ndarray:
         """The log10 probability of each of the stream's ``n`` texts."""
@@ -223,48 +297,85 @@ class Scorer:
 @lru_cache(maxsize=1)
 def _worker_scorer(counts: Broadcast, bits: tuple[int, ...], weights: bytes, correct: bytes) -> Scorer:
     """The scorer that a worker keeps from one task to the next."""
-    mixer = Mixer(np.frombuffer(weights).reshape(GATES, TABLES), np.frombuffer(correct).reshape(256, STEPS))
+    mixer = Mixer(np.frombuffer(weights).reshape(TABLES, GATES), np.frombuffer(correct).reshape(NODES, STEPS))
     return Scorer(counts.value, bits, mixer)
 
 
-def count_contexts(texts: pa.Array, bits: tuple[int, ...], counts: np.ndarray) -> None:
-    """Adds the texts to ``counts``, the flat form of counts[slot, bit]."""
-    places, times, _ = distinct(stream_of(texts))
-    times = times.astype(counts.dtype)
-    for _, bit, slots in _bits(places, bits):
-        for own in slots:
-            np.add.at(counts, 2 * own + bit, times)
+class Counter:
+    """Counts of contexts, in the flat form of counts[slot, answer], and a learner of the same texts.
 
+    Places of several slices are gathered first, so that what they share is counted once.
+    """
 
-def _corpus_counts(docs: DataFrame, bits: tuple[int, ...]) -> np.ndarray:
-    """counts[slot, bit] over all documents; a count stops at the largest 32-bit integer."""
+    def __init__(self, bits: tuple[int, ...]):
+        self.bits, self.counts, self.learner = bits, np.zeros(2 * sum(1 << b for b in bits), np.uint32), Learner()
+        self.waiting: list[tuple[Stream, np.ndarray]] = []
+
+    def add(self, texts: pa.Array) -> None:
+        places, times, _ = distinct(stream_of(texts))
+        self.waiting.append((places._replace(text=np.zeros(len(times), np.uint8)), times))
+        if sum(len(t) for _, t in self.waiting) > GATHERED:
+            self.count()
+
+    def count(self) -> None:
+        if not self.waiting:
+            return
+        streams, times = zip(*self.waiting)
+        self.waiting = []
+        places, first, which = distinct(Stream(*map(np.concatenate, zip(*streams))))
+        times = np.bincount(which, np.concatenate(times), len(first)).astype(np.int64)
+        parts = [slice(i, i + 8 * BATCH) for i in range(0, len(times), 8 * BATCH)]
+        for part in parts:
+            order = places.some(part).by_size()
+            own_times = times[part][order].astype(np.uint32)
+            for _, answer, slots in _steps(places.some(part).some(order), self.bits):
+                for own in slots:
+                    np.add.at(self.counts, 2 * own + answer, own_times[: len(answer)])
+        self.learner.learn(places, times, self.counts.reshape(-1, 2), self.bits)
+
+
+def _learned(docs: DataFrame, bits: tuple[int, ...]) -> tuple[np.ndarray, Mixer]:
+    """(counts[slot, answer], mixer) from all documents; a count stops at the largest 32-bit integer.
+
+    Both travel in pieces of equal size: counts as integers under numbers from 0,
+    a learner's sums as floats under numbers below 0.
+    """
+    kind = lambda piece: np.dtype("<u4" if piece >= 0 else "<f8")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * sum(1 << b for b in bits), np.uint32)
+        counter = Counter(bits)
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
-                count_contexts(part.column("text"), bits, counts)
-        pieces = counts.astype("<u4").reshape(-1, 2 * PIECE)
+                counter.add(part.column("text"))
+        counter.count()
+        pieces = counter.counts.astype("<u4", copy=False).reshape(-1, 2 * PIECE)
         used = np.flatnonzero(pieces.any(axis=1))
         for some in np.array_split(used, len(used) // 2000 + 1):
             raw = pa.array([pieces[i].tobytes() for i in some], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), raw], names=["piece", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), raw], names=["piece", "sums"])
+        sums = counter.learner.sums().astype("<f8")
+        raw = [sums[i : i + PIECE].tobytes() for i in range(0, len(sums), PIECE)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(-1, -1 - len(raw), -1), pa.int64()), pa.array(raw, pa.binary())], names=["piece", "sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for piece, raw in zip(batch.column("piece").to_pylist(), batch.column("counts")):
-                own = np.frombuffer(raw.as_buffer(), "<u4")
-                sums[piece] = sums[piece] + own if piece in sums else own.astype(np.int64)
-        total = [np.minimum(x, 0xFFFFFFFF).astype("<u4").tobytes() for x in sums.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(total, pa.binary())], names=["piece", "counts"])
+            for piece, raw in zip(batch.column("piece").to_pylist(), batch.column("sums")):
+                own = np.frombuffer(raw.as_buffer(), kind(piece))
+                sums[piece] = sums[piece] + own if piece in sums else own.astype(np.int64 if piece >= 0 else float)
+        total = [(np.minimum(x, 0xFFFFFFFF) if i >= 0 else x).astype(kind(i)).tobytes() for i, x in sums.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(total, pa.binary())], names=["piece", "sums"])
 
-    schema = "piece long, counts binary"
+    schema = "piece long, sums binary"
     pieces = docs.select("text").mapInArrow(fill, schema).repartition("piece").mapInArrow(add, schema)
     counts = np.zeros((sum(1 << b for b in bits) // PIECE, 2 * PIECE), np.uint32)
-    for row in stored(pieces, "contexts").toLocalIterator():
-        counts[row["piece"]] = np.frombuffer(row["counts"], "<u4")
-    return counts.reshape(-1, 2)
+    sums = np.zeros(sum(int(np.prod(x)) for x in Learner.SHAPES))
+    for piece, raw in stored(pieces, "contexts").toLocalIterator():
+        if piece >= 0:
+            counts[piece] = np.frombuffer(raw, kind(piece))
+        else:
+            sums[(-1 - piece) * PIECE :][:PIECE] = np.frombuffer(raw, kind(piece))
+    return counts.reshape(-1, 2), Learner.mixer(sums)
 
 
 def _word_sums(docs: DataFrame) -> DataFrame:
@@ -315,7 +426,7 @@ def _word_sums(docs: DataFrame) -> DataFrame:
     )
 
 
-def scored(docs: DataFrame, held_out, bits: tuple[int, ...] = BITS, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+def scored(docs: DataFrame, held_out, bits: tuple[int, ...] = BITS) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte).
 
     Learns from the documents where the column ``held_out`` is false and scores all.
@@ -327,20 +438,9 @@ def scored(docs: DataFrame, held_out, bits: tuple[int, ...] = BITS, sample_docs:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.where(~F.col("held_out"))
-    counts = spark.sparkContext.broadcast(_corpus_counts(training, bits))
-    # The sample is taken by a hash of the id; its number of documents bounds it.
-    chosen = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = pa.chunked_array([b.column("text") for b in batches], pa.string()).combine_chunks()
-        mixer = learn_mixer(stream_of(texts), counts.value, bits)
-        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in mixer], names=["weights", "correct"])
-
-    sample = training.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text")
-    row = sample.repartition(1).sortWithinPartitions("doc_id").select("text").mapInArrow(learn, "weights binary, correct binary").first()
-    learned = tuple(row) if row else learn_mixer(stream_of(pa.array([], pa.string())), counts.value, bits)
-    weights, correct = map(bytes, learned)
+    counted, mixer = _learned(docs.where(~F.col("held_out")), bits)
+    counts = spark.sparkContext.broadcast(counted)
+    weights, correct = (x.tobytes() for x in mixer)
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text", "held_out"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -265,6 +265,22 @@ def test_short_words_of_different_texts_are_told_apart(spark):
     assert got == {i: len(t.split()) for i, t in enumerate(texts) if t.split()}
 
 
+def test_mixing_weights_come_from_every_text():
+    texts, bits = [*ODD, *random_texts(900, 12)], (12, 12, 14, 14, 14)
+    counters = [mixing_model.Counter(bits) for _ in range(2)]
+    for i in range(0, len(texts), 100):
+        counters[i // 100 % 2].add(pa.array(texts[i : i + 100], pa.string()))
+    for c in counters:
+        c.count()
+    decisions = mixing_model._SIZE[mixing_model.stream_of(pa.array(texts, pa.string())).byte].sum()
+    assert sum(c.learner.tally.sum() for c in counters) == decisions
+    assert sum(int(c.counts.sum()) for c in counters) == decisions * mixing_model.TABLES
+    mixer = mixing_model.Learner.mixer(sum(c.learner.sums() for c in counters))
+    low, high = (f(*(c.learner.weights for c in counters)) for f in (np.minimum, np.maximum))
+    seen = sum(c.learner.evidence for c in counters)[0] > 0
+    assert (mixer.weights >= low - 1e-9)[:, seen].all() and (mixer.weights <= high + 1e-9)[:, seen].all()
+
+
 @needs_tokenizers
 def test_word_memory_gives_the_ids_of_whole_texts():
     definition = open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8").read()
