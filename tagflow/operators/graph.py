@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from tagflow.operators import components
 
 CHECKPOINT_EVERY = 4
+#: Edges that meet in one task to find triangles, and paths of two edges looked at together.
+GROUP_EDGES, WEDGES = 2_000_000, 1 << 21
 
 
 class NotSettled(RuntimeError):
@@ -173,33 +177,53 @@ def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 # Triangles --------------------------------------------------------------------------
 
 
-def triangle_counts(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+def _triangles_within(table: pa.Table) -> pa.Table:
+    """(h, triangles) of one group of three blocks, from its edges (x, y, bx, by, blocks)."""
+    x, y, bx, by = (table.column(c).to_numpy() for c in ("x", "y", "bx", "by"))
+    ids, first, ends = np.unique(np.concatenate((x, y)), return_index=True, return_inverse=True)
+    n, block = len(ids), np.concatenate((bx, by))[first]
+    order = np.argsort(np.bincount(ends, minlength=n), kind="stable")
+    rank = np.empty(n, np.int64)
+    rank[order] = np.arange(n)
+    ends, ids, block = rank[ends].reshape(2, -1), ids[order], block[order]
+    edges = np.unique(ends.min(axis=0) * n + ends.max(axis=0))
+    low, high = edges // n, edges % n
+    # Every edge meets the later edges of its lower end.
+    partners = np.searchsorted(low, low, "right") - np.arange(len(low)) - 1
+    upto = np.concatenate(([0], np.cumsum(partners)))
+    uniform = len(set(table.column("blocks")[0].as_py())) == 1
+    found, start = np.zeros(n, np.int64), 0
+    while start < len(low):
+        stop = max(start + 1, int(np.searchsorted(upto, upto[start] + WEDGES, "right")) - 1)
+        one = np.repeat(np.arange(start, stop), partners[start:stop])
+        other = one + 1 + np.arange(len(one)) - (upto[one] - upto[start])
+        third = high[one] * n + high[other]
+        closed = edges[np.minimum(np.searchsorted(edges, third), len(edges) - 1)] == third
+        corners = np.array([low[one[closed]], high[one[closed]], high[other[closed]]])
+        if not uniform:  # triangles inside one block are counted in that block's own group
+            p, q, r = block[corners]
+            corners = corners[:, (p != q) | (q != r)]
+        found += np.bincount(corners.ravel(), minlength=n)
+        start = stop
+    return pa.table({"h": ids, "triangles": found})
+
+
+def triangle_counts(edges: DataFrame, vertices: DataFrame, group_edges: int = GROUP_EDGES) -> DataFrame:
     """(v, triangles): triangles of three distinct, pairwise joined vertices holding v.
 
-    Edges are oriented from the lower to the higher (degree, name) vertex, so
-    every triangle is found exactly once, from its lowest vertex, and a hub
-    only pairs its higher-ranked neighbours, whose number is at most about
-    the square root of twice the edge count.
+    Vertices are dealt over blocks by hash, and every group of three blocks gets
+    the edges between them, about ``group_edges`` at most. So each edge is moved
+    once per block, and paths of two edges, of which there may be far more than
+    edges, are only ever looked at inside a task. There, edges lead from the vertex
+    of lower degree to that of higher, so that a hub has few paths of its own.
     """
-    plain = simple_edges(edges)
-    degree = plain.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
-    ranked = plain.join(degree, "src").withColumn("rs", F.struct("d", "src")).drop("d")
-    ranked = ranked.join(
-        degree.select(F.col("src").alias("dst"), F.col("d")), "dst"
-    ).withColumn("rd", F.struct("d", "dst")).drop("d")
-    oriented = ranked.where(F.col("rs") < F.col("rd")).select("src", "dst", "rd")
-    wedges = (
-        oriented.alias("a")
-        .join(oriented.alias("b"), F.col("a.src") == F.col("b.src"))
-        .where(F.col("a.rd") < F.col("b.rd"))
-        .select(F.col("a.src").alias("x"), F.col("a.dst").alias("y"), F.col("b.dst").alias("z"))
-    )
-    closed = wedges.join(
-        oriented.select(F.col("src").alias("y"), F.col("dst").alias("z")), ["y", "z"], "left_semi"
-    )
-    members = closed.select(F.explode(F.array("x", "y", "z")).alias("v"))
-    counts = members.groupBy("v").agg(F.count(F.lit(1)).alias("triangles"))
-    return vertices.join(counts, "v", "left").select("v", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+    plain = edges.where(F.col("src") < F.col("dst")).select(F.xxhash64("src").alias("x"), F.xxhash64("dst").alias("y"))
+    blocks = max(4, math.ceil(math.sqrt(6 * plain.count() / group_edges)))
+    dealt = plain.withColumns({"bx": F.pmod("x", F.lit(blocks)), "by": F.pmod("y", F.lit(blocks))})
+    dealt = dealt.withColumn("third", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    groups = dealt.select("x", "y", "bx", "by", F.sort_array(F.array("bx", "by", "third")).alias("blocks")).groupBy("blocks")
+    counts = groups.applyInArrow(_triangles_within, "h long, triangles long").groupBy("h").agg(F.sum("triangles").alias("triangles"))
+    return vertices.join(counts, F.xxhash64("v") == F.col("h"), "left").select("v", F.coalesce("triangles", F.lit(0)).alias("triangles"))
 
 
 # PageRank ---------------------------------------------------------------------------

@@ -94,6 +94,16 @@ def test_core_numbers(graph):
     assert {r.v: r.core for r in G.core_numbers(e, v).collect()} == core
 
 
+def test_triangles_between_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(G, "WEDGES", 7)
+    edges, alone = _random_graph(5, n=30, p=0.3)
+    e, v, vertices, pairs = _graph(spark, edges, alone)
+    nb = _neighbours(pairs)
+    want = {a: sum(c in nb[b] for b, c in itertools.combinations(sorted(nb[a] - {a}), 2)) for a in vertices}
+    for group_edges in (20, 10**6):
+        assert {r.v: r.triangles for r in G.triangle_counts(e, v, group_edges).collect()} == want
+
+
 def test_triangles(graph):
     e, v, vertices, pairs = graph
     nb = {x: s - {x} for x, s in _neighbours(pairs).items()}
