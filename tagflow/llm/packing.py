@@ -24,6 +24,8 @@ from tagflow.llm.words import LOWER, Words, raw_bytes, slices, words_in
 
 MAX_LENGTH = 2048
 END_ID = 1
+#: Text handled at once: each of its bytes takes about forty while it is worked on.
+SLICE_BYTES = 1 << 20
 #: Distinct words that a worker remembers; beyond it, it starts afresh.
 REMEMBERED = 1_500_000
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
@@ -141,7 +143,7 @@ def packed(docs: DataFrame, tokenizer_file: str, longest: int = MAX_LENGTH, end_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _worker_tokenizer(definition.value)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES):
                 ids, size = tokenizer.encode(part.column("text"))
                 stream = np.insert(ids, np.cumsum(size), end_id).astype("<u4")
                 size = size + 1
