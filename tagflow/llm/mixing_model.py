@@ -30,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagflow.llm.words import LOWER, _powers, in_text, mix, raw_bytes, slices, words_of
+from tagflow.llm.words import LOWER, in_text, mix, powers, raw_bytes, slices, words_of
 from tagflow.session import stored
 
 _U = np.uint64
@@ -43,6 +43,8 @@ LEVELS = (0.5, 2.5, 8.5, 40.5, 400.5)
 NODES = 255
 GATES = NODES * (len(LEVELS) + 1)
 PIECE = 1024
+#: Pieces of counts that leave a task at once, 8 kB each.
+SENT = 500
 #: Text handled at once: each of its bytes takes about a hundred while it is worked on.
 SLICE_BYTES = 1 << 20
 #: Distinct places after which the weights move.
@@ -136,8 +138,12 @@ def stream_of(texts: pa.Array) -> Stream:
     last = np.zeros(len(out), np.uint32)
     for back in range(1, _PAD + 1):
         last[back:] |= out[:-back].astype(np.uint32) << np.uint32(8 * (back - 1))
-    up, down = _powers(max(20, len(out).bit_length()))
-    running = np.concatenate(([_U(0)], np.cumsum((out.astype(_U) + _U(1)) * up[: len(out)], dtype=_U)))[:-1]
+    up, down = powers(len(out))
+    running = np.zeros(len(out) + 1, _U)
+    running[1:] = out
+    running[1:] += _U(1)
+    running[1:] *= up
+    running = np.cumsum(running, out=running)[:-1]
     parted = np.concatenate(([True], (out[:-1] == _SPACE) | (out[:-1] == _END)))[: len(out)]
     start = np.flatnonzero(parted)
     size = np.diff(np.append(start, len(out)))
@@ -322,8 +328,10 @@ class Counter:
             return
         streams, times = zip(*self.waiting)
         self.waiting = []
-        places, first, which = distinct(Stream(*map(np.concatenate, zip(*streams))))
+        streams = Stream(*map(np.concatenate, zip(*streams)))
+        places, first, which = distinct(streams)
         times = np.bincount(which, np.concatenate(times), len(first)).astype(np.int64)
+        del streams, which
         parts = [slice(i, i + 8 * BATCH) for i in range(0, len(times), 8 * BATCH)]
         for part in parts:
             order = places.some(part).by_size()
@@ -343,6 +351,7 @@ def _learned(docs: DataFrame, bits: tuple[int, ...]) -> tuple[np.ndarray, Mixer]
     kind = lambda piece: np.dtype("<u4" if piece >= 0 else "<f8")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _worker_scorer.cache_clear()  # a worker may still hold the tables of an earlier corpus
         counter = Counter(bits)
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
@@ -350,7 +359,7 @@ def _learned(docs: DataFrame, bits: tuple[int, ...]) -> tuple[np.ndarray, Mixer]
         counter.count()
         pieces = counter.counts.astype("<u4", copy=False).reshape(-1, 2 * PIECE)
         used = np.flatnonzero(pieces.any(axis=1))
-        for some in np.array_split(used, len(used) // 2000 + 1):
+        for some in np.array_split(used, len(used) // SENT + 1):
             raw = pa.array([pieces[i].tobytes() for i in some], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), raw], names=["piece", "sums"])
         sums = counter.learner.sums().astype("<f8")
@@ -387,6 +396,7 @@ def _word_sums(docs: DataFrame) -> DataFrame:
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _worker_scorer.cache_clear()  # its tables take as much memory as the word lists
         for batch in batches:
             for part in slices(batch, size=3 << 20):
                 words = words_of(part.column("text"), lower=True)
@@ -446,7 +456,7 @@ def scored(docs: DataFrame, held_out, bits: tuple[int, ...] = BITS) -> DataFrame
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _worker_scorer(counts, bits, weights, correct)
         for batch in batches:
-            for part in slices(batch, size=SLICE_BYTES):
+            for part in slices(batch, size=SLICE_BYTES // 2):
                 stream = stream_of(part.column("text"))
                 n = part.num_rows
                 logs = scorer.log10_probability(stream, n)

@@ -8,7 +8,6 @@ hash, so a text costs a few vector operations whatever its length.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -47,15 +46,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2**64."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        powers = np.full(1 << bits, base, np.uint64)
-        powers[0] = 1
-        out.append(np.cumprod(powers, dtype=np.uint64))
-    return out[0], out[1]
+_known_powers = np.zeros((2, 0), np.uint64)
+
+
+def powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of an odd base and of its inverse modulo 2**64.
+
+    A worker keeps as many as texts of one slice have asked for; a longer text gets its own.
+    """
+    global _known_powers
+    if n <= _known_powers.shape[1]:
+        return _known_powers[:, :n]
+    size = (n >> 20) + 1 << 20
+    found = np.empty((2, size), np.uint64)
+    found[:] = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
+    found[:, 0] = 1
+    np.cumprod(found, axis=1, out=found)
+    if size <= SLICE_BYTES:
+        _known_powers = found
+    return found[:, :n]
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +109,12 @@ def words_in(data: np.ndarray, at: np.ndarray, breaks: np.ndarray = SPACE, cuts:
     start = np.flatnonzero(solid & (~before | edge[:-1]))
     after = np.concatenate((solid[1:], [False])) if len(data) else solid
     end = np.flatnonzero(solid & (~after | edge[1:])) + 1
-    up, down = _powers(max(20, int(len(data)).bit_length()))
+    up, down = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=total[1:])
+    total[1:] = data
+    total[1:] += np.uint64(1)
+    total[1:] *= up
+    np.cumsum(total, out=total)
     code = mix((total[end] - total[start]) * down[start])
     text = np.searchsorted(at, start, "right") - 1
     return Words(len(at) - 1, text, code, start, end)

@@ -12,6 +12,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -27,6 +28,7 @@ from tagflow.llm import licences, mixing_model, near_copies, packing, page_text,
 from tagflow.llm import quoted_replies, secret_scan, similar_vectors
 from tagflow.llm.licence_wordings import NOTICES, TEXTS, TITLES, WORDINGS
 from tagflow.llm.words import slices
+from tagflow.llm.words import words_of as found_words
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of tokenizers")
@@ -157,6 +159,16 @@ def test_slices_bound_rows_as_well_as_bytes():
     assert sum(s.num_rows for s in slices(batch, each=near_copies.DARTS_BYTES)) == 10_000
 
 
+def test_little_memory_stays_after_slices_of_several_sizes():
+    tracemalloc.start()
+    try:
+        for size in (1_900_000, 3_000_000, 5_000_000):
+            found_words(pa.array(["word " * (size // 5)]))
+        assert tracemalloc.get_traced_memory()[0] < 60e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_secret_spans_and_mask(spark):
     key = "0123456789abcdef01234567"
     texts = [None, "", f"é😀 token = {key} x", "token=token:abcdefgh", "API_KEY: 'short' passwd=longenough", f"AKIA{'A' * 16} {key[:-1]}",
