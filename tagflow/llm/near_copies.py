@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.llm.words import SLICE_BYTES, Words, mix, slices, windows, words_of
+from tagflow.operators.common import parted_by_keys
 from tagflow.operators.components import connected_components
 from tagflow.session import stored
 
@@ -311,8 +312,11 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
         return stored(groups.join(new, "component", "left").withColumn("component", F.coalesce("smallest", "component")).drop("smallest"), "groups")
 
     pairs = stored(candidate_pairs(texts, buckets), "pairs")
-    groups = joined(texts.withColumn("component", F.col("id")), similar_pairs(pairs, docs, threshold))
-    more = stored(unsettled_links(groups, buckets, docs, threshold), "links")
+    # Every text that shares a bucket is in a pair; no other is compared.
+    ends = pairs.select(F.explode(F.array("low", "high")).alias("doc_id"))
+    compared = stored(parted_by_keys(docs.select("doc_id", "text"), ends, ["doc_id"])[0], "compared")
+    groups = joined(texts.withColumn("component", F.col("id")), similar_pairs(pairs, compared, threshold))
+    more = stored(unsettled_links(groups, buckets, compared, threshold), "links")
     if not more.isEmpty():
         groups = joined(groups, more)
     named = groups.select("a", "b", F.col("component").alias("group_id"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.words import SPACE, raw_bytes, repeated, slices, windows, words_of
+from tagflow.llm.words import SLICE_BYTES, SPACE, raw_bytes, repeated, slices, windows, words_of
 from tagflow.session import stored
 
 WINDOW = 5
@@ -94,7 +94,7 @@ def measured(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE_BYTES // 2):
                 counts = measure_texts(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("stratum"), *(pa.array(counts[k], pa.int64()) for k in _MEASURES)],

@@ -22,6 +22,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagflow.operators.common import parted_by_keys
+from tagflow.session import stored
+
 
 class Rule(NamedTuple):
     """Matches of ``pattern`` whose ``group`` has at least ``least`` characters."""
@@ -185,7 +188,9 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     if indexed:
         asked = {k: q for k, q in queries.items() if q}
         trigrams = sorted({g for q in asked.values() for clause in q for grams in clause for g in grams})
-        chosen = texts.join(candidates(postings(texts, trigrams), asked), "doc_id")
+        # Few texts are candidates, and only those are moved.
+        named = stored(candidates(postings(texts, trigrams), asked), "candidates")
+        chosen = parted_by_keys(texts, named, ["doc_id"])[0].join(named, "doc_id")
         found.append(_matches(chosen, indexed, lambda kind: F.array_contains("kinds", kind)))
     if scanned:
         found.append(_matches(texts, scanned, lambda kind: F.lit(True)))
@@ -203,7 +208,8 @@ def masked(docs: DataFrame, mask: str = "<secret>", rules: tuple[Rule, ...] = RU
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    found = secret_spans(docs, rules).withColumnsRenamed({"text_hash": "_hash", "spans": "_spans"})
+    found = stored(secret_spans(docs, rules).withColumnsRenamed({"text_hash": "_hash", "spans": "_spans"}), "spans")
     clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", begin, add, rest))
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    return hashed.join(found, ["doc_id", "_hash"], "left").withColumn("text", clean).select(*docs.columns)
+    unsure, without = parted_by_keys(docs.withColumn("_hash", F.xxhash64("text")), found, ["doc_id", "_hash"])
+    masked_rows = unsure.join(found, ["doc_id", "_hash"], "left").withColumn("text", clean)
+    return without.unionByName(masked_rows.select(*without.columns)).select(*docs.columns)

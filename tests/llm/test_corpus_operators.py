@@ -29,6 +29,7 @@ from tagflow.llm import quoted_replies, secret_scan, similar_vectors
 from tagflow.llm.licence_wordings import NOTICES, TEXTS, TITLES, WORDINGS
 from tagflow.llm.words import slices
 from tagflow.llm.words import words_of as found_words
+from tagflow.operators.common import parted_by_keys
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of tokenizers")
@@ -169,6 +170,26 @@ def test_little_memory_stays_after_slices_of_several_sizes():
         tracemalloc.stop()
 
 
+def test_rows_without_a_key_are_not_moved(spark):
+    rows = spark.range(-500, 3000).select(F.when(F.col("id") != 7, F.col("id")).alias("k"), F.col("id").alias("n"))
+    keys = spark.range(-100, 100).select(F.col("id").alias("k"))
+    for places in (1 << 9, 1 << 25):
+        some, none = ({r.n for r in part.collect()} for part in parted_by_keys(rows, keys, ["k"], places))
+        assert not some & none and len(some) + len(none) == 3500 and some >= {*range(-100, 100)} - {7}
+    assert len(some) < 210
+    docs = docs_df(spark, random_texts(40))  # made up for the test, the token too
+    docs = docs.union(spark.createDataFrame([(99, "a token=abcdefgh", "en", "clash")], docs.schema))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = secret_scan.masked(docs)
+        clean.collect()
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "Union" in plan and {r.text for r in clean.where("doc_id = 99").collect()} == {"a <secret>"}
+
+
 def test_secret_spans_and_mask(spark):
     key = "0123456789abcdef01234567"
     texts = [None, "", f"é😀 token = {key} x", "token=token:abcdefgh", "API_KEY: 'short' passwd=longenough", f"AKIA{'A' * 16} {key[:-1]}",
