@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tagflow.llm.words import SLICE_BYTES, Words, mix, slices, windows, words_of
 from tagflow.operators.common import parted_by_keys
 from tagflow.operators.components import connected_components
-from tagflow.session import stored
+from tagflow.session import TEXT_BATCH_BYTES, stored
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -256,7 +256,7 @@ def unsettled_links(texts: DataFrame, buckets: DataFrame, docs: DataFrame, thres
     pairs = pairs.withColumn("task", task)
     sides = pairs.select("bucket", "task", F.explode(F.array_distinct(F.array("label", "other"))).alias("label"))
     ids = members.select(F.col("id").alias("doc_id")).distinct()
-    found = stored(elements(docs.join(ids, "doc_id", "left_semi")), "elements").withColumnRenamed("doc_id", "id")
+    found = stored(elements(docs.join(ids, "doc_id", "left_semi")), "elements", TEXT_BATCH_BYTES).withColumnRenamed("doc_id", "id")
     tiles = members.join(sides, ["bucket", "label"]).select("id", "bucket", "group", "task").join(found, "id")
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -299,7 +299,7 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     the same words are one text from the start. A null text or one without words
     is in a group of its own.
     """
-    ids = stored(signed(docs), "signatures")
+    ids = stored(signed(docs), "signatures", TEXT_BATCH_BYTES)
     first = [F.min_by(x, "doc_id").alias(x) for x in ("bands", "shingles")]
     texts = stored(ids.where("a is not null").groupBy("a", "b").agg(F.min("doc_id").alias("id"), *first), "texts")
     buckets = stored(shared_buckets(texts), "buckets")
@@ -315,8 +315,9 @@ def near_copy_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     # Every text that shares a bucket is in a pair; no other is compared.
     ends = pairs.select(F.explode(F.array("low", "high")).alias("doc_id"))
     compared = stored(parted_by_keys(docs.select("doc_id", "text"), ends, ["doc_id"])[0], "compared")
-    groups = joined(texts.withColumn("component", F.col("id")), similar_pairs(pairs, compared, threshold))
-    more = stored(unsettled_links(groups, buckets, compared, threshold), "links")
+    alike = stored(similar_pairs(pairs, compared, threshold), "alike", TEXT_BATCH_BYTES)
+    groups = joined(texts.withColumn("component", F.col("id")), alike)
+    more = stored(unsettled_links(groups, buckets, compared, threshold), "links", TEXT_BATCH_BYTES)
     if not more.isEmpty():
         groups = joined(groups, more)
     named = groups.select("a", "b", F.col("component").alias("group_id"))

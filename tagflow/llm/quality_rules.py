@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.llm.words import SLICE_BYTES, SPACE, raw_bytes, repeated, slices, windows, words_of
-from tagflow.session import stored
+from tagflow.session import TEXT_BATCH_BYTES, stored
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -188,7 +188,7 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **risk: fl
     Empty, null and very short texts fail the base rules. ``risk`` goes to
     ``certified_cutoffs``.
     """
-    measures = stored(measured(docs, stratum), "measures")
+    measures = stored(measured(docs, stratum), "measures", TEXT_BATCH_BYTES)
     cutoffs = certified_cutoffs(measures, labels, **risk).groupBy("stratum").agg(
         *(F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"cut_{r}") for r in RULES)
     )

@@ -170,6 +170,21 @@ def test_little_memory_stays_after_slices_of_several_sizes():
         tracemalloc.stop()
 
 
+def test_long_texts_are_handled_in_small_batches(spark, monkeypatch):
+    def checked(batch, *args, **options):
+        assert batch.nbytes < 1_500_000
+        return slices(batch, *args, **options)
+
+    for module in (quality_rules, near_copies):
+        monkeypatch.setattr(module, "slices", checked)
+    texts = random_texts(200, size=4000)
+    docs = docs_df(spark, [*texts, *(t + " more" for t in texts)]).coalesce(1)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality_rules.judged(docs, labels).count() == 400
+    assert near_copies.near_copy_groups(docs).where("kept").count() == 200
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_rows_without_a_key_are_not_moved(spark):
     rows = spark.range(-500, 3000).select(F.when(F.col("id") != 7, F.col("id")).alias("k"), F.col("id").alias("n"))
     keys = spark.range(-100, 100).select(F.col("id").alias("k"))
