@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagflow.llm.words import LOWER, Words, raw_bytes, slices, words_in
+from tagflow.session import TEXT_BATCH_BYTES, stored
 
 MAX_LENGTH = 2048
 END_ID = 1
 #: Text handled at once: each of its bytes takes about forty while it is worked on.
 SLICE_BYTES = 1 << 20
-#: Distinct words that a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 1_500_000
+#: Distinct words that a worker remembers; beyond it, it keeps those that came again.
+REMEMBERED = 400_000
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[[ord(c) for c in string.ascii_letters]] = True
 _MARK[[ord(c) for c in string.punctuation]] = True
@@ -61,7 +62,22 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.codes, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids, self.again = np.zeros(0, np.uint32), np.zeros(0, bool)
+
+    def _keep_common(self) -> None:
+        """Forgets the words that have not come again since they were learnt or last kept."""
+        keep = np.flatnonzero(self.again)
+        if len(keep) > REMEMBERED // 2:  # too many to leave room for new ones
+            return self.forget()
+        self.ids, size = self._ids_at(keep), self.size[keep]
+        self.codes, self.at, self.size = self.codes[keep], np.cumsum(size) - size, size
+        self.again = np.zeros(len(keep), bool)
+
+    def _ids_at(self, place: np.ndarray) -> np.ndarray:
+        """The ids of the words at these places of the memory, in turn."""
+        at, size = self.at[place], self.size[place]
+        begin = np.cumsum(size) - size
+        return self.ids[np.arange(size.sum()) + np.repeat(at - begin, size)]
 
     def _tokenise(self, words: list[str]) -> list[list[int]]:
         tok = self.tokenizer
@@ -79,13 +95,18 @@ class WordTokenizer:
         return [[i for p in parts[w] for i in ids[p]] for w in plain]
 
     def _learn(self, codes: np.ndarray, words: list[str]) -> None:
-        found = [ids for i in range(0, len(words), 1000) for ids in self._tokenise(words[i : i + 1000])]
-        size = np.fromiter(map(len, found), np.int64, len(found))
+        sizes, parts = [], [self.ids]
+        for i in range(0, len(words), 1000):  # arrays at once, since lists of all words take many times their room
+            found = self._tokenise(words[i : i + 1000])
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            parts.append(np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes[-1].sum())))
+        size = np.concatenate(sizes)
         at = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))])
+        self.ids = np.concatenate(parts)
         place = np.searchsorted(self.codes, codes)
         self.codes = np.insert(self.codes, place, codes)
         self.at, self.size = np.insert(self.at, place, at), np.insert(self.size, place, size)
+        self.again = np.insert(self.again, place, False)
 
     def _words(self, data: np.ndarray, at: np.ndarray) -> tuple[Words, np.ndarray]:
         """The units to tokenise, and the bytes in which they stand."""
@@ -104,21 +125,18 @@ class WordTokenizer:
         words, data = self._words(data, at)
         codes, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.codes) > REMEMBERED:
-            self.forget()
+            self._keep_common()
         known = np.zeros(len(codes), bool)
         if len(self.codes):
             place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
             known = self.codes[place] == codes
+            self.again[place[known]] = True
         if not known.all():
             new = first[~known]
             raw = data.tobytes()
             self._learn(codes[~known], [raw[a:b].decode() for a, b in zip(words.start[new].tolist(), words.end[new].tolist())])
         place = np.searchsorted(self.codes, codes)[inverse]
-        at, size = self.at[place], self.size[place]
-        ends = np.cumsum(size)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(at - (ends - size), size)]
-        return ids, np.bincount(words.text, size, words.n).astype(np.int64)
+        return self._ids_at(place), np.bincount(words.text, self.size[place], words.n).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -167,4 +185,5 @@ def packed(docs: DataFrame, tokenizer_file: str, longest: int = MAX_LENGTH, end_
     pieces = docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long"
     )
-    return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    placed = pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    return stored(placed, "pieces", TEXT_BATCH_BYTES)

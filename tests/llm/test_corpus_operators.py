@@ -341,6 +341,35 @@ def test_word_memory_gives_the_ids_of_whole_texts():
         assert parts == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+@needs_tokenizers
+def test_word_memory_stays_small_and_keeps_common_words(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 100)
+    definition = open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8").read()
+    plain, words, learnt = Tokenizer.from_str(definition), packing.WordTokenizer(definition), []
+    monkeypatch.setattr(words, "_tokenise", lambda new, f=words._tokenise: learnt.extend(new) or f(new))
+    for i in range(40):
+        text = "the common words " + " ".join(f"rare{i}x{k}" for k in range(20))
+        assert words.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(words.codes) <= 100 + 23
+    assert learnt.count("common") == 1
+    many = [f"word{k}" for k in range(150)]  # all of them come again: too many to keep
+    for _ in range(3):
+        assert words.encode(pa.array([" ".join(many)]))[0].tolist() == plain.encode(" ".join(many), add_special_tokens=False).ids
+        assert len(words.codes) <= 100 + 150
+
+
+@needs_tokenizers
+def test_packing_gets_long_texts_in_small_batches(spark, monkeypatch):
+    def checked(batch, *args, **options):
+        assert batch.nbytes < 1_500_000
+        return slices(batch, *args, **options)
+
+    monkeypatch.setattr(packing, "slices", checked)
+    docs = docs_df(spark, ["word " * 60_000] * 12).coalesce(1)
+    pieces = packing.packed(docs, os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    assert pieces.agg(F.sum("length")).first()[0] == 12 * 60_001
+
+
 @needs_tokenizers
 def test_packing_round_trip(spark):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
